@@ -1,0 +1,27 @@
+"""Joining facts to dimensions with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension of at most this many rows is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Equi-join ``facts`` to ``dimension`` on ``key``.
+
+    The dimension is counted first; only when it is within ``row_limit`` is it
+    broadcast. Larger dimensions take a shuffle join, where adaptive execution
+    splits hot keys of the fact side.
+    """
+    rows = dimension.count()
+    side = F.broadcast(dimension) if rows <= row_limit else dimension
+    return facts.join(side, key, how)
+
+
+def distinct_keys(dimension: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of a dimension key."""
+    return dimension.select(key).where(F.col(key).isNotNull()).distinct()

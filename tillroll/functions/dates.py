@@ -70,11 +70,16 @@ def year_of(ts: Column) -> Column:
     return F.year(ts).cast("int")
 
 
+def ntz_literal(moment: _dt.datetime | _dt.date) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    if not isinstance(moment, _dt.datetime):
+        moment = _dt.datetime(moment.year, moment.month, moment.day)
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_range_filter(ts: Column, year: int) -> Column:
     """``ts`` within calendar year ``year``, as a half-open range the Parquet scan can push down."""
-    start = _dt.datetime(year, 1, 1)
-    end = _dt.datetime(year + 1, 1, 1)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= ntz_literal(_dt.datetime(year, 1, 1))) & (ts < ntz_literal(_dt.datetime(year + 1, 1, 1)))
 
 
 def as_of_date(as_of: _dt.date | str | None) -> Column:
@@ -94,9 +99,7 @@ def as_of_timestamp(as_of: _dt.datetime | str | None) -> Column:
         return F.localtimestamp()
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of)
-    elif isinstance(as_of, _dt.date) and not isinstance(as_of, _dt.datetime):
-        as_of = _dt.datetime(as_of.year, as_of.month, as_of.day)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def calendar_days_between(later_date: Column, earlier: Column) -> Column:

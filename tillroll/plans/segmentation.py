@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import ntz_literal
 from tillroll.operators import kmeans, ranking, sales
 from tillroll.operators.kmeans import CLUSTER, DEFAULT_CENTROIDS, FEATURES
 from tillroll.session import job_folder, warehouse_dir
@@ -69,8 +70,7 @@ def segment_migration(spark: SparkSession, data_dir: str, first=_dt.date(2024, 1
     tx = tables.transactions(spark, data_dir)
 
     def snapshot(day: _dt.date, name: str) -> DataFrame:
-        before = tx.where(F.col("transaction_date") < F.lit(_dt.datetime(day.year, day.month, day.day))
-                          .cast("timestamp_ntz"))
+        before = tx.where(F.col("transaction_date") < ntz_literal(day))
         target = f"{job_folder(spark, 'segment_migration')}/rfm_features_{name}"
         files.replace_table(sales.rfm_features(before, day), target)
         stored = spark.read.parquet(target)

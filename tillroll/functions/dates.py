@@ -44,22 +44,18 @@ def normalize_date_text(text: Column) -> Column:
     other shape, padding, or an impossible date or time gives null.
     """
     digits = F.translate(text, THAI_DIGITS, ASCII_DIGITS)
-    matched = digits.rlike(DATE_TEXT_PATTERN)
+    # Once the whole text has the expected shape, its digit runs are, in
+    # order: year, month, day and optionally hour, minute, second.
+    parts = F.regexp_extract_all(digits, F.lit("[0-9]+"), 0)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(digits, DATE_TEXT_PATTERN, i)
+    def number(i: int, default: int | None = None) -> Column:
+        value = F.get(parts, i).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
 
-    def number(i: int) -> Column:
-        return part(i).try_cast("int")
-
-    has_time = part(5) != ""
-    hour = F.when(has_time, number(5)).otherwise(F.lit(0))
-    minute = F.when(has_time, number(6)).otherwise(F.lit(0))
-    second = F.when(has_time, number(7)).otherwise(F.lit(0))
-    year = gregorian_year(number(1))
-    built = F.try_make_timestamp_ntz(year, number(3), number(4), hour, minute, second)
+    hour, minute, second = number(3, 0), number(4, 0), number(5, 0)
+    built = F.try_make_timestamp_ntz(gregorian_year(number(0)), number(1), number(2), hour, minute, second)
     valid_time = (second < 60) & (minute < 60) & (hour < 24)
-    return F.when(matched & valid_time, built).cast("timestamp_ntz")
+    return F.when(digits.rlike(DATE_TEXT_PATTERN) & valid_time, built).cast("timestamp_ntz")
 
 
 def first_of_month(ts: Column) -> Column:

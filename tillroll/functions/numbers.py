@@ -23,9 +23,14 @@ KEY_PATTERN = r"^[0-9]+(\.0)?\z"
 PRICE_TYPE = "decimal(18,2)"
 
 
+# Characters trimmed from both ends of numeric text: space, tab, line feed,
+# carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_spaces(text: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def nullify_tokens(text: Column) -> Column:
@@ -34,23 +39,25 @@ def nullify_tokens(text: Column) -> Column:
     return F.when(~F.lower(trimmed).isin(*NULL_TOKENS), trimmed)
 
 
-def parse_whole_number(text: Column) -> Column:
-    """Feed text to bigint: trimmed, null tokens and malformed text to null."""
-    t = nullify_tokens(text)
-    integer_part = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-    return F.when(t.rlike(WHOLE_NUMBER_PATTERN), integer_part.try_cast("bigint"))
+def parse_whole_number(text: Column, tokens_removed: bool = False) -> Column:
+    """Feed text to bigint: trimmed, null tokens and malformed text to null.
+
+    Pass ``tokens_removed=True`` when ``text`` already went through
+    ``nullify_tokens`` (in an earlier projection, so it is computed once).
+    """
+    t = text if tokens_removed else nullify_tokens(text)
+    return F.when(t.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: Column, tokens_removed: bool = False) -> Column:
     """Feed text to decimal(18,2); thousands separators and words give null."""
-    t = nullify_tokens(text)
+    t = text if tokens_removed else nullify_tokens(text)
     return F.when(t.rlike(PRICE_PATTERN), t.try_cast(PRICE_TYPE))
 
 
 def parse_key(text: Column) -> Column:
     """A customer or product key sent as digits with an optional '.0'; else null. No trimming."""
-    integer_part = F.regexp_extract(text, r"^([0-9]+)", 1)
-    return F.when(text.rlike(KEY_PATTERN), integer_part.try_cast("bigint"))
+    return F.when(text.rlike(KEY_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def clamp_non_negative(value: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import normalize_date_text
-from tillroll.functions.numbers import clamp_non_negative, parse_key, parse_price, parse_whole_number, PRICE_TYPE
+from tillroll.functions.numbers import (PRICE_TYPE, clamp_non_negative, nullify_tokens, parse_key, parse_price,
+                                        parse_whole_number)
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -19,6 +20,7 @@ LINE_KEY = ["source_file", "line_no"]
 CLEAN_TRANSACTION_COLUMNS = ["source_file", "line_no", "customer_id", "product_id", "quantity", "price",
                              "transaction_date", "store_code", "channel", "receipt_no", "remark"]
 PASS_THROUGH = ["store_code", "channel", "receipt_no", "remark"]
+NUMERIC_FIELDS = ["customer_id", "product_id", "quantity", "price"]
 
 # Defaults for missing product text.
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -39,18 +41,26 @@ def clean_transaction_lines(feed: DataFrame) -> DataFrame:
     null. The sale date text is normalised; the raw ``date`` column is renamed
     ``transaction_date``. Extra columns pass through unchanged.
     """
-    lines = distinct_lines(feed)
-    price = parse_price(F.col("price"))
     passing = [F.col(c) for c in PASS_THROUGH if c in feed.columns]
-    return lines.select(
+    # Trimmed, token-free text first, in its own projection, so each field is
+    # trimmed once; then the typed values. Cleaning is per line and
+    # deterministic, so lines are typed first and de-duplicated after: the
+    # shuffle then moves compact typed rows.
+    texts = feed.select(
+        "source_file", "line_no", "date", *passing,
+        *[nullify_tokens(F.col(c)).alias(f"__{c}") for c in NUMERIC_FIELDS])
+    price = parse_price(F.col("__price"), tokens_removed=True)
+    typed = texts.select(
         "source_file", "line_no",
-        parse_whole_number(F.col("customer_id")).alias("customer_id"),
-        parse_whole_number(F.col("product_id")).alias("product_id"),
-        clamp_non_negative(parse_whole_number(F.col("quantity"))).cast("bigint").alias("quantity"),
+        parse_whole_number(F.col("__customer_id"), tokens_removed=True).alias("customer_id"),
+        parse_whole_number(F.col("__product_id"), tokens_removed=True).alias("product_id"),
+        clamp_non_negative(parse_whole_number(F.col("__quantity"), tokens_removed=True))
+        .cast("bigint").alias("quantity"),
         clamp_non_negative(F.coalesce(price, F.lit(0).cast(PRICE_TYPE))).cast(PRICE_TYPE).alias("price"),
         normalize_date_text(F.col("date")).alias("transaction_date"),
-        *passing,
+        *[F.col(c) for c in PASS_THROUGH if c in feed.columns],
     )
+    return distinct_lines(typed)
 
 
 def transaction_audit_columns(feed: DataFrame) -> DataFrame:

@@ -67,17 +67,19 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean landed transaction lines and append them to the transactions table.
+    """Clean the landed transaction lines of ``data_dir`` and append them to the transactions table."""
+    return load_transaction_batch(spark, tables.transaction_feed(spark, data_dir),
+                                  _folder(spark, "transactions_etl", out_dir))
 
-    Logs how many lines have an unreadable date, stages the cleaned batch as
-    header CSV and appends to ``<out_dir>/transactions``, using the table's
-    schema when it exists. Returns the appended rows.
+
+def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Clean landed transaction lines, stage them as header CSV and append to ``<folder>/transactions``.
+
+    No line is dropped. Logs how many lines have an unreadable date. The
+    append uses the table's schema when the table exists. Returns the table.
     """
-    folder = _folder(spark, "transactions_etl", out_dir)
-    cleaned = clean_transactions(spark, data_dir)
-    staged = files.write_csv(cleaned, f"{folder}/staged/transactions")
-    batch = spark.read.option("header", True).option("escape", '"').schema(
-        T.StructType([cleaned.schema[c] for c in cleaned.columns])).csv(staged)
+    batch = cleaning.clean_transaction_lines(feed)
+    files.write_csv(batch, f"{folder}/staged/transactions")
     unparsed = batch.where(F.col("transaction_date").isNull()).count()
     log.info("transactions batch: %d lines with an unreadable date", unparsed)
     target = f"{folder}/transactions"
@@ -103,18 +105,21 @@ def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_dim_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the date dimension from the cleaned batch; stage as CSV and append to ``date_dim``.
+    """Build the date dimension from the cleaned transaction lines of ``data_dir`` and load it."""
+    return load_date_dimension(spark, tables.transaction_feed(spark, data_dir),
+                               _folder(spark, "date_dim_build", out_dir))
+
+
+def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Build the date dimension from a batch of landed lines; stage as CSV and append to ``date_dim``.
 
     Fails, writing nothing, when the date column is absent or no line has a
-    readable date.
+    readable date. Logs the number of dates produced.
     """
-    feed = tables.transaction_feed(spark, data_dir)
     quality.require_populated(feed, "date")
     cleaned = cleaning.clean_transaction_lines(feed)
     quality.require_populated(cleaned, "transaction_date")
-    dim = datedim.build_date_dimension(cleaned)
-    folder = _folder(spark, "date_dim_build", out_dir)
-    typed = files.load_typed(dim, DATE_DIM_SCHEMA)
+    typed = files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA)
     files.write_csv(typed, f"{folder}/staged/date_dim")
     files.append_table(typed, f"{folder}/date_dim")
     stored = spark.read.parquet(f"{folder}/date_dim")
@@ -184,20 +189,25 @@ def customers_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate, de-duplicate and load each landed customers file as one batch.
+    """Validate, de-duplicate and load each landed customers file of ``data_dir`` as one batch."""
+    return load_customer_batches(spark, tables.customer_feed(spark, data_dir),
+                                 _folder(spark, "customers_etl", out_dir))
+
+
+def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Validate, de-duplicate and load customer batches (one per landed file).
 
     Required fields are checked before de-duplication, emails after; a failing
     batch is rejected whole and logged with its file and check. Duplicate
     lines removed are logged per batch. Each passing batch is staged as
-    header CSV (replacing its earlier staging) and appended to the customers
-    table, where customer_id is required.
+    header CSV (replacing its earlier staging) and appended to
+    ``<folder>/customers``, where customer_id is required. Returns the table.
     """
-    kept, report = quality.customer_batches(tables.customer_feed(spark, data_dir))
+    kept, report = quality.customer_batches(feed)
     quality.log_rejections(report, "customers")
     for row in report.where(F.col("failed_check").isNull()).select("source_file", "duplicates_removed").collect():
         log.info("customers batch %s: %d duplicate lines removed", row[0], row[1])
     rows = kept.select("source_file", "customer_id", "name", "email")
-    folder = _folder(spark, "customers_etl", out_dir)
     typed = files.load_typed(rows, T.StructType([T.StructField("source_file", T.StringType(), False),
                                                  *CUSTOMERS_SCHEMA.fields]))
     _stage_batches(typed, f"{folder}/staged/customers")
@@ -243,11 +253,16 @@ def product_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean each products file, refuse files with repeated ids, stage and append the rest."""
-    lines = cleaning.product_lines(tables.product_feed(spark, data_dir))
+    """Clean each landed products file of ``data_dir``, refuse files with repeated ids, load the rest."""
+    return load_product_batches(spark, tables.product_feed(spark, data_dir),
+                                _folder(spark, "products_etl", out_dir))
+
+
+def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """Clean product batches, reject those with a repeated id, stage and append the rest to ``products``."""
+    lines = cleaning.product_lines(feed)
     kept, report = quality.product_batches(lines)
     quality.log_rejections(report, "products")
-    folder = _folder(spark, "products_etl", out_dir)
     typed = files.load_typed(kept.select("source_file", "product_id", "product_name", "category"),
                              T.StructType([T.StructField("source_file", T.StringType(), False),
                                            *PRODUCTS_SCHEMA.fields]))

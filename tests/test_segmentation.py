@@ -134,3 +134,9 @@ def test_kmeans_needs_four_distinct_points(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, recency bigint, frequency bigint, monetary double")
     with pytest.raises(ValueError):
         kmeans.train_segmenter(df, 4, 42)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_segment_migration_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(segmentation.segment_migration(spark, data_dir), data_dir, statement("segment_migration"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension of at most this many rows is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",

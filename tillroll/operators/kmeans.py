@@ -98,7 +98,9 @@ def lloyd(features: DataFrame, initial: list[tuple[float, ...]], max_rounds: int
     scaling = fit_scaling(features, columns)
     used = scaling.used
     z_cols = [f"z_{columns[i]}" for i in used]
-    points = features.select(*standardized(features, scaling, columns))
+    # Every round reads the points; keep them cached (a lost block is
+    # recomputed from the stored feature table).
+    points = features.select(*standardized(features, scaling, columns)).persist()
     current = [tuple(scaling.standardize_point(c)[i] for i in used) for c in initial]
     previous: list[tuple[float, ...]] | None = None
     sizes = [0] * len(current)
@@ -120,6 +122,7 @@ def lloyd(features: DataFrame, initial: list[tuple[float, ...]], max_rounds: int
         previous, current = current, moved
         if changed == 0:
             break
+    points.unpersist()
     centres = [_to_original(c, scaling, used) for c in current]
     return centres, sizes, rounds, scaling
 

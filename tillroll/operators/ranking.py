@@ -107,14 +107,20 @@ def ntile_of(position: Column, total: int, buckets: int) -> Column:
         .otherwise(F.floor((position - head - 1) / q) + r + 1).cast("int")
 
 
-def percent_rank_desc(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+def percent_rank_desc(df: DataFrame, value: str, partitions: int | None = None,
+                      materialize: bool = True) -> DataFrame:
     """Add ``rank_percentile`` = (r - 1) / (n - 1) with r counted by ``value`` descending.
 
     Equal values share r (1 plus the number of rows with a strictly larger
     value); null ranks after every value; a single row gets 0. The ranking
     runs over the distinct values with their counts, so a value shared by
-    many rows is one row here, then the ranks are joined back.
+    many rows is one row here, then the ranks are joined back (adaptive
+    execution splits a hot value on the join). ``df`` is read twice; unless it
+    is already a stored table (``materialize=False``) it is checkpointed
+    first so its upstream work runs once.
     """
+    if materialize:
+        df = checkpoint(df)
     counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("__rows"))
     ranked, grand = running_totals(counted, [F.col(value).desc_nulls_last()],
                                    {"__through": F.col("__rows")}, partitions)

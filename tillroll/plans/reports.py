@@ -19,7 +19,7 @@ from tillroll.functions.dates import (as_of_date, as_of_timestamp, calendar_days
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum, share
 from tillroll.operators import ranking, sales
 from tillroll.operators.joins import distinct_keys
-from tillroll.session import job_folder
+from tillroll.session import checkpoint, job_folder
 from tillroll.sources import files, tables
 
 # The reporting date of the packaged reports, fixed so reruns agree; pass
@@ -59,7 +59,7 @@ def top_percent_customers(spark: SparkSession, data_dir: str, fraction: float =
     target = table or f"{job_folder(spark, 'top_percent_customers')}/customer_revenue"
     files.create_table(sales.customer_revenue(_tx(spark, data_dir)), target)
     stored = spark.read.parquet(target)
-    ranked = ranking.percent_rank_desc(stored, "total_revenue")
+    ranked = ranking.percent_rank_desc(stored, "total_revenue", materialize=False)
     return (ranked.where(F.col("rank_percentile") <= fraction)
             .select("customer_id", "total_revenue")
             .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last()))
@@ -73,7 +73,7 @@ def approx_top_percent_customers(spark: SparkSession, data_dir: str, fraction: f
     cut-off position with a quantile sketch (rank error about n / accuracy);
     customers are then kept by a plain filter. Equal revenues are all in or out.
     """
-    rev = sales.customer_revenue(_tx(spark, data_dir))
+    rev = checkpoint(sales.customer_revenue(_tx(spark, data_dir)))
     counts = rev.agg(F.count(F.lit(1)).alias("n"), F.count("total_revenue").alias("m")).first()
     n, m = counts["n"], counts["m"]
     if not m:

@@ -181,3 +181,11 @@ def test_table_write_modes(spark, scratch_dir):
     files.replace_table(batch, path)
     files.replace_table(batch, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_customer_load_can_fill_missing_text(spark, scratch_dir):
+    text = "customer_id,name,email\n1,,ann@example.com\n2,Bo,\n"
+    feed = files.read_landed_csv(spark, _land(f"{scratch_dir}/in", "c.csv", text), ["customer_id", "name", "email"])
+    table = feeds.load_customer_batches(spark, feed, f"{scratch_dir}/out", on_missing="fill")
+    assert sorted((r["customer_id"], r["name"], r["email"]) for r in table.collect()) == [
+        (1, "Unknown", "ann@example.com"), (2, "Bo", "unknown@email.com")]

@@ -58,6 +58,20 @@ def normalize_date_text(text: Column) -> Column:
     return F.when(digits.rlike(DATE_TEXT_PATTERN) & valid_time, built).cast("timestamp_ntz")
 
 
+def parse_timestamp_strict(text: Column) -> Column:
+    """Already-clean ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; malformed text fails the query.
+
+    For text that an earlier cleaning step wrote: a failure here means the
+    staged data is corrupt, so it must stop the job rather than become null.
+    """
+    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def date_to_midnight(day: Column) -> Column:
+    """A calendar date as the timestamp of its midnight."""
+    return F.to_date(day).cast("timestamp_ntz")
+
+
 def first_of_month(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 

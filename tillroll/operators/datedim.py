@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import date_to_midnight
 from tillroll.operators.joins import join_dimension
 
 DATE_DIM_COLUMNS = ["date_id", "date", "day", "month", "year"]
@@ -24,7 +25,7 @@ def date_rows(dates: DataFrame, ids: str = "date_id") -> DataFrame:
     """Dimension columns from a frame of ``date_id`` and ``day_date``."""
     return dates.select(
         F.col(ids).cast("bigint").alias("date_id"),
-        F.col("day_date").cast("timestamp_ntz").alias("date"),
+        date_to_midnight(F.col("day_date")).alias("date"),
         F.dayofmonth("day_date").cast("bigint").alias("day"),
         F.month("day_date").cast("bigint").alias("month"),
         F.year("day_date").cast("bigint").alias("year"),

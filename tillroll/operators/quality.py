@@ -22,6 +22,11 @@ log = logging.getLogger(__name__)
 
 REQUIRED_CUSTOMER_COLUMNS = ["customer_id", "name", "email"]
 
+# Values put in place of a missing customer name and email when a load is
+# asked to fill rather than reject.
+UNKNOWN_NAME = "Unknown"
+UNKNOWN_EMAIL = "unknown@email.com"
+
 
 def first_missing_column(columns: list[str]) -> Column:
     """Name of the first of ``columns`` that is null or empty, else null."""
@@ -58,15 +63,22 @@ def invalid_customer_emails(feed: DataFrame) -> DataFrame:
     return kept.where(~is_valid_email(F.col("email"))).select("source_file", "line_no", "customer_id", "email")
 
 
-def customer_batches(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def customer_batches(feed: DataFrame, on_missing: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Check every customer batch; return (kept lines of passing batches, per-batch report).
 
     Order of checks within a batch: drop lines without an id; every remaining
     line needs id, name and email present and an integer id; keep the first
     line per id; every kept email must be valid. The report has one row per
     batch: lines, duplicate lines removed and ``failed_check`` (null if passed).
+    With ``on_missing="fill"`` a null name or email is replaced by a default
+    before the checks instead of failing the batch.
     """
     lines = customer_lines(feed)
+    if on_missing == "fill":
+        lines = lines.withColumns({"name": F.coalesce(F.col("name"), F.lit(UNKNOWN_NAME)),
+                                   "email": F.coalesce(F.col("email"), F.lit(UNKNOWN_EMAIL))})
+    elif on_missing != "fail":
+        raise ValueError(f"on_missing must be 'fail' or 'fill', not {on_missing!r}")
     line_checks = lines.groupBy("source_file").agg(
         F.first("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),

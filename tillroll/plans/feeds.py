@@ -194,7 +194,7 @@ def customers_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None
                                  _folder(spark, "customers_etl", out_dir))
 
 
-def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_missing: str = "fail") -> DataFrame:
     """Validate, de-duplicate and load customer batches (one per landed file).
 
     Required fields are checked before de-duplication, emails after; a failing
@@ -203,7 +203,7 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str) ->
     header CSV (replacing its earlier staging) and appended to
     ``<folder>/customers``, where customer_id is required. Returns the table.
     """
-    kept, report = quality.customer_batches(feed)
+    kept, report = quality.customer_batches(feed, on_missing)
     quality.log_rejections(report, "customers")
     for row in report.where(F.col("failed_check").isNull()).select("source_file", "duplicates_removed").collect():
         log.info("customers batch %s: %d duplicate lines removed", row[0], row[1])

@@ -191,11 +191,23 @@ def product_sales_summary(spark: SparkSession, data_dir: str, export: str | None
     return summary
 
 
-def product_sales(tx: DataFrame) -> DataFrame:
+def product_sales(tx: DataFrame, weighted: bool = False) -> DataFrame:
+    """Units and revenue per product (named products only; sums over nothing are 0).
+
+    By default ``total_revenue`` sums unit prices, as the summary export
+    defines it; ``weighted=True`` sums quantity times price instead.
+    """
+    revenue = (F.coalesce(revenue_sum(), F.lit(0)).cast(REVENUE_TYPE) if weighted
+               else F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)"))
     return (tx.where(F.col("product_id").isNotNull())
             .groupBy("product_id")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity_sold"),
-                 F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue")))
+                 revenue.alias("total_revenue")))
+
+
+def head_by_key(summary: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a summary in key order (a preview; a top-k, not a full sort)."""
+    return summary.orderBy(F.col(key).asc_nulls_last()).limit(n)
 
 
 def product_first_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,3 +189,20 @@ def test_customer_load_can_fill_missing_text(spark, scratch_dir):
     table = feeds.load_customer_batches(spark, feed, f"{scratch_dir}/out", on_missing="fill")
     assert sorted((r["customer_id"], r["name"], r["email"]) for r in table.collect()) == [
         (1, "Unknown", "ann@example.com"), (2, "Bo", "unknown@email.com")]
+
+
+def test_line_numbers_do_not_depend_on_file_splits(spark, scratch_dir):
+    lines = "".join(f"{i},Name {i},c{i}@example.com\n" for i in range(1, 2001))
+    landing = _land(f"{scratch_dir}/in", "big.csv", "customer_id,name,email\n" + lines)
+    _land(landing, "small.csv", "customer_id,name,email\n5,Five,five@example.com\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        feed = files.read_landed_csv(spark, landing, ["customer_id", "name", "email"])
+        assert feed.rdd.getNumPartitions() > 3
+        rows = [(r["source_file"], r["line_no"], r["customer_id"]) for r in feed.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((n, c) for f, n, c in rows if f == "big.csv")
+    assert big == [(i, str(i)) for i in range(1, 2001)]
+    assert [(n, c) for f, n, c in rows if f == "small.csv"] == [(1, "5")]

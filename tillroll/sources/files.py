@@ -47,20 +47,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 def read_landed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Landed header CSV files as feed lines: source_file, line_no, landed_at and the text columns.
 
-    ``line_no`` is the data line number within each file. It is computed
-    without moving a file to one task: rows keep their in-split order, each
-    (file, split) gets its line offset from the counts of the earlier splits
-    of the same file (one small row per split), and the offset is added.
+    Every field is read as text; the file name becomes ``source_file`` and
+    the file's modification time ``landed_at``.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    raw = read_csv(spark, path, schema)
-    tagged = raw.select(
+    return number_landed_lines(with_file_columns(read_csv(spark, path, schema)), columns)
+
+
+def with_file_columns(raw: DataFrame) -> DataFrame:
+    """Add the landed file's name, landing time and split offset to rows read from files."""
+    return raw.select(
         "*",
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__seq"),
     )
+
+
+def number_landed_lines(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """Number the data lines of each file from 1, without moving a file to one task.
+
+    Must be applied directly to rows as read (before any shuffle): rows keep
+    their in-split order, so an increasing id gives each row's position in
+    its split; each (file, split) gets its line offset from the row counts of
+    the earlier splits of the same file (one small row per split).
+    """
+    tagged = tagged.withColumn("__seq", F.monotonically_increasing_id())
     splits = tagged.groupBy("source_file", "__block").agg(
         F.count(F.lit(1)).alias("__rows"), F.min("__seq").alias("__first"))
     before = F.sum("__rows").over(
@@ -74,8 +86,13 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Export as header CSV (a folder of part files), replacing the target."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Export as header CSV (a folder of part files), replacing the target.
+
+    Text is written as is (no trimming); null is an empty field and empty
+    text a quoted empty field, so both survive a round trip.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

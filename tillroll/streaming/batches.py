@@ -84,21 +84,39 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, handler: Handle
         lines.unpersist()
 
 
-def run_landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, out_dir: str,
+def run_landing_stream(spark: SparkSession, landing: str, schema: T.StructType, out_dir: str,
                        checkpoint: str, handler: Handler, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start a stream over the Parquet files landing in ``landing_dir``.
-
-    Files are taken oldest first. With ``available_now`` the stream processes
-    what has landed and stops; otherwise it keeps running. Progress lives in
-    ``checkpoint``, so a restarted stream resumes where it stopped.
+                       available_now: bool = True, source_format: str = "parquet") -> StreamingQuery:
+    """Start a stream over the files landing at ``landing`` (a folder or a glob).
+
+    ``source_format="parquet"``: files hold feed lines (source_file, line_no,
+    landed_at and the fields). ``source_format="csv"``: files are landed
+    header CSV, every field read as text; the file name, its modification time
+    and the line number within the file become source_file, landed_at and
+    line_no. Files are taken oldest first. With ``available_now`` the stream
+    processes what has landed and stops; otherwise it keeps running. Progress
+    lives in ``checkpoint``, so a restarted stream resumes where it stopped.
     """
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    reader = spark.readStream.option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
+    if source_format == "csv":
+        text_columns = [f.name for f in schema.fields if f.name not in ("source_file", "line_no", "landed_at")]
+        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in text_columns])
+        stream = files.with_file_columns(
+            reader.schema(text_schema).option("header", True).option("escape", '"').csv(landing))
+
+        def prepare(df: DataFrame) -> DataFrame:
+            return files.number_landed_lines(df, text_columns)
+    elif source_format == "parquet":
+        stream = reader.schema(schema).parquet(landing)
+
+        def prepare(df: DataFrame) -> DataFrame:
+            return df
+    else:
+        raise ValueError(f"source_format must be 'parquet' or 'csv', not {source_format!r}")
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out_dir, handler))
+              .foreachBatch(lambda df, batch_id: process_batch(prepare(df), batch_id, out_dir, handler))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -47,8 +47,8 @@ def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_output(spark, out_dir, "rejected")
 
 
-def start(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None,
-          available_now: bool = True):
-    """Apply customer files landing in ``landing_dir``; progress in ``<out_dir>/_checkpoint``."""
-    return run_landing_stream(spark, landing_dir, CUSTOMER_FEED_SCHEMA, out_dir, f"{out_dir}/_checkpoint",
-                              upsert_handler, files_per_batch, available_now)
+def start(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int | None = None,
+          available_now: bool = True, source_format: str = "parquet"):
+    """Apply customer files landing at ``landing``; progress in ``<out_dir>/_checkpoint``."""
+    return run_landing_stream(spark, landing, CUSTOMER_FEED_SCHEMA, out_dir, f"{out_dir}/_checkpoint",
+                              upsert_handler, files_per_batch, available_now, source_format)

@@ -159,8 +159,8 @@ def late_lines_per_day(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 # --------------------------------------------------------------------------- starting streams
 
-def start(spark: SparkSession, landing_dir: str, out_dir: str, handler, files_per_batch: int | None = None,
-          available_now: bool = True):
-    """Run ``handler`` over transaction files landing in ``landing_dir``; progress in ``<out_dir>/_checkpoint``."""
-    return run_landing_stream(spark, landing_dir, TRANSACTION_FEED_SCHEMA, out_dir, f"{out_dir}/_checkpoint",
-                              handler, files_per_batch, available_now)
+def start(spark: SparkSession, landing: str, out_dir: str, handler, files_per_batch: int | None = None,
+          available_now: bool = True, source_format: str = "parquet"):
+    """Run ``handler`` over transaction files landing at ``landing``; progress in ``<out_dir>/_checkpoint``."""
+    return run_landing_stream(spark, landing, TRANSACTION_FEED_SCHEMA, out_dir, f"{out_dir}/_checkpoint",
+                              handler, files_per_batch, available_now, source_format)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,26 @@ def test_customer_stream_applies_passing_files_in_order(spark, scratch_dir):
     table = sorted(tuple(r) for r in customers.customers_table(spark, out).collect())
     assert table == [(1, "Ann B", "annb@example.com", "c2.csv"), (2, "Bo", "bo@example.com", "c1.csv")]
     assert [tuple(r) for r in customers.rejected_files(spark, out).collect()] == [("c3.csv", "email format")]
+
+
+def test_stream_over_landed_csv_files(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    header = "customer_id,product_id,quantity,price,date,store_code,channel,receipt_no,remark\n"
+    day1 = "7,20000001,2,10.00,2568-01-01 10:00:00,BKK-001,store,R1,\n8,20000001, 1 ,NA,junk,,online,R2,\n"
+    day2 = "7,20000002,1,5.50,2025/1/2,BKK-001,store,R3,\"a remark, with a comma\"\n"
+    t0 = time.time() - 100
+    for folder, name, text, stamp in [("1", "tx_1.csv", day1, t0), ("2", "tx_2.csv", day2, t0 + 10),
+                                      ("3", "tx_1.csv", day1, t0 + 20)]:
+        os.makedirs(f"{landing}/{folder}", exist_ok=True)
+        path = f"{landing}/{folder}/{name}"
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(header + text)
+        os.utime(path, (stamp, stamp))
+    transactions.start(spark, f"{landing}/*/", out, transactions.clean_handler, source_format="csv").awaitTermination()
+    got = sorted((r["source_file"], r["line_no"], r["customer_id"], r["quantity"], r["price"], r["remark"])
+                 for r in transactions.clean_lines(spark, out).collect())
+    assert got == [("tx_1.csv", 1, 7, 2, Decimal("10.00"), None),
+                   ("tx_2.csv", 1, 7, 1, Decimal("5.50"), "a remark, with a comma")]
+    quarantined = [(r["source_file"], r["line_no"], r["quantity"]) for r in
+                   transactions.quarantined_lines(spark, out).collect()]
+    assert quarantined == [("tx_1.csv", 2, " 1 ")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,10 +78,14 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
     No line is dropped. Logs how many lines have an unreadable date. The
     append uses the table's schema when the table exists. Returns the table.
     """
-    batch = cleaning.clean_transaction_lines(feed)
+    audit = Observation("transactions batch")
+    batch = cleaning.clean_transaction_lines(feed).observe(
+        audit, F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("transaction_date").isNull()).alias("unreadable_dates"))
+    # The counts are gathered while the staging file is written: no extra pass.
     files.write_csv(batch, f"{folder}/staged/transactions")
-    unparsed = batch.where(F.col("transaction_date").isNull()).count()
-    log.info("transactions batch: %d lines with an unreadable date", unparsed)
+    counts = audit.get
+    log.info("transactions batch: %d lines, %d with an unreadable date", counts["lines"], counts["unreadable_dates"])
     target = f"{folder}/transactions"
     if files.table_exists(spark, target):
         existing = spark.read.parquet(target).schema
@@ -119,12 +123,13 @@ def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> Da
     quality.require_populated(feed, "date")
     cleaned = cleaning.clean_transaction_lines(feed)
     quality.require_populated(cleaned, "transaction_date")
-    typed = files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA)
+    produced = Observation("date dimension")
+    typed = files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA).observe(
+        produced, F.count(F.lit(1)).alias("dates"))
     files.write_csv(typed, f"{folder}/staged/date_dim")
+    log.info("date dimension: %d dates", produced.get["dates"])
     files.append_table(typed, f"{folder}/date_dim")
-    stored = spark.read.parquet(f"{folder}/date_dim")
-    log.info("date dimension: %d dates", stored.count())
-    return stored
+    return spark.read.parquet(f"{folder}/date_dim")
 
 
 def daily_revenue_with_date_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ def with_file_columns(raw: DataFrame) -> DataFrame:
         "*",
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
     )
 
@@ -73,14 +74,15 @@ def number_landed_lines(tagged: DataFrame, columns: list[str]) -> DataFrame:
     the earlier splits of the same file (one small row per split).
     """
     tagged = tagged.withColumn("__seq", F.monotonically_increasing_id())
-    splits = tagged.groupBy("source_file", "__block").agg(
+    # Splits are keyed by the full path: two landed copies of one file name
+    # are numbered separately (and later count once as equal lines).
+    splits = tagged.groupBy("__path", "__block").agg(
         F.count(F.lit(1)).alias("__rows"), F.min("__seq").alias("__first"))
     before = F.sum("__rows").over(
-        Window.partitionBy("source_file").orderBy("__block")
+        Window.partitionBy("__path").orderBy("__block")
         .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("__offset", F.coalesce(before, F.lit(0)))
-    lined = tagged.join(splits.select("source_file", "__block", "__first", "__offset"),
-                        ["source_file", "__block"])
+    lined = tagged.join(splits.select("__path", "__block", "__first", "__offset"), ["__path", "__block"])
     line_no = (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("bigint")
     return lined.select("source_file", line_no.alias("line_no"), "landed_at", *columns)
 

@@ -220,6 +220,13 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_
     return spark.read.parquet(f"{folder}/customers")
 
 
+def customer_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed customers file: distinct lines with an id, duplicate lines removed and the failed
+    check (null when the file passes), as the daily load reports them."""
+    _, report = quality.customer_batches(tables.customer_feed(spark, data_dir))
+    return report.select("source_file", "landed_at", "lines", "duplicates_removed", "failed_check")
+
+
 def _stage_batches(df: DataFrame, path: str) -> None:
     """Stage each batch as header CSV in its own folder, replacing only the batches written now."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -276,6 +283,12 @@ def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str) -> D
     return spark.read.parquet(f"{folder}/products")
 
 
+def product_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed products file: usable lines and the failed check (null when the file passes)."""
+    _, report = quality.product_batches(cleaning.product_lines(tables.product_feed(spark, data_dir)))
+    return report.select("source_file", "lines", "failed_check")
+
+
 def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after merging passing product batches, later batches winning.
 

@@ -118,13 +118,14 @@ def kmeans_predict(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, models
     Without a models folder, the model is first trained and stored in this
     run's folder, then loaded by name like any stored model.
     """
-    folder = models_dir or f"{job_folder(spark, 'kmeans_predict')}/models"
-    features = features_table(spark, data_dir, as_of)
+    run = job_folder(spark, "kmeans_predict")
+    folder = models_dir or f"{run}/models"
+    features = features_table(spark, data_dir, as_of, f"{run}/rfm_features")
     if not files.table_exists(spark, f"{model_path(spark, MODEL_NAME, folder)}/segments"):
         train(spark, features, MODEL_NAME, 4, folder)
     segmenter = kmeans.load_segmenter(spark, model_path(spark, MODEL_NAME, folder))
     segments = segmenter.assign(features).select("customer_id", *FEATURES, CLUSTER)
-    target = segments_table or f"{folder}/../rfm_segments"
+    target = segments_table or f"{run}/rfm_segments"
     files.replace_table(segments, target)
     return spark.read.parquet(target)
 

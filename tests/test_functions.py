@@ -140,3 +140,27 @@ def test_ntile_sizes(spark, total):
     assert max(sizes) - min(sizes) <= 1
     assert sizes == sorted(sizes, reverse=True)
     assert sum(sizes) == total
+
+
+def test_distributed_percent_rank_equals_the_window_function(spark, sf001):
+    from pyspark.sql import Window
+
+    from tillroll.operators import sales
+    from tillroll.sources import tables
+
+    revenue = sales.customer_revenue(tables.transactions(spark, sf001))
+    ours = {r["customer_id"]: r["rank_percentile"] for r in ranking.percent_rank_desc(revenue, "total_revenue")
+            .collect()}
+    plain = revenue.withColumn("p", F.percent_rank().over(Window.orderBy(F.col("total_revenue").desc_nulls_last())))
+    assert ours == {r["customer_id"]: r["p"] for r in plain.collect()}
+
+
+def test_revenue_totals_agree_between_reports(spark, sf001):
+    from tillroll.operators import sales
+    from tillroll.sources import tables
+
+    tx = tables.transactions(spark, sf001)
+    by_customer = sales.customer_revenue(tx).agg(F.sum("total_revenue")).first()[0]
+    by_features = sales.rfm_features(tx, dt.date(2025, 1, 1)).agg(F.sum("monetary")).first()[0]
+    by_lines = tx.agg(F.sum(F.col("quantity") * F.col("price"))).first()[0]
+    assert by_customer == by_features == by_lines

@@ -244,9 +244,23 @@ def product_dim_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("row_count") >= 2))
 
 
-def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale rows stored more than once (all eight columns equal, nulls equal), with copy counts."""
-    return (_tx(spark, data_dir).groupBy(*tables.TRANSACTION_COLUMNS)
+def duplicate_fact_rows(spark: SparkSession, data_dir: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Sale rows stored more than once (all eight columns equal, nulls equal), with copy counts.
+
+    Grouping the fact table by all its columns would shuffle every row whole.
+    Instead a 64-bit hash of each row is counted first (a narrow shuffle),
+    then only rows whose hash occurs twice or more are grouped exactly, so a
+    hash collision can never merge different rows. The candidate hashes are
+    broadcast only when their count is within ``broadcast_rows``.
+    """
+    tx = _tx(spark, data_dir)
+    row_hash = F.xxhash64(*[F.col(c) for c in tables.TRANSACTION_COLUMNS]).alias("__hash")
+    candidates = (tx.select(row_hash).groupBy("__hash").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= 2).select("__hash"))
+    candidates = checkpoint(candidates)
+    side = F.broadcast(candidates) if candidates.count() <= broadcast_rows else candidates
+    repeated = tx.select("*", row_hash).join(side, "__hash", "left_semi")
+    return (repeated.groupBy(*tables.TRANSACTION_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tillroll.plans import feeds, loads, reports, segmentation
+from tillroll.plans import feeds, loads, merges, reports, segmentation
 from tillroll.session import build_session
 
-MODULES = (reports, feeds, loads, segmentation)
+MODULES = (reports, feeds, loads, merges, segmentation)
 
 
 def jobs() -> dict:

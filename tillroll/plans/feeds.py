@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import normalize_date_text
 from tillroll.functions.money import REVENUE_TYPE, revenue_sum
 from tillroll.functions.numbers import parse_key
-from tillroll.operators import cleaning, datedim, merge, quality
+from tillroll.operators import cleaning, datedim, quality
 from tillroll.session import job_folder
 from tillroll.sources import files, tables
 
@@ -233,29 +233,6 @@ def _stage_batches(df: DataFrame, path: str) -> None:
      .partitionBy("source_file").option("header", True).option("escape", '"').csv(path))
 
 
-def _customer_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, report = quality.customer_batches(tables.customer_feed(spark, data_dir))
-    quality.log_rejections(report, "customers")
-    return kept
-
-
-def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers table after merging every passing batch in landing order, later batches winning."""
-    kept = _customer_batches_in_order(spark, data_dir)
-    latest = merge.latest_per_key(kept, "customer_id", ["landed_at", "source_file"],
-                                  ["name", "email", "source_file"])
-    return latest.select("customer_id", "name", "email", "source_file")
-
-
-def customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full history of customer name and email changes with validity intervals."""
-    kept = _customer_batches_in_order(spark, data_dir)
-    return merge.change_versions(kept, "customer_id", ["name", "email"], ["landed_at", "source_file"],
-                                 "landed_at").select(
-        "customer_id", "name", "email", F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
-        F.col("valid_to").cast("timestamp_ntz").alias("valid_to"), "is_current")
-
-
 # --------------------------------------------------------------------------- products
 
 def product_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,19 +264,3 @@ def product_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed products file: usable lines and the failed check (null when the file passes)."""
     _, report = quality.product_batches(cleaning.product_lines(tables.product_feed(spark, data_dir)))
     return report.select("source_file", "lines", "failed_check")
-
-
-def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension after merging passing product batches, later batches winning.
-
-    Products never in a passing batch keep their existing rows, repeats included.
-    """
-    lines = cleaning.product_lines(tables.product_feed(spark, data_dir))
-    kept, report = quality.product_batches(lines)
-    quality.log_rejections(report, "products")
-    latest = merge.latest_per_key(kept, "product_id", ["landed_at", "source_file"],
-                                  ["product_name", "category"])
-    dim = tables.products(spark, data_dir)
-    untouched = dim.join(latest.select("product_id"), "product_id", "left_anti")
-    return untouched.select("product_id", "product_name", "category").unionByName(
-        latest.select("product_id", "product_name", "category"))

@@ -116,7 +116,23 @@ def replace_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the cluster's file system (local, HDFS or object store).
+
+    None when the session has no JVM-side file system access (a remote client).
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        return None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table is at ``path``."""
+    if path_exists(spark, path) is False:
+        return False
     try:
         spark.read.parquet(path).schema
         return True

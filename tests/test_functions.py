@@ -164,3 +164,21 @@ def test_revenue_totals_agree_between_reports(spark, sf001):
     by_features = sales.rfm_features(tx, dt.date(2025, 1, 1)).agg(F.sum("monetary")).first()[0]
     by_lines = tx.agg(F.sum(F.col("quantity") * F.col("price"))).first()[0]
     assert by_customer == by_features == by_lines
+
+
+def test_strict_timestamps_fail_on_corrupt_staged_text(spark):
+    from tillroll.functions.dates import parse_timestamp_strict
+
+    good = spark.createDataFrame([("2024-02-29 23:59:59",)], "t string")
+    assert good.select(parse_timestamp_strict(F.col("t"))).first()[0] == dt.datetime(2024, 2, 29, 23, 59, 59)
+    # made-up corrupt staging text
+    bad = spark.createDataFrame([("29/02/2024",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(parse_timestamp_strict(F.col("t"))).collect()
+
+
+def test_head_by_key_previews_in_key_order(spark):
+    from tillroll.plans.reports import head_by_key
+
+    df = spark.createDataFrame([(k, k * 10) for k in [5, 3, 9, 1, 7, 2, 8]], "product_id bigint, v bigint")
+    assert [r[0] for r in head_by_key(df, "product_id").collect()] == [1, 2, 3, 5, 7]

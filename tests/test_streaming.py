@@ -10,7 +10,6 @@ import os
 import time
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tillroll.streaming import batches, customers, transactions
 

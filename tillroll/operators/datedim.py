@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_to_midnight
 from tillroll.operators.joins import join_dimension
 
-DATE_DIM_COLUMNS = ["date_id", "date", "day", "month", "year"]
-
-
 def observed_dates(lines: DataFrame, ts: str = "transaction_date") -> DataFrame:
     """Distinct calendar dates of the non-null timestamps in ``lines``."""
     return lines.where(F.col(ts).isNotNull()).select(F.to_date(ts).alias("day_date")).distinct()

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import (as_of_date, calendar_days_between, first_of_month,
-                                      year_of, year_range_filter)
+from tillroll.functions.dates import as_of_date, calendar_days_between, year_of, year_range_filter
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum
 from tillroll.operators.joins import join_dimension
 
@@ -95,15 +94,7 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
             .where(F.col(name) <= k))
 
 
-def month_of(ts: str = "transaction_date") -> Column:
-    return first_of_month(F.col(ts))
-
-
-def revenue_and_units() -> list[Column]:
-    return [F.sum("quantity").alias("units"), revenue_sum().alias("revenue")]
-
-
 __all__ = [
     "customer_revenue", "rfm_features", "product_revenue_by", "with_categories", "category_revenue",
-    "rank_within", "top_per_group", "month_of", "revenue_and_units", "line_revenue",
+    "rank_within", "top_per_group", "line_revenue",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.plans import feeds, reports
+from tillroll.plans import feeds, merges, reports
 
 
 def _plan(df) -> str:
@@ -40,7 +40,7 @@ def test_global_orderings_avoid_a_single_partition(spark, sf001, name):
     lambda spark, d: reports.customer_lifetime_summary(spark, d),
     lambda spark, d: reports.top_products_per_category(spark, d),
     lambda spark, d: feeds.clean_transactions(spark, d),
-    lambda spark, d: feeds.customers_upsert(spark, d),
+    lambda spark, d: merges.customers_upsert(spark, d),
 ])
 def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(job(spark, sf001))

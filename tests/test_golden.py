@@ -206,3 +206,32 @@ def test_line_numbers_do_not_depend_on_file_splits(spark, scratch_dir):
     big = sorted((n, c) for f, n, c in rows if f == "big.csv")
     assert big == [(i, str(i)) for i in range(1, 2001)]
     assert [(n, c) for f, n, c in rows if f == "small.csv"] == [(1, "5")]
+
+
+def test_daily_load_of_landed_folders(spark, scratch_dir):
+    from tillroll.plans import daily
+
+    loaded = daily.load_landed_day(
+        spark, f"{scratch_dir}/out",
+        customers_path=_land(f"{scratch_dir}/c", "customers_20240301_000.csv", CUSTOMERS_CSV),
+        products_path=_land(f"{scratch_dir}/p", "products_20240301.csv", PRODUCTS_CSV),
+        transactions_path=_land(f"{scratch_dir}/t", "tx_20240302_000.csv", TRANSACTIONS_CSV))
+    assert loaded.customers.count() == 3 and loaded.products.count() == 3
+    assert loaded.transactions.count() == 8 and loaded.date_dim.count() == 4
+
+
+def test_daily_load_gates_before_the_fact_load(spark, scratch_dir):
+    from tillroll.plans import daily
+
+    text = "customer_id,product_id,quantity,price,date\n1,2,3,4.00,junk\n"
+    with pytest.raises(ValueError):
+        daily.load_landed_day(spark, f"{scratch_dir}/out", transactions_path=_land(f"{scratch_dir}/t", "tx.csv", text))
+    assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_landed_columns_bind_by_header_name(spark, scratch_dir):
+    landing = _land(f"{scratch_dir}/in", "c.csv", "email,customer_id,name\nann@example.com,1,Ann\n")
+    row = files.read_landed_csv(spark, landing, ["customer_id", "name", "email"]).first()
+    assert (row["customer_id"], row["name"], row["email"]) == ("1", "Ann", "ann@example.com")
+    with pytest.raises(ValueError):
+        files.read_landed_csv(spark, landing, ["customer_id", "phone"])

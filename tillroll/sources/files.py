@@ -44,14 +44,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df
 
 
-def read_landed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_landed_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Landed header CSV files as feed lines: source_file, line_no, landed_at and the text columns.
 
-    Every field is read as text; the file name becomes ``source_file`` and
-    the file's modification time ``landed_at``.
+    Every field is read as text and bound by its header name (files read
+    together share one layout); ``columns`` picks and orders them, all
+    header columns by default. The file name becomes ``source_file`` and the
+    file's modification time ``landed_at``.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return number_landed_lines(with_file_columns(read_csv(spark, path, schema)), columns)
+    raw = read_csv(spark, path)
+    wanted = list(raw.columns) if columns is None else list(columns)
+    missing = [c for c in wanted if c not in raw.columns]
+    if missing:
+        raise ValueError(f"landed files at {path} lack column(s) {', '.join(missing)}")
+    return number_landed_lines(with_file_columns(raw), wanted)
 
 
 def with_file_columns(raw: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def run_landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
     ``source_format="parquet"``: files hold feed lines (source_file, line_no,
     landed_at and the fields). ``source_format="csv"``: files are landed
-    header CSV, every field read as text; the file name, its modification time
+    header CSV whose header must name the schema's text columns in order (checked), every
+    field read as text; the file name, its modification time
     and the line number within the file become source_file, landed_at and
     line_no. Files are taken oldest first. With ``available_now`` the stream
     processes what has landed and stops; otherwise it keeps running. Progress
@@ -104,7 +105,8 @@ def run_landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
         text_columns = [f.name for f in schema.fields if f.name not in ("source_file", "line_no", "landed_at")]
         text_schema = T.StructType([T.StructField(c, T.StringType()) for c in text_columns])
         stream = files.with_file_columns(
-            reader.schema(text_schema).option("header", True).option("escape", '"').csv(landing))
+            reader.schema(text_schema).option("header", True).option("escape", '"')
+            .option("enforceSchema", False).csv(landing))
 
         def prepare(df: DataFrame) -> DataFrame:
             return files.number_landed_lines(df, text_columns)

@@ -65,9 +65,11 @@ def test_lloyd_matches_brute_force(spark, sf001):
         assert np.allclose([r["center_recency"], r["center_frequency"], r["center_monetary"]], c, rtol=1e-9)
 
 
-def test_kmeans_fit_laws(spark, sf001):
-    report = segmentation.kmeans_fit(spark, sf001).orderBy("rfm_cluster").collect()
-    x, means, stds = _features_matrix(sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_kmeans_fit_laws(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    report = segmentation.kmeans_fit(spark, data_dir).orderBy("rfm_cluster").collect()
+    x, means, stds = _features_matrix(data_dir)
     assert [r["rfm_cluster"] for r in report] == [1, 2, 3, 4]
     assert all(r["size"] > 0 for r in report)
     assert sum(r["size"] for r in report) == len(x)
@@ -140,3 +142,12 @@ def test_kmeans_needs_four_distinct_points(spark):
 def test_segment_migration_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(segmentation.segment_migration(spark, data_dir), data_dir, statement("segment_migration"))
+
+
+def test_k_sweep_reports_each_k(spark, sf001):
+    rows = segmentation.kmeans_k_sweep(spark, sf001).orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(2, 9))
+    x, _, _ = _features_matrix(sf001)
+    for r in rows:
+        assert r["within_cluster_sse"] >= 0 and 1 <= r["smallest_cluster"] <= r["largest_cluster"] <= len(x)
+    assert rows[-1]["within_cluster_sse"] < rows[0]["within_cluster_sse"]

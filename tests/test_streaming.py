@@ -119,3 +119,25 @@ def test_stream_over_landed_csv_files(spark, scratch_dir):
     quarantined = [(r["source_file"], r["line_no"], r["quantity"]) for r in
                    transactions.quarantined_lines(spark, out).collect()]
     assert quarantined == [("tx_1.csv", 2, " 1 ")]
+
+
+def test_compaction_keeps_results_and_later_batches(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    schema = transactions.TRANSACTION_FEED_SCHEMA
+    landed = dt.datetime(2025, 1, 2)
+    handler = transactions.store_revenue_handler(dt.timedelta(days=3))
+    for batch_id, (name, date) in enumerate([("tx_1.csv", "2025-01-01"), ("tx_2.csv", "2025-01-01 10:00:00"),
+                                            ("tx_3.csv", "2025-01-02")]):
+        lines = spark.createDataFrame([_line(name, 1, landed + dt.timedelta(days=batch_id), "7", date)], schema)
+        batches.process_batch(lines, batch_id, out, handler)
+    before = sorted(tuple(r) for r in transactions.daily_store_revenue(spark, out).collect())
+    transactions.compact_store_revenue(spark, out)
+    assert sorted(tuple(r) for r in transactions.daily_store_revenue(spark, out).collect()) == before
+    late = [_line("tx_4.csv", 1, landed + dt.timedelta(days=5), "9", "2024-12-20")]
+    batches.process_batch(spark.createDataFrame(late, schema), 3, out, handler)
+    assert sorted(tuple(r) for r in transactions.daily_store_revenue(spark, out).collect()) == before
+    assert [tuple(r) for r in transactions.late_lines_per_day(spark, out).collect()] == [(dt.date(2024, 12, 20), 1)]
+    more = [_line("tx_5.csv", 1, landed + dt.timedelta(days=6), "9", "2025-01-02 09:00:00")]
+    batches.process_batch(spark.createDataFrame(more, schema), 4, out, handler)
+    got = {r["day"]: r["lines"] for r in transactions.daily_store_revenue(spark, out).collect()}
+    assert got == {dt.date(2025, 1, 1): 2, dt.date(2025, 1, 2): 2}

@@ -14,7 +14,9 @@ Readers see only outputs of batches present in the ledger, which is written
 last, so a batch interrupted half way is invisible and is redone from the
 stream checkpoint on restart. Outputs are deltas (per-batch partial results);
 each stream's reader combines them with associative aggregations, so state
-never has to be rewritten.
+never has to be rewritten. ``compact`` folds the deltas of an output up to
+the last completed batch into one snapshot (recorded after it is written), so
+reading stays proportional to the state, not to the number of batches.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.sources import files
 
 LEDGER = "_ledger"
+COMPACTIONS = "_compactions"
 
 Handler = Callable[[DataFrame, "BatchContext"], dict[str, DataFrame]]
 
@@ -51,17 +54,58 @@ def ledger(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if files.table_exists(spark, path) else None
 
 
+def _snapshot(spark: SparkSession, out_dir: str, name: str, before: int | None) -> tuple[DataFrame | None, int]:
+    """The latest recorded snapshot of ``name`` usable before batch ``before``, and the batch it covers."""
+    path = f"{out_dir}/{COMPACTIONS}"
+    if not files.table_exists(spark, path):
+        return None, -1
+    marks = spark.read.parquet(path).where(F.col("output") == name)
+    if before is not None:
+        marks = marks.where(F.col("upto") < before)
+    upto = marks.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return spark.read.parquet(f"{out_dir}/{name}{SNAPSHOT_SUFFIX}/upto={upto}"), upto
+
+
+SNAPSHOT_SUFFIX = "__snapshot"
+
+
 def read_output(spark: SparkSession, out_dir: str, name: str, before: int | None = None) -> DataFrame | None:
-    """Rows of output ``name`` from completed batches (optionally only those before ``before``)."""
+    """Rows of output ``name`` from completed batches (optionally only those before ``before``):
+    the latest snapshot, if any, plus the deltas of later completed batches."""
     done = ledger(spark, out_dir)
     path = f"{out_dir}/{name}"
     if done is None or not files.table_exists(spark, path):
         return None
-    batches = done.select("batch_id").distinct()
+    snapshot, upto = _snapshot(spark, out_dir, name, before)
+    batches = done.select("batch_id").distinct().where(F.col("batch_id") > upto)
     if before is not None:
         batches = batches.where(F.col("batch_id") < before)
     data = spark.read.option("basePath", path).parquet(path)
-    return data.join(batches, "batch_id", "left_semi").drop("batch_id")
+    deltas = data.join(batches, "batch_id", "left_semi").drop("batch_id")
+    return deltas if snapshot is None else snapshot.unionByName(deltas)
+
+
+def compact(spark: SparkSession, out_dir: str, name: str, combine: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold output ``name`` of all completed batches into one snapshot; return the batch it covers.
+
+    ``combine`` must turn rows of the output into fewer rows of the same
+    schema that the stream's reader combines to the same result (for example
+    a per-key sum or max). Run between batches, not during one.
+    """
+    done = ledger(spark, out_dir)
+    if done is None:
+        return None
+    upto = done.agg(F.max("batch_id")).first()[0]
+    rows = read_output(spark, out_dir, name, before=upto + 1)
+    if rows is None:
+        return None
+    target = f"{out_dir}/{name}{SNAPSHOT_SUFFIX}/upto={upto}"
+    combine(rows).write.mode("overwrite").parquet(target)
+    (spark.createDataFrame([(name, int(upto))], "output string, upto bigint").coalesce(1)
+     .write.mode("append").parquet(f"{out_dir}/{COMPACTIONS}"))
+    return upto
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, handler: Handler) -> None:

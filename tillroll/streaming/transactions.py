@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import as_of_date, calendar_days_between, ntz_literal
 from tillroll.functions.money import REVENUE_TYPE, revenue_sum
 from tillroll.operators import cleaning
-from tillroll.streaming.batches import BatchContext, read_output, run_landing_stream
+from tillroll.streaming.batches import BatchContext, compact, read_output, run_landing_stream
 
 TRANSACTION_FEED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -72,14 +72,24 @@ def latest_handler(lines: DataFrame, ctx: BatchContext) -> dict[str, DataFrame]:
         F.max("transaction_date").alias("latest_transaction_date"), F.count(F.lit(1)).alias("lines"))}
 
 
+def combine_latest(rows: DataFrame) -> DataFrame:
+    """Per customer: the greatest sale time and the total line count (associative)."""
+    return rows.groupBy("customer_id").agg(
+        F.max("latest_transaction_date").alias("latest_transaction_date"),
+        F.sum("lines").cast("bigint").alias("lines"))
+
+
 def latest_per_customer(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current latest sale time and line count per customer; an older late line never lowers the latest."""
     deltas = read_output(spark, out_dir, "latest")
     if deltas is None:
         return _empty(spark, "customer_id bigint, latest_transaction_date timestamp_ntz, lines bigint")
-    return deltas.groupBy("customer_id").agg(
-        F.max("latest_transaction_date").alias("latest_transaction_date"),
-        F.sum("lines").cast("bigint").alias("lines"))
+    return combine_latest(deltas)
+
+
+def compact_latest(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the latest-sale deltas written so far into one snapshot."""
+    return compact(spark, out_dir, "latest", combine_latest)
 
 
 # --------------------------------------------------------------------------- RFM features
@@ -143,12 +153,26 @@ def store_revenue_handler(allowance: _dt.timedelta = DEFAULT_ALLOWANCE):
     return handle
 
 
+def combine_store_revenue(rows: DataFrame) -> DataFrame:
+    """Per store and day: total lines and revenue (associative; revenue stays null if all are null)."""
+    return rows.groupBy("store_code", "day").agg(F.sum("lines").cast("bigint").alias("lines"),
+                                                 F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
+
+
 def daily_store_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     deltas = read_output(spark, out_dir, "revenue")
     if deltas is None:
         return _empty(spark, "store_code string, day date, lines bigint, revenue decimal(38,2)")
-    return deltas.groupBy("store_code", "day").agg(F.sum("lines").cast("bigint").alias("lines"),
-                                                   F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"))
+    return combine_store_revenue(deltas)
+
+
+def compact_store_revenue(spark: SparkSession, out_dir: str) -> None:
+    """Fold the revenue, late-line and file-maximum deltas written so far into snapshots."""
+    compact(spark, out_dir, "revenue", combine_store_revenue)
+    compact(spark, out_dir, "late", lambda rows: rows.groupBy("day").agg(
+        F.sum("late_lines").cast("bigint").alias("late_lines")))
+    compact(spark, out_dir, "file_max", lambda rows: rows.groupBy("source_file").agg(
+        F.max("file_max").alias("file_max")))
 
 
 def late_lines_per_day(spark: SparkSession, out_dir: str) -> DataFrame | None:

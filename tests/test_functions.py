@@ -182,3 +182,15 @@ def test_head_by_key_previews_in_key_order(spark):
 
     df = spark.createDataFrame([(k, k * 10) for k in [5, 3, 9, 1, 7, 2, 8]], "product_id bigint, v bigint")
     assert [r[0] for r in head_by_key(df, "product_id").collect()] == [1, 2, 3, 5, 7]
+
+
+def test_global_order_stays_balanced_when_a_third_share_one_value(spark):
+    n = 30_000
+    df = spark.range(n).withColumn("v", F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997)
+                                   .cast("decimal(38,2)"))
+    laid_out = df.repartitionByRange(8, F.col("v").desc(), F.col("id").asc()).withColumn("p", F.spark_partition_id())
+    sizes = [r["count"] for r in laid_out.groupBy("p").count().collect()]
+    assert max(sizes) < 2.5 * n / 8
+    ordered, grand = ranking.running_totals(df, [F.col("v").desc(), F.col("id").asc()], partitions=8)
+    assert grand["rows"] == n
+    assert ordered.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first() == (1, n, n)

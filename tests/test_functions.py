@@ -80,6 +80,7 @@ def test_keys(spark):
     assert [r[0] for r in df.select(parse_key(F.col("t"))).collect()] == [7, 7, None, None, None, None, None]
 
 
+# Made-up addresses, valid and malformed.
 @pytest.mark.parametrize("email,valid", [
     ("a@b.c", True), ("a b@c d.e", True), ("a@b.c@d", True), ("UPPER@EXAMPLE.COM", True),
     ("a@@b.c", False), ("x@y@b.c", False), ("@b.c", False), ("a@b", False), ("a@b.", False), ("a@.c", False),

@@ -18,7 +18,7 @@ from tillroll.functions.dates import normalize_date_text
 from tillroll.functions.money import REVENUE_TYPE, revenue_sum
 from tillroll.functions.numbers import parse_key
 from tillroll.operators import cleaning, datedim, quality
-from tillroll.session import job_folder
+from tillroll.session import cached, job_folder
 from tillroll.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -78,19 +78,21 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
     No line is dropped. Logs how many lines have an unreadable date. The
     append uses the table's schema when the table exists. Returns the table.
     """
-    audit = Observation("transactions batch")
-    batch = cleaning.clean_transaction_lines(feed).observe(
-        audit, F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("transaction_date").isNull()).alias("unreadable_dates"))
-    # The counts are gathered while the staging file is written: no extra pass.
-    files.write_csv(batch, f"{folder}/staged/transactions")
-    counts = audit.get
-    log.info("transactions batch: %d lines, %d with an unreadable date", counts["lines"], counts["unreadable_dates"])
     target = f"{folder}/transactions"
-    if files.table_exists(spark, target):
-        existing = spark.read.parquet(target).schema
-        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.fields])
-    files.append_table(batch, target)
+    with cached(cleaning.clean_transaction_lines(feed)) as batch:
+        audit = Observation("transactions batch")
+        # The counts are gathered while the staging file is written: no extra pass.
+        files.write_csv(batch.observe(audit, F.count(F.lit(1)).alias("lines"),
+                                      F.count_if(F.col("transaction_date").isNull()).alias("unreadable_dates")),
+                        f"{folder}/staged/transactions")
+        counts = audit.get
+        log.info("transactions batch: %d lines, %d with an unreadable date",
+                 counts["lines"], counts["unreadable_dates"])
+        loaded = batch
+        if files.table_exists(spark, target):
+            existing = spark.read.parquet(target).schema
+            loaded = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.fields])
+        files.append_table(loaded, target)
     return spark.read.parquet(target)
 
 
@@ -121,14 +123,13 @@ def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> Da
     readable date. Logs the number of dates produced.
     """
     quality.require_populated(feed, "date")
-    cleaned = cleaning.clean_transaction_lines(feed)
-    quality.require_populated(cleaned, "transaction_date")
-    produced = Observation("date dimension")
-    typed = files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA).observe(
-        produced, F.count(F.lit(1)).alias("dates"))
-    files.write_csv(typed, f"{folder}/staged/date_dim")
-    log.info("date dimension: %d dates", produced.get["dates"])
-    files.append_table(typed, f"{folder}/date_dim")
+    with cached(cleaning.clean_transaction_lines(feed).select("transaction_date")) as cleaned:
+        quality.require_populated(cleaned, "transaction_date")
+        with cached(files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA)) as typed:
+            produced = Observation("date dimension")
+            files.write_csv(typed.observe(produced, F.count(F.lit(1)).alias("dates")), f"{folder}/staged/date_dim")
+            log.info("date dimension: %d dates", produced.get["dates"])
+            files.append_table(typed, f"{folder}/date_dim")
     return spark.read.parquet(f"{folder}/date_dim")
 
 
@@ -209,14 +210,15 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_
     ``<folder>/customers``, where customer_id is required. Returns the table.
     """
     kept, report = quality.customer_batches(feed, on_missing)
-    quality.log_rejections(report, "customers")
-    for row in report.where(F.col("failed_check").isNull()).select("source_file", "duplicates_removed").collect():
-        log.info("customers batch %s: %d duplicate lines removed", row[0], row[1])
-    rows = kept.select("source_file", "customer_id", "name", "email")
-    typed = files.load_typed(rows, T.StructType([T.StructField("source_file", T.StringType(), False),
-                                                 *CUSTOMERS_SCHEMA.fields]))
-    _stage_batches(typed, f"{folder}/staged/customers")
-    files.append_table(typed, f"{folder}/customers")
+    with cached(report) as report:
+        quality.log_rejections(report, "customers")
+        for row in report.where(F.col("failed_check").isNull()).select("source_file", "duplicates_removed").collect():
+            log.info("customers batch %s: %d duplicate lines removed", row[0], row[1])
+        schema = T.StructType([T.StructField("source_file", T.StringType(), False), *CUSTOMERS_SCHEMA.fields])
+        with cached(kept.select("source_file", "customer_id", "name", "email")) as rows:
+            typed = files.load_typed(rows, schema)
+            _stage_batches(typed, f"{folder}/staged/customers")
+            files.append_table(typed, f"{folder}/customers")
     return spark.read.parquet(f"{folder}/customers")
 
 
@@ -252,11 +254,11 @@ def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str) -> D
     lines = cleaning.product_lines(feed)
     kept, report = quality.product_batches(lines)
     quality.log_rejections(report, "products")
-    typed = files.load_typed(kept.select("source_file", "product_id", "product_name", "category"),
-                             T.StructType([T.StructField("source_file", T.StringType(), False),
-                                           *PRODUCTS_SCHEMA.fields]))
-    _stage_batches(typed, f"{folder}/staged/products")
-    files.append_table(typed, f"{folder}/products")
+    schema = T.StructType([T.StructField("source_file", T.StringType(), False), *PRODUCTS_SCHEMA.fields])
+    with cached(kept.select("source_file", "product_id", "product_name", "category")) as rows:
+        typed = files.load_typed(rows, schema)
+        _stage_batches(typed, f"{folder}/staged/products")
+        files.append_table(typed, f"{folder}/products")
     return spark.read.parquet(f"{folder}/products")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +63,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` cached while a block uses it several times (memory, spilling to disk).
+
+    A lost cached block is recomputed from ``df``'s plan, so this is only for
+    deterministic plans; it never replaces a checkpoint.
+    """
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the warehouse for one run of ``job``.
 

@@ -74,15 +74,25 @@ def nearest(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Colum
     return F.array_min(F.array(*candidates))["k"].cast("int")
 
 
-def assign_to_centroids(features: DataFrame, centroids: list[tuple[float, ...]],
-                        scaling: Scaling | None = None, columns: list[str] = FEATURES) -> DataFrame:
-    """Label each row with the nearest of ``centroids`` (original units) after imputation and scaling."""
+def centroid_label(features: DataFrame, centroids: list[tuple[float, ...]], columns: list[str],
+                   scaling: Scaling | None = None) -> tuple[list[Column], Column, list[str]]:
+    """Expressions labelling rows of ``features`` (columns ``columns``) with the nearest centroid.
+
+    Returns the standardised columns to add, the label over them, and their
+    names (to drop afterwards). Scaling is fitted on ``features`` unless given.
+    """
     scaling = scaling or fit_scaling(features, columns)
     used = scaling.used
     z_cols = [f"z_{columns[i]}" for i in used]
     centres = [tuple(scaling.standardize_point(c)[i] for i in used) for c in centroids]
-    scored = features.select("*", *standardized(features, scaling, columns))
-    return scored.withColumn(CLUSTER, nearest(z_cols, centres)).drop(*z_cols)
+    return standardized(features, scaling, columns), nearest(z_cols, centres), z_cols
+
+
+def assign_to_centroids(features: DataFrame, centroids: list[tuple[float, ...]],
+                        scaling: Scaling | None = None, columns: list[str] = FEATURES) -> DataFrame:
+    """Label each row with the nearest of ``centroids`` (original units) after imputation and scaling."""
+    z_exprs, label, z_cols = centroid_label(features, centroids, columns, scaling)
+    return features.select("*", *z_exprs).withColumn(CLUSTER, label).drop(*z_cols)
 
 
 def lloyd(features: DataFrame, initial: list[tuple[float, ...]], max_rounds: int = 100,

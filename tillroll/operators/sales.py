@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_of_date, calendar_days_between, year_of, year_range_filter
+from tillroll.functions.dates import as_of_date, calendar_days_between, ntz_literal, year_of, year_range_filter
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum
 from tillroll.operators.joins import join_dimension
 
@@ -41,6 +41,36 @@ def rfm_features(tx: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def rfm_snapshots(tx: DataFrame, dates: dict[str, object]) -> DataFrame:
+    """RFM features per customer as of several dates, in one pass over the fact table.
+
+    For each ``name -> date`` the features use only sales dated before that
+    date (recency counted to it): ``<name>_seen`` tells whether the customer
+    had such a sale, and ``<name>_recency``, ``<name>_frequency``,
+    ``<name>_monetary`` follow ``rfm_features``. Null ids form one group.
+    """
+    day = F.to_date("transaction_date")
+    aggs = []
+    for name, as_of in dates.items():
+        before = F.col("transaction_date") < ntz_literal(as_of)
+        aggs += [
+            F.count_if(before).alias(f"{name}_lines"),
+            F.max(F.when(before, day)).alias(f"{name}_last"),
+            F.count_distinct(F.when(before, day)).alias(f"{name}_frequency"),
+            F.sum(F.when(before, line_revenue())).cast(REVENUE_TYPE).alias(f"{name}_monetary"),
+        ]
+    agg = tx.groupBy("customer_id").agg(*aggs)
+    columns = ["customer_id"]
+    for name, as_of in dates.items():
+        columns += [
+            (F.col(f"{name}_lines") > 0).alias(f"{name}_seen"),
+            calendar_days_between(as_of_date(as_of), F.col(f"{name}_last")).alias(f"{name}_recency"),
+            F.col(f"{name}_frequency").cast("bigint").alias(f"{name}_frequency"),
+            F.col(f"{name}_monetary"),
+        ]
+    return agg.select(*columns)
+
+
 def product_revenue_by(tx: DataFrame, *keys: Column | str) -> DataFrame:
     """Pre-aggregate lines per product and ``keys``: revenue and units.
 
@@ -95,6 +125,6 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 
 __all__ = [
-    "customer_revenue", "rfm_features", "product_revenue_by", "with_categories", "category_revenue",
+    "customer_revenue", "rfm_features", "rfm_snapshots", "product_revenue_by", "with_categories", "category_revenue",
     "rank_within", "top_per_group", "line_revenue",
 ]

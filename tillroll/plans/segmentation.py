@@ -14,7 +14,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import ntz_literal
 from tillroll.operators import kmeans, ranking, sales
 from tillroll.operators.kmeans import CLUSTER, DEFAULT_CENTROIDS, FEATURES
 from tillroll.session import job_folder, warehouse_dir
@@ -65,21 +64,23 @@ def segment_migration(spark: SparkSession, data_dir: str, first=_dt.date(2024, 1
     """How named customers move between the given segments from one reference date to the next.
 
     Each snapshot uses only sales before its date, with recency counted to
-    that date and its own feature scaling.
+    that date and its own feature scaling. Both snapshots come from one pass
+    over the fact table and one stored table, and both labels are computed
+    on the same row of each customer, so no join is needed.
     """
-    tx = tables.transactions(spark, data_dir)
-
-    def snapshot(day: _dt.date, name: str) -> DataFrame:
-        before = tx.where(F.col("transaction_date") < ntz_literal(day))
-        target = f"{job_folder(spark, 'segment_migration')}/rfm_features_{name}"
-        files.replace_table(sales.rfm_features(before, day), target)
-        stored = spark.read.parquet(target)
-        labelled = kmeans.assign_to_centroids(stored, list(centroids))
-        return labelled.where(F.col("customer_id").isNotNull()).select("customer_id", F.col(CLUSTER).alias(name))
-
-    start, end = snapshot(first, "cluster_from"), snapshot(second, "cluster_to")
-    moves = end.join(start, "customer_id", "left")
-    return moves.groupBy("cluster_from", "cluster_to").agg(F.count(F.lit(1)).alias("customers"))
+    snapshots = {"start": first, "end": second}
+    target = f"{job_folder(spark, 'segment_migration')}/rfm_snapshots"
+    files.replace_table(sales.rfm_snapshots(tables.transactions(spark, data_dir), snapshots), target)
+    labelled = spark.read.parquet(target)
+    for name, label in [("start", "cluster_from"), ("end", "cluster_to")]:
+        columns = [f"{name}_{c}" for c in FEATURES]
+        seen = labelled.where(F.col(f"{name}_seen"))
+        z_exprs, nearest, z_cols = kmeans.centroid_label(seen, list(centroids), columns)
+        labelled = (labelled.select("*", *z_exprs)
+                    .withColumn(label, F.when(F.col(f"{name}_seen"), nearest))
+                    .drop(*z_cols))
+    return (labelled.where(F.col("customer_id").isNotNull() & F.col("end_seen"))
+            .groupBy("cluster_from", "cluster_to").agg(F.count(F.lit(1)).alias("customers")))
 
 
 def kmeans_lloyd_fixed_init(spark: SparkSession, data_dir: str, centroids=DEFAULT_CENTROIDS,

@@ -203,11 +203,11 @@ def rfm_quintile_scores(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
         "f_score": [F.col("frequency").asc_nulls_first(), F.col("customer_id").asc()],
         "m_score": [F.col("monetary").asc_nulls_first(), F.col("customer_id").asc()],
     }
-    scored = None
+    # Each score needs its own global order; the scores ride along from one
+    # ordering to the next, so no join is needed to bring them together.
+    scored = features.select("customer_id", "recency", "frequency", "monetary")
     for name, order in orders.items():
-        ordered, grand = ranking.running_totals(features.select("customer_id", "recency", "frequency", "monetary"),
-                                                order)
-        one = ordered.select("customer_id", ranking.ntile_of(F.col("position"), grand["rows"], 5).alias(name))
-        scored = one if scored is None else scored.join(one, "customer_id")
+        ordered, grand = ranking.running_totals(scored, order)
+        scored = ordered.withColumn(name, ranking.ntile_of(F.col("position"), grand["rows"], 5)).drop("position")
     return scored.select("customer_id", "r_score", "f_score", "m_score",
                          F.concat_ws("", "r_score", "f_score", "m_score").alias("rfm_code"))

@@ -22,7 +22,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
     session = build_session(
-        master="local[4]", shuffle_partitions=8,
+        master="local[8]", shuffle_partitions=4,
         extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.checkpoint.dir": f"{scratch}/checkpoints",
                "spark.driver.memory": "4g"})

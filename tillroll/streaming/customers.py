@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import merge, quality
-from tillroll.streaming.batches import BatchContext, read_output, run_landing_stream
+from tillroll.streaming.batches import BatchContext, compact, read_output, run_landing_stream
 
 CUSTOMER_FEED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -43,6 +43,17 @@ def customers_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("customer_id", "name", "email", "source_file")
 
 
+def latest_kept(kept: DataFrame) -> DataFrame:
+    """The last kept line per customer in landing order (the upsert's state, associative)."""
+    return merge.latest_per_key(kept, "customer_id", ["landed_at", "source_file"],
+                                ["name", "email", "source_file", "landed_at"])
+
+
+def compact_customers(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the kept-line deltas written so far into one row per customer."""
+    return compact(spark, out_dir, "kept", latest_kept)
+
+
 def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_output(spark, out_dir, "rejected")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import cleaning, merge, quality
-from tillroll.streaming.batches import BatchContext, read_output, run_landing_stream
+from tillroll.streaming.batches import BatchContext, compact, read_output, run_landing_stream
 
 PRODUCT_FEED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -45,6 +45,12 @@ def merged_dimension(spark: SparkSession, out_dir: str, base: DataFrame) -> Data
     return untouched.unionByName(latest.select("product_id", "product_name", "category"))
 
 
+def compact_products(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the kept-line deltas written so far into one row per product."""
+    return compact(spark, out_dir, "kept", lambda kept: merge.latest_per_key(
+        kept, "product_id", ["landed_at", "source_file"], ["product_name", "category", "source_file", "landed_at"]))
+
+
 def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_output(spark, out_dir, "rejected")
 

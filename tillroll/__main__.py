@@ -21,8 +21,11 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            params = list(signature.parameters)
+            returns_frame = signature.return_annotation in ("DataFrame", "DataFrame | None")
+            if (fn.__module__ == module.__name__ and not name.startswith("_") and returns_frame
+                    and params[:2] == ["spark", "data_dir"]):
                 found[name] = fn
     return found
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner",
                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Equi-join ``facts`` to ``dimension`` on ``key``.
 

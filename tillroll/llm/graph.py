@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint
+from tillroll.llm.shared import stored
 
 
 def _hang_on_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -32,13 +32,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     star, after a number of steps that grows with the logarithm of its size. Loops and repeated
     edges change nothing; no edges give no rows.
     """
-    edges = checkpoint(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
+    edges = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         up = _hang_on_smallest(both, larger_only=True)
         down = up.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        edges = checkpoint(_hang_on_smallest(down, larger_only=False))
+        edges = stored(_hang_on_smallest(down, larger_only=False))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

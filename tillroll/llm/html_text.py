@@ -13,6 +13,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
@@ -220,7 +221,7 @@ def _aligned(rows: list[list[str]]) -> list[str]:
     return lines
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _render(html: pa.Array) -> pa.Array:
     return pa.array([render(x.as_py()) for x in html], pa.string())
 

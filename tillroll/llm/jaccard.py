@@ -15,7 +15,7 @@ Candidates come from token-combination prefixes:
    its shingles of one class is the key, which unrelated documents with a common passage rarely
    share. The number of classes depends on the size band of the set; a set near the upper end of
    its band is also indexed for the next band.
-3. Documents under one key are compared with the key's smallest document first. Only documents
+3. Documents under one key are compared with the key's most typical document first. Only documents
    still outside its component are then compared with the others, so a large group of near copies
    costs about one comparison for each copy and no link between different texts is lost.
 4. A pair's parity bitmaps give a lower bound on the number of differing shingles; pairs that
@@ -26,38 +26,86 @@ Exact copies (equal sets) are one vertex throughout.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillroll.llm.graph import connected_components
-from tillroll.session import checkpoint
+from tillroll.llm.shared import stored
 
 COUNTERS = 1 << 18
 SLICE = 4096
 SINGLE_BELOW = 32
+PLACES = 64
+CHUNK = 1 << 20
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_NUMBERS = np.random.default_rng(20250105).integers(0, 1 << 64, PLACES * 256, np.uint64)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3],
                     dtype=np.uint64)
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles; a shorter text is one shingle, an empty one none."""
-    tokens = (text or "").encode().lower().split()
-    if not tokens:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    span = min(words, len(tokens))
-    rows = len(tokens) - span + 1
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of some texts in turn, and how many words each text has.
+
+    A word's hash is the sum of a random number for each of its bytes and their places.
+    """
+    raw = np.frombuffer(b" ".join(texts).lower(), np.uint8)
+    blank = np.concatenate(([True], _BLANK[raw], [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    borders = np.cumsum([0] + [len(t) + 1 for t in texts])
+    counts = np.diff(np.searchsorted(starts, borders))
+    if not len(starts):
+        return np.empty(0, np.uint64), counts
+    firsts = np.cumsum(lengths) - lengths
+    letters = raw[~blank[1:-1]]
+    places = np.arange(len(letters)) - np.repeat(firsts, lengths)
+    numbers = _NUMBERS[(places & (PLACES - 1)) * 256 + letters]
+    if lengths.max() > PLACES:
+        numbers = numbers * (2 * (places // PLACES) + 1).astype(np.uint64)
+    return np.add.reduceat(numbers, firsts), counts
+
+
+def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct 64-bit hashes of its shingles.
+
+    A text of fewer words is one shingle, an empty or null one none. Texts are hashed about a
+    megabyte at a time.
+    """
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        held.append((text or "").encode())
+        size += len(held[-1])
+        if size >= CHUNK:
+            yield from _sets_of(held, words)
+            held, size = [], 0
+    yield from _sets_of(held, words)
+
+
+def _sets_of(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    hashes, counts = _word_hashes(texts)
+    whole = _run_hashes(hashes, words) if len(hashes) >= words else hashes
+    start = 0
+    for count in counts.tolist():
+        found = np.sort(whole[start:start + count - words + 1]) if count >= words else \
+            _run_hashes(hashes[start:start + count], count)
+        start += count
+        yield found[np.concatenate((found[:1] == found[:1], found[1:] != found[:-1]))]
+
+
+def _run_hashes(hashes: np.ndarray, span: int) -> np.ndarray:
+    rows = len(hashes) - span + 1 if span else 0
     total = np.full(rows, span, np.uint64)
     for k in range(span):
         total += hashes[k:k + rows] * (_FACTORS[k % 8] + np.uint64(2 * (k // 8)))
-    total.sort()
-    return total[np.concatenate(([True], total[1:] != total[:-1]))]
+    return total
 
 
 def parity_bits(tokens: np.ndarray) -> bytes:
@@ -77,16 +125,19 @@ def differing_at_least(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(folded ^ np.frombuffer(a, np.uint8)).sum())
 
 
-def prefix_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The index keys of one set: rare tokens singly, then combinations of its frequent ones."""
+def prefix_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The index keys of one set, and how many rare tokens it has.
+
+    Rare tokens are keys of their own, then come combinations of the frequent ones.
+    """
     n = len(tokens)
     if not n:
-        return tokens
+        return tokens, 0
     common = frequent[_counter(tokens)]
     rare = tokens[~common]
     alone = n - -(-percent * n // 100) + 1
     if len(rare) >= alone:
-        return rare[:alone]
+        return rare[:alone], len(rare)
     missing = (100 - percent) * n // percent + 1 - len(rare)
     rest = tokens[common]
     band = 1 << (n.bit_length() - 1)
@@ -102,9 +153,9 @@ def prefix_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nd
         dealt = dealt[order]
         starts = np.flatnonzero(np.concatenate(([True], dealt[1:] != dealt[:-1])))
         sums = np.add.reduceat(rest[order] * _FACTORS[4], starts)
-        keys = sums + dealt[starts] * _FACTORS[5] + np.uint64(size) * _FACTORS[6]
+        keys = sums + dealt[starts] * _FACTORS[5] + size * _FACTORS[6:7]
         found.append(keys[:missing])
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate(found)), len(rare)
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
@@ -125,25 +176,34 @@ def _classes(band: int, percent: int) -> int:
     return classes
 
 
+def _texts(column: pa.Array) -> Iterator[str | None]:
+    return (text.as_py() for text in column)
+
+
+def _vertex(tokens: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
+
+
 def _summaries(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per document its set's size, hash and bitmap; per task, the counters of all its shingles."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("vertex", pa.int64()),
                         ("parity", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts, seen, held = np.zeros(COUNTERS, np.uint32), [], 0
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = shingles(text.as_py(), words)
-                counts += np.bincount(_counter(tokens), minlength=COUNTERS).astype(np.uint32) \
-                    if len(tokens) > COUNTERS // 8 else 0
-                if len(tokens) <= COUNTERS // 8:
-                    np.add.at(counts, _counter(tokens), 1)
-                vertex = np.int64(xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63))
-                rows.append((doc, len(tokens), int(vertex), parity_bits(tokens), None, None))
+            for doc, tokens in zip(batch.column(0).to_pylist(), shingle_sets(_texts(batch.column(1)), words)):
+                seen.append(_counter(tokens))
+                held += len(tokens)
+                if held > COUNTERS:
+                    counts += np.bincount(np.concatenate(seen), minlength=COUNTERS).astype(np.uint32)
+                    seen, held = [], 0
+                rows.append((doc, len(tokens), _vertex(tokens), parity_bits(tokens), None, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
                                              schema=schema) if rows else pa.RecordBatch.from_pylist([], schema)
+        if seen:
+            counts += np.bincount(np.concatenate(seen), minlength=COUNTERS).astype(np.uint32)
         used = [k for k in range(COUNTERS // SLICE) if counts[k * SLICE:(k + 1) * SLICE].any()]
         yield pa.RecordBatch.from_pylist(
             [{"slice": k, "counts": counts[k * SLICE:(k + 1) * SLICE].tobytes()} for k in used], schema)
@@ -175,15 +235,15 @@ def _postings(words: int, percent: int, frequent) -> Callable[[Iterator[pa.Recor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
         for batch in batches:
-            keys, vertices = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for text in batch.column(0):
-                tokens = shingles(text.as_py(), words)
-                found = prefix_keys(tokens, common, percent)
-                vertex = xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
+            keys, rows = [np.empty(0, np.uint64)], []
+            for tokens in shingle_sets(_texts(batch.column(0)), words):
+                found, rare = prefix_keys(tokens, common, percent)
                 keys.append(found)
-                vertices.append(np.full(len(found), vertex, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
-                                              pa.array(np.concatenate(vertices))], names=["key", "vertex"])
+                rows.append((_vertex(tokens), rare, len(found)))
+            vertex, rare, many = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(vertex, many)),
+                 pa.array(np.repeat(rare, many).astype(np.int32))], names=["key", "vertex", "rare"])
 
     return run
 
@@ -192,19 +252,19 @@ def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(t.as_py(), words).tobytes() for t in batch.column(1)],
-                                           pa.binary())], names=["vertex", "tokens"])
+                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(_texts(batch.column(1)), words)],
+                                           pa.binary())], names=["doc_id", "tokens"])
 
     return run
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _may_link(a: pa.Array, b: pa.Array, na: pa.Array, nb: pa.Array, percent: pa.Array) -> pa.Array:
     return pa.array([(100 + p) * differing_at_least(x, y) <= (100 - p) * (m + n)
                      for x, y, m, n, p in zip(*(c.to_pylist() for c in (a, b, na, nb, percent)))], pa.bool_())
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     out = []
     for x, y, p in zip(a, b, percent.to_pylist()):
@@ -220,18 +280,34 @@ def _verified(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, words: int
     """Those of the distinct pairs (a, b) of vertices that link, as pairs of their documents."""
     side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("doc_id").alias(f"doc_{s}"),
                                      F.col("n_shingles").alias(f"n_{s}"), F.col("parity").alias(f"parity_{s}"))
-    likely = checkpoint(
+    likely = stored(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
         .where(_may_link("parity_a", "parity_b", "n_a", "n_b", F.lit(percent)))
         .select("doc_a", "doc_b"))
     needed = likely.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", "text") \
-        .mapInArrow(_sets(words), "vertex long, tokens binary")
-    sets = checkpoint(sets)
-    return (likely.join(sets.select(F.col("vertex").alias("doc_a"), F.col("tokens").alias("ta")), "doc_a")
-            .join(sets.select(F.col("vertex").alias("doc_b"), F.col("tokens").alias("tb")), "doc_b")
-            .where(_linked("ta", "tb", F.lit(percent))).select("doc_a", "doc_b"))
+    sets = stored(_only(docs, needed).mapInArrow(_sets(words), "doc_id long, tokens binary"))
+    side = lambda s: sets.select(F.col("doc_id").alias(f"doc_{s}"), F.col("tokens").alias(f"tokens_{s}"))
+    return likely.join(side("a"), "doc_a").join(side("b"), "doc_b") \
+        .where(_linked("tokens_a", "tokens_b", F.lit(percent))).select("doc_a", "doc_b")
+
+
+def _only(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a needed id.
+
+    A table of fixed size, a mark for each hash of a needed id, drops most other rows before the
+    join moves any text.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(COUNTERS)).cast("int")
+    marks = np.zeros(COUNTERS, bool)
+    marks[needed.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.arrow_udf(BooleanType())
+    def marked(slots: pa.Array) -> pa.Array:
+        return pa.array(shared.value[slots.to_numpy()])
+
+    return docs.where(marked(slot)).join(needed, "doc_id", "left_semi").select("doc_id", "text")
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -245,26 +321,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    summaries = checkpoint(docs.mapInArrow(
+    summaries = stored(docs.mapInArrow(
         _summaries(words), "doc_id long, n_shingles long, vertex long, parity binary, slice int, counts binary"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(summaries))
     sized = summaries.where("slice is null").select("doc_id", "n_shingles", "vertex", "parity")
-    vertices = checkpoint(sized.where("n_shingles > 0").groupBy("vertex").agg(
+    vertices = stored(sized.where("n_shingles > 0").groupBy("vertex").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")))
 
-    postings = checkpoint(docs.select("text").mapInArrow(_postings(words, percent, frequent), "key long, vertex long"))
-    heads = postings.groupBy("key").agg(F.min("vertex").alias("head"), F.max("vertex").alias("last")) \
-        .where("head < last").select("key", "head")
-    shared = checkpoint(postings.join(heads, "key").distinct())
-    first = checkpoint(_verified(shared.where("vertex <> head").select(F.col("head").alias("a"), F.col("vertex").alias("b"))
+    postings = docs.select("text").mapInArrow(_postings(words, percent, frequent), "key long, vertex long, rare int")
+    # A key's head is its most typical document, the one with the fewest rare shingles.
+    heads = postings.groupBy("key").agg(F.min(F.struct("rare", "vertex")).alias("head"), F.min("vertex").alias("least"),
+                                        F.max("vertex").alias("last")) \
+        .where("least < last").select("key", F.col("head.vertex").alias("head"))
+    shared = stored(postings.select("key", "vertex").join(heads.hint("shuffle_hash"), "key").distinct())
+    first = stored(_verified(shared.where("vertex <> head").select(F.col("head").alias("a"), F.col("vertex").alias("b"))
                                  .distinct(), vertices, docs, words, percent))
 
     grouped = connected_components(first, "doc_a", "doc_b")
-    label = checkpoint(vertices.select("vertex", "doc_id", "n_shingles").join(grouped, F.col("doc_id") == F.col("node"), "left")
+    label = stored(vertices.select("vertex", "doc_id", "n_shingles").join(grouped, F.col("doc_id") == F.col("node"), "left")
                        .select("vertex", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
     placed = shared.join(label, "vertex").join(
         label.select(F.col("vertex").alias("head"), F.col("group").alias("head_group")), "head")
-    placed = checkpoint(placed)
+    placed = stored(placed)
     outside = placed.where("group <> head_group").select(
         "key", F.col("vertex").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"))
     others = placed.where("vertex <> head").join(outside.select("key").distinct(), "key", "left_semi")

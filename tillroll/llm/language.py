@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from tillroll.llm.shared import loaded, share
-from tillroll.session import checkpoint
+from tillroll.llm.shared import loaded, share, stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -86,7 +86,7 @@ class WordRows(dict):
         return out
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(ArrayType(StringType()))
 def _words(text: pa.Array) -> pa.Array:
     return pa.array([_WORD.findall(x.lower()) if x else [] for x in text.to_pylist()], pa.list_(pa.string()))
 
@@ -105,7 +105,7 @@ def fit(docs: DataFrame, max_documents: int = 2000, max_words: int = 20_000, max
         return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_documents / n))])
     sample = labelled.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < share[F.col(lang_col)] * (1 << 20))
-    counts = checkpoint(sample.select(F.col(lang_col).alias("language"), F.explode(_words(text_col)).alias("gram"))
+    counts = stored(sample.select(F.col(lang_col).alias("language"), F.explode(_words(text_col)).alias("gram"))
                         .groupBy("language", "gram").count())
     padded = F.concat(F.lit(" "), "gram", F.lit(" "))
     grams = counts.select(

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint
+from tillroll.llm.shared import stored
+
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET = 1000
@@ -55,7 +56,7 @@ def balanced_rates(groups: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     now = groups.withColumn("tilt", F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.lit(0.0)))
     while True:
         taken = F.col("source_size") * F.exp("tilt")
-        now = checkpoint(now.withColumn("step", F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("target") / taken - 1))) \
+        now = stored(now.withColumn("step", F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("target") / taken - 1))) \
                          .withColumn("tilt", F.col("tilt") + F.col("step")))
         if (now.agg(F.max(F.abs("step"))).first()[0] or 0.0) <= tolerance:
             return now.withColumn("rate", F.coalesce(F.exp("tilt"), F.lit(0.0))).drop("tilt", "step")
@@ -93,11 +94,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     unique; equal ones are mixed as separate documents. Reruns give the same copies. An empty table
     gives no rows. Other columns are ignored.
     """
-    sized = checkpoint(docs.select(
+    sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    rates = balanced_rates(source_targets(checkpoint(sources))) \
+    rates = balanced_rates(source_targets(stored(sources))) \
         .join(sources.select(F.col("source").alias("s"), "documents"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     rated = sized.join(rates.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     bucket = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("documents") / BUCKET))

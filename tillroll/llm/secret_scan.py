@@ -13,6 +13,7 @@ from math import log10
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "value")
@@ -97,12 +98,12 @@ def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
 
-@F.arrow_udf("array<struct<start:int,end:int,kind:string>>")
+@F.arrow_udf(ArrayType(StructType().add("start", "integer").add("end", "integer").add("kind", "string")))
 def _find(text: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(x.as_py())] for x in text], _SPANS)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _mask(text: pa.Array) -> pa.Array:
     return pa.array([masked(x.as_py()) for x in text], pa.string())
 

@@ -1,13 +1,16 @@
-"""Read-only objects that every executor process loads once and keeps from task to task."""
+"""What the operators share: objects kept by every executor process, and stored steps of a job."""
 
 from __future__ import annotations
 
 import pickle
+import uuid
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.broadcast import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.session import checkpoint_dir
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
@@ -20,3 +23,16 @@ def loaded(shared: Broadcast) -> Any:
     if not hasattr(shared, "loaded"):
         shared.loaded = pickle.loads(shared.value)
     return shared.loaded
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a step of a job as a table in the shared checkpoint folder and read it from there.
+
+    Later steps then survive lost executors without redoing it. The table goes when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import stored
+
 RUN = 3
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -80,9 +82,9 @@ def license_spans(docs: DataFrame, coverage: float = 0.6, drift: int = 3, id_col
     """
     hits = runs(with_words(docs, id_col, text_col)).join(F.broadcast(template_runs(docs.sparkSession)), "hash") \
         .where(F.col("run") == F.col("template_run"))
-    votes = hits.withColumn("diagonal", F.col("pos") - F.col("template_pos")) \
+    votes = stored(hits.withColumn("diagonal", F.col("pos") - F.col("template_pos")) \
         .groupBy("doc_id", "template", "label", "exact", "length", "diagonal") \
-        .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop"))
+        .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop")))
     whole = votes.where("exact and votes = length").select(
         "doc_id", "label", "exact", "start", (F.col("stop") + RUN - 1).alias("stop"), F.lit(1.0).alias("score"))
 

@@ -28,7 +28,7 @@ MARKERS = {
 }
 _MARKER = re.compile(r"(?i)^[\s>#*\[<|]*(" + "|".join(sorted(MARKERS, key=len, reverse=True)) + r")\b[\s\]>|*]*:[\s*]*")
 #: How sure a marker is, and how likely a line without one goes on with the speaker of the line before.
-TRUST, STAY = 0.97, 0.98
+TRUST, STAY = 0.999, 0.98
 SEGMENT = 256
 
 
@@ -84,7 +84,7 @@ def fit(turns: DataFrame) -> SpeakerModel:
     pairs = known.select("conv_id", "turn", "role").distinct().join(later, ["conv_id", "turn"])
     for row in pairs.groupBy("role", "next").count().collect():
         follows[ROLES.index(row["role"]), ROLES.index(row["next"])] += row["count"]
-    return SpeakerModel(np.log(first / first.sum()), np.log(follows / follows.sum(axis=1, keepdims=True)),
+    return SpeakerModel(np.log(first / first.sum()), np.log(0.98 * follows / follows.sum(axis=1, keepdims=True) + 0.02 / 3),
                         np.log(shapes / shapes.sum(axis=1, keepdims=True)))
 
 

@@ -9,8 +9,6 @@ are then rounded to whole copies such that the errors within a source cancel out
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -56,8 +54,9 @@ def balanced_rates(groups: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     now = groups.withColumn("tilt", F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.lit(0.0)))
     while True:
         taken = F.col("source_size") * F.exp("tilt")
-        now = stored(now.withColumn("step", F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("target") / taken - 1))) \
-                         .withColumn("tilt", F.col("tilt") + F.col("step")))
+        step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("target") / taken - 1))
+        now = stored(now.withColumn("step", F.when(F.col("tilt").isNotNull(), step))
+                     .withColumn("tilt", F.col("tilt") + F.col("step")))
         if (now.agg(F.max(F.abs("step"))).first()[0] or 0.0) <= tolerance:
             return now.withColumn("rate", F.coalesce(F.exp("tilt"), F.lit(0.0))).drop("tilt", "step")
 

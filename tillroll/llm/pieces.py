@@ -64,7 +64,7 @@ class PieceCodec:
         self.controls = {i for i in special if model.is_control(i)}
         self.byte_ids = byte_ids
         self.words = _Cache(self._word, 300_000)
-        self.pairs = _Cache(self._compatible, 1_000_000)
+        self.pairs = _Cache(self._compatible, 400_000)
         self.shorter = _Cache(self._shorter, size)
 
     # encoding

@@ -235,3 +235,42 @@ def test_landed_columns_bind_by_header_name(spark, scratch_dir):
     assert (row["customer_id"], row["name"], row["email"]) == ("1", "Ann", "ann@example.com")
     with pytest.raises(ValueError):
         files.read_landed_csv(spark, landing, ["customer_id", "phone"])
+
+
+def test_landed_lines_survive_other_file_splits(spark, scratch_dir):
+    rows = 200_000  # made-up lines
+    path = f"{scratch_dir}/landing"
+    spark.range(rows).selectExpr("id AS customer_id", "concat('name ', id) AS name").coalesce(1) \
+        .write.option("header", True).csv(path)
+    splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        landed = files.read_landed_csv(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700k")
+        same = landed.where("line_no = customer_id + 1").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
+    assert same == rows
+
+
+def test_landed_files_with_another_column_order_fail(spark, scratch_dir):
+    for name, header in (("a", "customer_id,name"), ("b", "name,customer_id")):
+        spark.createDataFrame([(header,), ("1,2",)], "value string").coalesce(1).write.text(f"{scratch_dir}/in/{name}")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_landed_csv(spark, f"{scratch_dir}/in/*").collect()
+
+
+def test_unknown_columns_and_padding_reach_table_and_staging(spark, scratch_dir):
+    # Made-up sale and customer lines.
+    schema = "source_file string, line_no long, landed_at timestamp, customer_id string, product_id string, " \
+             "quantity string, price string, date string"
+    line = ("f.csv", 1, None, "7", "8", "1", "2.00", "2025-01-05")
+    feeds.load_transaction_batch(spark, spark.createDataFrame([line], schema), scratch_dir)
+    later = spark.createDataFrame([("g.csv", *line[1:], "late")], schema + ", till string")
+    table = feeds.load_transaction_batch(spark, later, scratch_dir)
+    assert {(r.source_file, r.till) for r in table.collect()} == {("f.csv", None), ("g.csv", "late")}
+    customers = spark.createDataFrame([("c.csv", 1, None, "7", "  Ann  ", "ann@example.com")],
+                                      "source_file string, line_no long, landed_at timestamp, customer_id string, name string, email string")
+    feeds.load_customer_batches(spark, customers, scratch_dir)
+    staged = spark.read.option("header", True).csv(f"{scratch_dir}/staged/customers")
+    assert [r.name for r in staged.collect()] == ["  Ann  "]

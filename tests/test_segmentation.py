@@ -125,7 +125,7 @@ def test_kmeans_recovers_separated_groups(spark, scratch_dir):
         groups.setdefault(label, set()).add(truth[cid])
     assert sorted(len(v) for v in groups.values()) == [1, 1, 1, 1]
     assert sorted(sum(1 for v in labels.values() if v == k) for k in range(1, 5)) == [25, 25, 25, 25]
-    kmeans.save_segmenter(segmenter, model, f"{scratch_dir}/m", spark)
+    kmeans.save_segmenter(segmenter, f"{scratch_dir}/m", spark)
     again = kmeans.load_segmenter(spark, f"{scratch_dir}/m")
     assert {r["customer_id"]: r["rfm_cluster"] for r in again.assign(features).collect()} == labels
 
@@ -151,3 +151,22 @@ def test_k_sweep_reports_each_k(spark, sf001):
     for r in rows:
         assert r["within_cluster_sse"] >= 0 and 1 <= r["smallest_cluster"] <= r["largest_cluster"] <= len(x)
     assert rows[-1]["within_cluster_sse"] < rows[0]["within_cluster_sse"]
+
+
+def test_prediction_uses_the_stored_model(spark, sf001, scratch_dir):
+    segmentation.kmeans_fit(spark, sf001, models_dir=scratch_dir)
+    path = segmentation.model_path(spark, segmentation.MODEL_NAME, scratch_dir)
+    stored = kmeans.load_segmenter(spark, path)
+    swapped = kmeans.Segmenter(stored.scaling, stored.centres[::-1])
+    before = segmentation.kmeans_predict(spark, sf001, models_dir=scratch_dir)
+    kmeans.save_segmenter(swapped, path, spark)
+    after = segmentation.kmeans_predict(spark, sf001, models_dir=scratch_dir)
+    pairs = before.select("customer_id", F.col(kmeans.CLUSTER).alias("old")).join(after, "customer_id") \
+        .select("old", kmeans.CLUSTER).distinct()
+    assert all(old + new == 5 for old, new in pairs.collect())
+
+
+def test_training_that_cannot_settle_fails(spark, sf001):
+    features = segmentation.features_table(spark, sf001)
+    with pytest.raises(ValueError, match="rounds"):
+        kmeans.train_segmenter(features, 4, 42, max_rounds=1)

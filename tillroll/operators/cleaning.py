@@ -16,10 +16,9 @@ from tillroll.functions.numbers import (PRICE_TYPE, clamp_non_negative, nullify_
 
 LINE_KEY = ["source_file", "line_no"]
 
-# Columns of a cleaned transaction line, in order.
+# Columns that a cleaned line of the standard sale feed has, in order.
 CLEAN_TRANSACTION_COLUMNS = ["source_file", "line_no", "customer_id", "product_id", "quantity", "price",
                              "transaction_date", "store_code", "channel", "receipt_no", "remark"]
-PASS_THROUGH = ["store_code", "channel", "receipt_no", "remark"]
 NUMERIC_FIELDS = ["customer_id", "product_id", "quantity", "price"]
 
 # Defaults for missing product text.
@@ -39,9 +38,9 @@ def clean_transaction_lines(feed: DataFrame) -> DataFrame:
     whole numbers, price a number with at most two decimals. A null price
     becomes 0.00, negative price and quantity become 0, a null quantity stays
     null. The sale date text is normalised; the raw ``date`` column is renamed
-    ``transaction_date``. Extra columns pass through unchanged.
+    ``transaction_date``. All other columns pass through unchanged.
     """
-    passing = [F.col(c) for c in PASS_THROUGH if c in feed.columns]
+    passing = [F.col(f"`{c}`") for c in feed.columns if c not in {*LINE_KEY, "landed_at", "date", *NUMERIC_FIELDS}]
     # Trimmed, token-free text first, in its own projection, so each field is
     # trimmed once; then the typed values. Cleaning is per line and
     # deterministic, so lines are typed first and de-duplicated after: the
@@ -58,9 +57,11 @@ def clean_transaction_lines(feed: DataFrame) -> DataFrame:
         .cast("bigint").alias("quantity"),
         clamp_non_negative(F.coalesce(price, F.lit(0).cast(PRICE_TYPE))).cast(PRICE_TYPE).alias("price"),
         normalize_date_text(F.col("date")).alias("transaction_date"),
-        *[F.col(c) for c in PASS_THROUGH if c in feed.columns],
+        *passing,
     )
-    return distinct_lines(typed)
+    # Copies of a line are equal throughout, so whole rows are compared: that aggregates by hash,
+    # where keeping the first row of each line key would sort.
+    return typed.distinct()
 
 
 def transaction_audit_columns(feed: DataFrame) -> DataFrame:

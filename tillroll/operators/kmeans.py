@@ -158,9 +158,8 @@ def kmeans_pipeline(k: int = 4, seed: int = 42, max_iter: int = 100) -> Pipeline
 
 
 def training_input(features: DataFrame) -> DataFrame:
-    """Features with doubles, laid out the same way every time so a seeded fit is repeatable."""
-    rows = features.count()
-    parts = max(1, min(1024, -(-rows // 200_000)))
+    """Features with doubles, laid out by the session's partition count so a seeded fit is repeatable."""
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (features.select("customer_id", *[F.col(c).cast("double").alias(c) for c in FEATURES])
             .repartition(parts, "customer_id")
             .sortWithinPartitions(F.col("customer_id").asc_nulls_first()))
@@ -204,25 +203,29 @@ def segmenter_from_model(model: PipelineModel) -> Segmenter:
     return Segmenter(scaling, ordered)
 
 
-def train_segmenter(features: DataFrame, k: int = 4, seed: int = 42) -> tuple[PipelineModel, Segmenter]:
+def train_segmenter(features: DataFrame, k: int = 4, seed: int = 42, max_rounds: int = 1000) -> tuple[PipelineModel, Segmenter]:
     """Train with MLlib, then finish Lloyd rounds from its centres until no label changes.
 
     The finishing rounds make every centre exactly the mean of its members
     and every member nearest to its own centre, whatever MLlib's stopping
     point was. Clusters are numbered 1..k by ascending centre monetary value.
+    Fails rather than return a model with an empty cluster or one that still moves.
     """
     model = fit_kmeans(features, k, seed)
     start = segmenter_from_model(model)
-    centres, _, _, scaling = lloyd(features, start.centres)
+    centres, sizes, rounds, scaling = lloyd(features, start.centres, max_rounds)
+    if rounds >= max_rounds:
+        raise ValueError(f"k-means still changes labels after {rounds} rounds")
+    if len(centres) != k or 0 in sizes:
+        raise ValueError(f"k-means found {sum(n > 0 for n in sizes)} non-empty clusters instead of {k}")
     ordered = sorted(centres, key=lambda c: (c[2], c[0], c[1]))
     return model, Segmenter(scaling, ordered)
 
 
-def save_segmenter(segmenter: Segmenter, model: PipelineModel | None, path: str, spark) -> str:
+def save_segmenter(segmenter: Segmenter, path: str, spark) -> str:
     """Store a segmentation model under ``path``, replacing any earlier one.
 
-    ``segments`` holds one row per cluster with its centre and the feature
-    scaling; ``pipeline`` holds the MLlib pipeline it was trained from.
+    ``segments`` holds one row per cluster with its centre and the feature scaling.
     """
     rows = []
     for number, centre in enumerate(segmenter.centres, start=1):
@@ -230,8 +233,6 @@ def save_segmenter(segmenter: Segmenter, model: PipelineModel | None, path: str,
     columns = [CLUSTER, *[f"center_{c}" for c in FEATURES], *[f"mean_{c}" for c in FEATURES],
                *[f"std_{c}" for c in FEATURES]]
     spark.createDataFrame(rows, columns).coalesce(1).write.mode("overwrite").parquet(f"{path}/segments")
-    if model is not None:
-        model.write().overwrite().save(f"{path}/pipeline")
     return path
 
 

@@ -76,7 +76,8 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
     """Clean landed transaction lines, stage them as header CSV and append to ``<folder>/transactions``.
 
     No line is dropped. Logs how many lines have an unreadable date. The
-    append uses the table's schema when the table exists. Returns the table.
+    append uses the table's types when the table exists; columns that it lacks
+    are added to it, null for earlier lines. Returns the table.
     """
     target = f"{folder}/transactions"
     with cached(cleaning.clean_transaction_lines(feed)) as batch:
@@ -90,10 +91,12 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
                  counts["lines"], counts["unreadable_dates"])
         loaded = batch
         if files.table_exists(spark, target):
-            existing = spark.read.parquet(target).schema
-            loaded = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.fields])
+            existing = tables.merged_parquet(spark, target).schema
+            known = [F.col(f"`{f.name}`").cast(f.dataType) if f.name in batch.columns
+                     else F.lit(None).cast(f.dataType).alias(f.name) for f in existing.fields]
+            loaded = batch.select(*known, *[f"`{c}`" for c in batch.columns if c not in existing.names])
         files.append_table(loaded, target)
-    return spark.read.parquet(target)
+    return tables.merged_parquet(spark, target)
 
 
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,16 +207,16 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_
     """Validate, de-duplicate and load customer batches (one per landed file).
 
     Required fields are checked before de-duplication, emails after; a failing
-    batch is rejected whole and logged with its file and check. Duplicate
-    lines removed are logged per batch. Each passing batch is staged as
+    batch is rejected whole and logged with its file and check. How many
+    duplicate lines were removed is logged (``customer_load_log`` has them by file). Each passing batch is staged as
     header CSV (replacing its earlier staging) and appended to
     ``<folder>/customers``, where customer_id is required. Returns the table.
     """
     kept, report = quality.customer_batches(feed, on_missing)
     with cached(report) as report:
         quality.log_rejections(report, "customers")
-        for row in report.where(F.col("failed_check").isNull()).select("source_file", "duplicates_removed").collect():
-            log.info("customers batch %s: %d duplicate lines removed", row[0], row[1])
+        loaded = report.where(F.col("failed_check").isNull()).agg(F.count("*"), F.sum("duplicates_removed")).first()
+        log.info("customers: %d files pass, %d duplicate lines removed", loaded[0], loaded[1] or 0)
         schema = T.StructType([T.StructField("source_file", T.StringType(), False), *CUSTOMERS_SCHEMA.fields])
         with cached(kept.select("source_file", "customer_id", "name", "email")) as rows:
             typed = files.load_typed(rows, schema)
@@ -230,9 +233,13 @@ def customer_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage_batches(df: DataFrame, path: str) -> None:
-    """Stage each batch as header CSV in its own folder, replacing only the batches written now."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").option("header", True).option("escape", '"').csv(path))
+    """Stage each batch as header CSV in its own folder, replacing only the batches written now.
+
+    Text is written as is. Rows are brought together by batch first, so a batch makes few files.
+    """
+    (df.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # --------------------------------------------------------------------------- products

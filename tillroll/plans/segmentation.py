@@ -98,8 +98,8 @@ def kmeans_lloyd_fixed_init(spark: SparkSession, data_dir: str, centroids=DEFAUL
 def train(spark: SparkSession, features: DataFrame, name: str = MODEL_NAME, k: int = 4,
           models_dir: str | None = None) -> kmeans.Segmenter:
     """Train the segmentation model and store it by name, replacing any earlier model."""
-    model, segmenter = kmeans.train_segmenter(features, k, SEED)
-    kmeans.save_segmenter(segmenter, model, model_path(spark, name, models_dir), spark)
+    _, segmenter = kmeans.train_segmenter(features, k, SEED)
+    kmeans.save_segmenter(segmenter, model_path(spark, name, models_dir), spark)
     return segmenter
 
 
@@ -107,8 +107,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, k: int = 4
                models_dir: str | None = None) -> DataFrame:
     """Train a k-cluster model on RFM features, store it, and report its clusters in original units."""
     features = features_table(spark, data_dir, as_of)
-    folder = models_dir or f"{job_folder(spark, 'kmeans_fit')}/models"
-    segmenter = train(spark, features, MODEL_NAME, k, folder)
+    segmenter = train(spark, features, MODEL_NAME, k, models_dir)
     return kmeans.cluster_report(segmenter, segmenter.assign(features))
 
 
@@ -116,15 +115,14 @@ def kmeans_predict(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, models
                    segments_table: str | None = None) -> DataFrame:
     """Label each customer with the nearest cluster of the stored model; replace ``rfm_segments``.
 
-    Without a models folder, the model is first trained and stored in this
-    run's folder, then loaded by name like any stored model.
+    The model is the one that ``kmeans_fit`` stored by name; only if there is
+    none yet, it is trained and stored first.
     """
     run = job_folder(spark, "kmeans_predict")
-    folder = models_dir or f"{run}/models"
     features = features_table(spark, data_dir, as_of, f"{run}/rfm_features")
-    if not files.table_exists(spark, f"{model_path(spark, MODEL_NAME, folder)}/segments"):
-        train(spark, features, MODEL_NAME, 4, folder)
-    segmenter = kmeans.load_segmenter(spark, model_path(spark, MODEL_NAME, folder))
+    if not files.table_exists(spark, f"{model_path(spark, MODEL_NAME, models_dir)}/segments"):
+        train(spark, features, MODEL_NAME, 4, models_dir)
+    segmenter = kmeans.load_segmenter(spark, model_path(spark, MODEL_NAME, models_dir))
     segments = segmenter.assign(features).select("customer_id", *FEATURES, CLUSTER)
     target = segments_table or f"{run}/rfm_segments"
     files.replace_table(segments, target)
@@ -143,10 +141,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     folder = models_dir or f"{run}/models"
     features_path = f"{run}/rfm_features"
     features = features_table(spark, data_dir, as_of, features_path)
-    model, segmenter = kmeans.train_segmenter(features, 4, SEED)
+    _, segmenter = kmeans.train_segmenter(features, 4, SEED)
     path = model_path(spark, MODEL_NAME, folder)
-    kmeans.save_segmenter(segmenter, model, path, spark)
-    kmeans.save_segmenter(segmenter, model, path, spark)
+    kmeans.save_segmenter(segmenter, path, spark)
+    kmeans.save_segmenter(segmenter, path, spark)
     fresh = spark.newSession()
     loaded = kmeans.load_segmenter(fresh, path)
     rescored = loaded.assign(fresh.read.parquet(features_path)).select(

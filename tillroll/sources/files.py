@@ -25,9 +25,12 @@ class MissingInputError(FileNotFoundError):
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = False, infer_types: bool = False) -> DataFrame:
     """Read header CSV. Without a schema every column is text, so nothing is lost to type guessing.
 
+    ``infer_types=True`` reads the files once more to guess column types. Files read together
+    must have the same header; one with other columns, or in another order, fails the read.
+
     Doubled quotes inside quoted fields are unescaped. Quoted line breaks need
     ``multiline=True``, which makes each file a single split, so it is opt-in.
     """
@@ -36,6 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
         reader = reader.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", infer_types).option("enforceSchema", False)
     try:
         df = reader.csv(path)
     except AnalysisException as exc:
@@ -51,7 +56,7 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str] | None =
     """Landed header CSV files as feed lines: source_file, line_no, landed_at and the text columns.
 
     Every field is read as text and bound by its header name (files read
-    together share one layout); ``columns`` picks and orders them, all
+    together must share one header, else the read fails); ``columns`` picks and orders them, all
     header columns by default. The file name becomes ``source_file`` and the
     file's modification time ``landed_at``.
     """
@@ -81,8 +86,12 @@ def number_landed_lines(tagged: DataFrame, columns: list[str]) -> DataFrame:
     their in-split order, so an increasing id gives each row's position in
     its split; each (file, split) gets its line offset from the row counts of
     the earlier splits of the same file (one small row per split).
+
+    Where Spark splits a file depends on the cores at hand and may change from
+    one action to the next, so the rows are stored with their split first, and
+    both the counts and the numbered lines come from that one copy.
     """
-    tagged = tagged.withColumn("__seq", F.monotonically_increasing_id())
+    tagged = checkpoint(tagged.withColumn("__seq", F.monotonically_increasing_id()))
     # Splits are keyed by the full path: two landed copies of one file name
     # are numbered separately (and later count once as equal lines).
     splits = tagged.groupBy("__path", "__block").agg(

@@ -48,3 +48,8 @@ def product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRANSACTION_FEED)
+
+
+def merged_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table whose later batches may have more columns than the first."""
+    return spark.read.option("mergeSchema", True).parquet(path)

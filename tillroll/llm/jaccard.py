@@ -117,6 +117,12 @@ def parity_bits(tokens: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
+def coarse_parity(tokens: np.ndarray) -> list[int]:
+    """A parity bitmap of 256 bits as four numbers, which Spark can compare within a join."""
+    flips = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64).tolist()
+
+
 def differing_at_least(a: bytes, b: bytes) -> int:
     """A lower bound on how many tokens two sets differ in, from their parity bitmaps."""
     if len(a) > len(b):
@@ -186,8 +192,8 @@ def _vertex(tokens: np.ndarray) -> int:
 
 def _summaries(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per document its set's size, hash and bitmap; per task, the counters of all its shingles."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("vertex", pa.int64()),
-                        ("parity", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("vertex", pa.int64()), ("parity", pa.binary()),
+                        ("coarse", pa.list_(pa.int64())), ("slice", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen, held = np.zeros(COUNTERS, np.uint32), [], 0
@@ -199,7 +205,7 @@ def _summaries(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 if held > COUNTERS:
                     counts += np.bincount(np.concatenate(seen), minlength=COUNTERS).astype(np.uint32)
                     seen, held = [], 0
-                rows.append((doc, len(tokens), _vertex(tokens), parity_bits(tokens), None, None))
+                rows.append((doc, len(tokens), _vertex(tokens), parity_bits(tokens), coarse_parity(tokens), None, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
                                              schema=schema) if rows else pa.RecordBatch.from_pylist([], schema)
         if seen:
@@ -322,11 +328,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     summaries = stored(docs.mapInArrow(
-        _summaries(words), "doc_id long, n_shingles long, vertex long, parity binary, slice int, counts binary"))
+        _summaries(words),
+        "doc_id long, n_shingles long, vertex long, parity binary, coarse array<long>, slice int, counts binary"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(summaries))
-    sized = summaries.where("slice is null").select("doc_id", "n_shingles", "vertex", "parity")
+    sized = summaries.where("slice is null").select("doc_id", "n_shingles", "vertex", "parity", "coarse")
     vertices = stored(sized.where("n_shingles > 0").groupBy("vertex").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"),
+        F.first("coarse").alias("coarse")))
 
     postings = docs.select("text").mapInArrow(_postings(words, percent, frequent), "key long, vertex long, rare int")
     # A key's head is its most typical document, the one with the fewest rare shingles.
@@ -338,17 +346,22 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
                                  .distinct(), vertices, docs, words, percent))
 
     grouped = connected_components(first, "doc_a", "doc_b")
-    label = stored(vertices.select("vertex", "doc_id", "n_shingles").join(grouped, F.col("doc_id") == F.col("node"), "left")
-                       .select("vertex", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
+    label = stored(vertices.select("vertex", "doc_id", "n_shingles", "coarse")
+                   .join(grouped, F.col("doc_id") == F.col("node"), "left")
+                       .select("vertex", "n_shingles", "coarse", F.coalesce("component", "doc_id").alias("group")))
     placed = shared.join(label, "vertex").join(
         label.select(F.col("vertex").alias("head"), F.col("group").alias("head_group")), "head")
     placed = stored(placed)
     outside = placed.where("group <> head_group").select(
-        "key", F.col("vertex").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"))
+        "key", F.col("vertex").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"),
+        F.col("coarse").alias("coarse_a"))
     others = placed.where("vertex <> head").join(outside.select("key").distinct(), "key", "left_semi")
+    differing = sum(F.bit_count(F.col("coarse_a")[k].bitwiseXOR(F.col("coarse")[k])) for k in range(4))
     left = (outside.join(others, "key")
-            .where((F.col("group_a") != F.col("group")) & ((F.col("group") == F.col("head_group")) | (F.col("a") < F.col("vertex"))))
+            .where(F.col("group_a") != F.col("group"))
+            .where((F.col("group") == F.col("head_group")) | (F.col("a") < F.col("vertex")))
             .where(100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
+            .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_shingles")))
             .select(F.least("a", "vertex").alias("a"), F.greatest("a", "vertex").alias("b")).distinct())
     second = _verified(left, vertices, docs, words, percent)
 

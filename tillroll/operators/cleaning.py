@@ -65,11 +65,10 @@ def clean_transaction_lines(feed: DataFrame) -> DataFrame:
 
 
 def transaction_audit_columns(feed: DataFrame) -> DataFrame:
-    """Per distinct line, flags for each cleaning action (for load logs)."""
-    lines = distinct_lines(feed)
+    """Per distinct line, how often it landed and flags for each cleaning action (for load logs)."""
     quantity = parse_whole_number(F.col("quantity"))
     price = parse_price(F.col("price"))
-    return lines.select(
+    flags = feed.select(
         "source_file", "line_no",
         normalize_date_text(F.col("date")).isNull().alias("null_date"),
         quantity.isNull().alias("null_quantity"),
@@ -77,6 +76,7 @@ def transaction_audit_columns(feed: DataFrame) -> DataFrame:
         price.isNull().alias("filled_price"),
         (price < 0).alias("clamped_price"),
     )
+    return flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def product_lines(feed: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_to_midnight
-from tillroll.operators.joins import join_dimension
 
 def observed_dates(lines: DataFrame, ts: str = "transaction_date") -> DataFrame:
     """Distinct calendar dates of the non-null timestamps in ``lines``."""
@@ -36,31 +35,23 @@ def build_date_dimension(lines: DataFrame, ts: str = "transaction_date") -> Data
     return date_rows(numbered)
 
 
-def file_order(lines: DataFrame) -> DataFrame:
-    """Each distinct source file with its 1-based position in landing order (landed_at, then name)."""
-    files = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    return files.withColumn("file_rank", F.row_number().over(Window.orderBy("landed_at", "source_file")))
+def extend_date_dimension(existing: DataFrame | None, file_dates: DataFrame) -> DataFrame:
+    """New dimension rows for the dates of ``file_dates`` not yet in ``existing``.
 
-
-def extend_date_dimension(existing: DataFrame | None, lines: DataFrame, ts: str = "transaction_date") -> DataFrame:
-    """New dimension rows for dates of ``lines`` not yet in ``existing``.
+    ``file_dates`` has the dates (``day_date``) found in each ``source_file`` and its ``landed_at``.
 
     Files are taken in landing order; each file's new dates get the next ids
     in ascending date order. Applying all pending files at once gives the
     same ids as applying them one by one: a date belongs to the first file
-    that has it, and ids follow (file position, date).
+    that has it, and ids follow (landing time, file name, date).
     """
-    ranks = file_order(lines)
-    dated = (lines.where(F.col(ts).isNotNull())
-             .select("source_file", F.to_date(ts).alias("day_date"))
-             .distinct()
-             .transform(lambda d: join_dimension(d, ranks.select("source_file", "file_rank"), "source_file")))
-    first_file = dated.groupBy("day_date").agg(F.min("file_rank").alias("file_rank"))
+    first_file = (file_dates.where(F.col("day_date").isNotNull()).groupBy("day_date")
+                  .agg(F.min(F.struct("landed_at", "source_file")).alias("first_file")))
     start = 0
     if existing is not None:
         known = existing.select(F.to_date("date").alias("day_date"))
         first_file = first_file.join(known, "day_date", "left_anti")
         start = existing.agg(F.max("date_id")).first()[0] or 0
     numbered = first_file.withColumn(
-        "date_id", F.row_number().over(Window.orderBy("file_rank", "day_date")) + F.lit(start))
+        "date_id", F.row_number().over(Window.orderBy("first_file", "day_date")) + F.lit(start))
     return date_rows(numbered)

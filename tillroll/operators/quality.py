@@ -127,14 +127,16 @@ def product_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.join(passing, "source_file", "left_semi"), report
 
 
-def log_rejections(report: DataFrame, kind: str) -> list[tuple[str, str]]:
-    """Log each rejected batch by file and failed check; returns them (one small row per rejected file)."""
-    rejected = [(r["source_file"], r["failed_check"])
-                for r in report.where(F.col("failed_check").isNotNull())
-                .select("source_file", "failed_check").orderBy("source_file").collect()]
-    for source_file, check in rejected:
-        log.warning("%s batch %s rejected: %s", kind, source_file, check)
-    return rejected
+def log_rejections(report: DataFrame, kind: str) -> dict[str, int]:
+    """Log how many batches each check rejected, with the first one's name; returns the counts.
+
+    The report itself names every rejected file.
+    """
+    rejected = (report.where(F.col("failed_check").isNotNull()).groupBy("failed_check")
+                .agg(F.count(F.lit(1)).alias("files"), F.min("source_file").alias("first")).collect())
+    for row in rejected:
+        log.warning("%d %s batches rejected, from %s on: %s", row["files"], kind, row["first"], row["failed_check"])
+    return {row["failed_check"]: row["files"] for row in rejected}
 
 
 def require_populated(df: DataFrame, column: str) -> None:

@@ -73,10 +73,9 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column] |
 
     part_col = F.col(_PART)
     in_part = Window.partitionBy(_PART).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, 0)
-    out = laid_out.withColumn(
-        "position",
-        (_lookup(offsets_rows, part_col, "bigint") + F.row_number().over(
-            Window.partitionBy(_PART).orderBy(_SEQ))).cast("bigint"))
+    # The low 33 bits of the increasing id are the row's place in its partition.
+    place = F.col(_SEQ).bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    out = laid_out.withColumn("position", (_lookup(offsets_rows, part_col, "bigint") + place).cast("bigint"))
     for name in sums:
         value_type = dict(laid_out.dtypes)[f"__v_{name}"]
         before = _lookup(offsets_sums[name], part_col, value_type)
@@ -121,12 +120,28 @@ def percent_rank_desc(df: DataFrame, value: str, partitions: int | None = None,
     """
     if materialize:
         df = checkpoint(df)
+    ranks = _value_ranks(df, value, partitions)
+    return df.join(ranks, df[value].eqNullSafe(ranks[value]), "inner").drop(ranks[value])
+
+
+def _value_ranks(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+    """The distinct values with their ``rank_percentile``."""
     counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("__rows"))
     ranked, grand = running_totals(counted, [F.col(value).desc_nulls_last()],
                                    {"__through": F.col("__rows")}, partitions)
-    n = grand["__through"] or 0
-    ranks = ranked.select(value, (F.col("__through") - F.col("__rows")).alias("__before"))
-    denominator = (n - 1) if n and n > 1 else None
-    pct = (F.col("__before") / F.lit(denominator)).cast("double") if denominator else F.lit(0.0)
-    joined = df.join(ranks, df[value].eqNullSafe(ranks[value]), "inner").drop(ranks[value])
-    return joined.withColumn("rank_percentile", pct).drop("__before")
+    last = max((grand["__through"] or 0) - 1, 1)
+    return ranked.select(
+        value, ((F.col("__through") - F.col("__rows")) / F.lit(last)).cast("double").alias("rank_percentile"))
+
+
+def top_fraction(df: DataFrame, value: str, fraction: float) -> DataFrame:
+    """Rows of the stored table ``df`` whose percent rank by ``value`` descending is at most ``fraction``.
+
+    Only the lowest value that qualifies is looked up, so no row is joined to its rank.
+    """
+    cut = (_value_ranks(df, value).where(F.col("rank_percentile") <= fraction)
+           .agg(F.min(value).alias("lowest"), F.count_if(F.col(value).isNull()).alias("nulls")).first())
+    kept = F.col(value).isNull() if cut["nulls"] else F.lit(False)
+    if cut["lowest"] is not None:
+        kept = kept | (F.col(value) >= F.lit(cut["lowest"]))
+    return df.where(kept)

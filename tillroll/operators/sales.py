@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import as_of_date, calendar_days_between, ntz_literal, year_of, year_range_filter
+from tillroll.functions.dates import as_of_date, calendar_days_between, year_of, year_range_filter
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum
-from tillroll.operators.joins import join_dimension
 
 
 def customer_revenue(tx: DataFrame) -> DataFrame:
@@ -48,22 +47,23 @@ def rfm_snapshots(tx: DataFrame, dates: dict[str, object]) -> DataFrame:
     date (recency counted to it): ``<name>_seen`` tells whether the customer
     had such a sale, and ``<name>_recency``, ``<name>_frequency``,
     ``<name>_monetary`` follow ``rfm_features``. Null ids form one group.
+
+    Sales are summed per customer and day first, so days are counted without a distinct count.
     """
-    day = F.to_date("transaction_date")
+    days = tx.groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(revenue_sum().alias("revenue"))
     aggs = []
     for name, as_of in dates.items():
-        before = F.col("transaction_date") < ntz_literal(as_of)
+        before = F.col("day") < as_of_date(as_of)
         aggs += [
-            F.count_if(before).alias(f"{name}_lines"),
-            F.max(F.when(before, day)).alias(f"{name}_last"),
-            F.count_distinct(F.when(before, day)).alias(f"{name}_frequency"),
-            F.sum(F.when(before, line_revenue())).cast(REVENUE_TYPE).alias(f"{name}_monetary"),
+            F.max(F.when(before, F.col("day"))).alias(f"{name}_last"),
+            F.count_if(before).alias(f"{name}_frequency"),
+            F.sum(F.when(before, F.col("revenue"))).cast(REVENUE_TYPE).alias(f"{name}_monetary"),
         ]
-    agg = tx.groupBy("customer_id").agg(*aggs)
+    agg = days.groupBy("customer_id").agg(*aggs)
     columns = ["customer_id"]
     for name, as_of in dates.items():
         columns += [
-            (F.col(f"{name}_lines") > 0).alias(f"{name}_seen"),
+            (F.col(f"{name}_frequency") > 0).alias(f"{name}_seen"),
             calendar_days_between(as_of_date(as_of), F.col(f"{name}_last")).alias(f"{name}_recency"),
             F.col(f"{name}_frequency").cast("bigint").alias(f"{name}_frequency"),
             F.col(f"{name}_monetary"),
@@ -84,8 +84,7 @@ def product_revenue_by(tx: DataFrame, *keys: Column | str) -> DataFrame:
 
 def with_categories(per_product: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Attach every listed category of each product (a product listed k times counts k times)."""
-    dim = product_dim.select("product_id", "category")
-    return join_dimension(per_product, dim, "product_id")
+    return per_product.join(product_dim.select("product_id", "category"), "product_id")
 
 
 def category_revenue(tx: DataFrame, product_dim: DataFrame, year: int | None = None,

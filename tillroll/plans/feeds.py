@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,15 +102,11 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed transaction file: lines read, distinct lines and each cleaning action."""
     feed = tables.transaction_feed(spark, data_dir)
-    read = feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
-    flags = cleaning.transaction_audit_columns(feed)
-    actions = flags.groupBy("source_file").agg(
+    return cleaning.transaction_audit_columns(feed).groupBy("source_file").agg(
+        F.sum("copies").alias("rows_read"),
         F.count(F.lit(1)).alias("lines"),
-        *[F.count_if(c).alias(c + "s" if c == "null_date" else c) for c in
-          ["null_date", "null_quantity", "clamped_quantity", "filled_price", "clamped_price"]])
-    return read.join(actions, "source_file").select(
-        "source_file", "rows_read", "lines", "null_dates", "null_quantity", "clamped_quantity",
-        "filled_price", "clamped_price")
+        F.count_if("null_date").alias("null_dates"),
+        *[F.count_if(c).alias(c) for c in ["null_quantity", "clamped_quantity", "filled_price", "clamped_price"]])
 
 
 def date_dim_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,26 +122,29 @@ def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> Da
     readable date. Logs the number of dates produced.
     """
     quality.require_populated(feed, "date")
-    with cached(cleaning.clean_transaction_lines(feed).select("transaction_date")) as cleaned:
-        quality.require_populated(cleaned, "transaction_date")
-        with cached(files.load_typed(datedim.build_date_dimension(cleaned), DATE_DIM_SCHEMA)) as typed:
-            produced = Observation("date dimension")
-            files.write_csv(typed.observe(produced, F.count(F.lit(1)).alias("dates")), f"{folder}/staged/date_dim")
-            log.info("date dimension: %d dates", produced.get["dates"])
-            files.append_table(typed, f"{folder}/date_dim")
+    # Lines that landed twice add no date, so they need not be removed.
+    dates = feed.select(normalize_date_text(F.col("date")).alias("transaction_date"))
+    with cached(datedim.build_date_dimension(dates)) as dimension:
+        quality.require_populated(dimension, "date")
+        typed = files.load_typed(dimension, DATE_DIM_SCHEMA)
+        produced = Observation("date dimension")
+        files.write_csv(typed.observe(produced, F.count(F.lit(1)).alias("dates")), f"{folder}/staged/date_dim")
+        log.info("date dimension: %d dates", produced.get["dates"])
+        files.append_table(typed, f"{folder}/date_dim")
     return spark.read.parquet(f"{folder}/date_dim")
 
 
 def daily_revenue_with_date_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue of the cleaned batch per date-dimension key (facts joined to dates)."""
-    cleaned = clean_transactions(spark, data_dir)
-    dim = datedim.build_date_dimension(cleaned)
-    per_day = (cleaned.where(F.col("transaction_date").isNotNull())
+    """Revenue of the cleaned batch per date-dimension key.
+
+    The dimension numbers the dates that have a sale in order, so the days' totals are numbered alike.
+    """
+    per_day = (clean_transactions(spark, data_dir).where(F.col("transaction_date").isNotNull())
                .groupBy(F.to_date("transaction_date").cast("timestamp_ntz").alias("date"))
                .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-                    revenue_sum().alias("revenue")))
-    return per_day.join(dim.select("date_id", "date"), "date").select(
-        "date_id", "date", "lines", "units", F.col("revenue").cast(REVENUE_TYPE).alias("revenue"))
+                    revenue_sum().cast(REVENUE_TYPE).alias("revenue")))
+    date_id = F.row_number().over(Window.orderBy("date")).cast("bigint").alias("date_id")
+    return per_day.select(date_id, "date", "lines", "units", "revenue")
 
 
 def date_dim_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,22 +155,25 @@ def date_dim_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
     records the files. Returns the dimension.
     """
     folder = _folder(spark, "date_dim_incremental", out_dir)
-    cleaned = clean_transactions(spark, data_dir).join(
-        tables.transaction_feed(spark, data_dir).select("source_file", "landed_at").dropDuplicates(["source_file"]),
-        "source_file")
-    return apply_date_batches(spark, cleaned, folder)
+    lines = tables.transaction_feed(spark, data_dir).select(
+        "source_file", "landed_at", normalize_date_text(F.col("date")).alias("transaction_date"))
+    return apply_date_batches(spark, lines, folder)
 
 
-def apply_date_batches(spark: SparkSession, cleaned: DataFrame, folder: str) -> DataFrame:
-    """Append the new dates of not-yet-processed files to ``<folder>/date_dim``."""
+def apply_date_batches(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Append the new dates of not-yet-processed files to ``<folder>/date_dim``.
+
+    ``lines`` has each sale's ``transaction_date`` with its ``source_file`` and ``landed_at``.
+    """
     dim_path, done_path = f"{folder}/date_dim", f"{folder}/date_dim_files"
     existing = spark.read.parquet(dim_path) if files.table_exists(spark, dim_path) else None
     if files.table_exists(spark, done_path):
-        cleaned = cleaned.join(spark.read.parquet(done_path), "source_file", "left_anti")
-    new_rows = files.load_typed(datedim.extend_date_dimension(existing, cleaned), DATE_DIM_SCHEMA)
-    processed = cleaned.select("source_file").distinct()
-    files.append_table(new_rows, dim_path)
-    files.append_table(processed, done_path)
+        lines = lines.join(spark.read.parquet(done_path), "source_file", "left_anti")
+    file_dates = lines.select("source_file", "landed_at", F.to_date("transaction_date").alias("day_date")).distinct()
+    with cached(file_dates) as file_dates:
+        new_rows = files.load_typed(datedim.extend_date_dimension(existing, file_dates), DATE_DIM_SCHEMA)
+        files.append_table(new_rows, dim_path)
+        files.append_table(file_dates.select("source_file").distinct(), done_path)
     return spark.read.parquet(dim_path)
 
 

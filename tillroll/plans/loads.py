@@ -50,7 +50,13 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_files(spark: SparkSession, feed: DataFrame, table_dir: str) -> str | None:
-    """Load every file of ``feed`` not yet in the ledger; return the new commit id, or None if none."""
+    """Load every file of ``feed`` not yet in the ledger; return the new commit id, or None if none.
+
+    Fails, writing nothing, when the feed lacks a column that cleaning needs.
+    """
+    missing = [c for c in [*cleaning.LINE_KEY, *cleaning.NUMERIC_FIELDS, "date"] if c not in feed.columns]
+    if missing:
+        raise ValueError(f"landed sale lines lack column(s) {', '.join(missing)}")
     done = loaded_files(spark, table_dir)
     pending = feed if done is None else feed.join(done.select("source_file"), "source_file", "left_anti")
     cleaned = cleaning.clean_transaction_lines(pending)
@@ -66,12 +72,7 @@ def load_files(spark: SparkSession, feed: DataFrame, table_dir: str) -> str | No
 
 
 def transaction_files_load_once(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load all landed transaction files exactly once, run the load again, and return the fact rows.
-
-    The second run finds every file in the ledger and changes nothing.
-    """
+    """Load the landed transaction files that the table does not have yet and return its fact rows."""
     folder = table_dir or f"{job_folder(spark, 'transaction_files_load_once')}/transactions"
-    feed = tables.transaction_feed(spark, data_dir)
-    load_files(spark, feed, folder)
-    load_files(spark, feed, folder)
+    load_files(spark, tables.transaction_feed(spark, data_dir), folder)
     return read_loaded(spark, folder).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)

@@ -10,18 +10,14 @@ file again, or in another run, changes nothing.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import merge
+from tillroll.operators import merge, quality
 from tillroll.session import job_folder
 from tillroll.sources import tables
 from tillroll.streaming import batches, customers, products
 
-log = logging.getLogger(__name__)
-
 
 def apply_batches(spark: SparkSession, feed: DataFrame, folder: str, handler) -> int:
     """Apply the files of ``feed`` not yet applied to the merge kept in ``folder``; return the batch id."""
@@ -34,15 +30,13 @@ def apply_batches(spark: SparkSession, feed: DataFrame, folder: str, handler) ->
 
 def _report(spark: SparkSession, folder: str, kind: str, rejected) -> None:
     rows = rejected(spark, folder)
-    for row in (rows.orderBy("source_file").collect() if rows is not None else []):
-        log.warning("%s file %s rejected: %s", kind, row["source_file"], row["failed_check"])
+    if rows is not None:
+        quality.log_rejections(rows, kind)
 
 
 def apply_customer_files(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Apply every landed customers file (twice: the second application must change nothing)."""
-    feed = tables.customer_feed(spark, data_dir)
-    apply_batches(spark, feed, folder, customers.upsert_handler)
-    apply_batches(spark, feed, folder, customers.upsert_handler)
+    """Apply every landed customers file that the merge has not seen yet."""
+    apply_batches(spark, tables.customer_feed(spark, data_dir), folder, customers.upsert_handler)
     _report(spark, folder, "customers", customers.rejected_files)
     return folder
 
@@ -72,8 +66,6 @@ def products_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
     Products never in a passing file keep their stored rows, repeats included.
     """
     folder = table_dir or job_folder(spark, "products_upsert")
-    feed = tables.product_feed(spark, data_dir)
-    apply_batches(spark, feed, folder, products.upsert_handler)
-    apply_batches(spark, feed, folder, products.upsert_handler)
+    apply_batches(spark, tables.product_feed(spark, data_dir), folder, products.upsert_handler)
     _report(spark, folder, "products", products.rejected_files)
     return products.merged_dimension(spark, folder, tables.products(spark, data_dir))

@@ -18,7 +18,6 @@ from tillroll.functions.dates import (as_of_date, as_of_timestamp, calendar_days
                                       elapsed_whole_days, first_of_month, year_of, year_range_filter)
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum, share
 from tillroll.operators import ranking, sales
-from tillroll.operators.joins import distinct_keys
 from tillroll.session import checkpoint, job_folder
 from tillroll.sources import files, tables
 
@@ -58,9 +57,7 @@ def top_percent_customers(spark: SparkSession, data_dir: str, fraction: float =
     """
     target = table or f"{job_folder(spark, 'top_percent_customers')}/customer_revenue"
     files.create_table(sales.customer_revenue(_tx(spark, data_dir)), target)
-    stored = spark.read.parquet(target)
-    ranked = ranking.percent_rank_desc(stored, "total_revenue", materialize=False)
-    return (ranked.where(F.col("rank_percentile") <= fraction)
+    return (ranking.top_fraction(spark.read.parquet(target), "total_revenue", fraction)
             .select("customer_id", "total_revenue")
             .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last()))
 
@@ -185,7 +182,7 @@ def product_sales_summary(spark: SparkSession, data_dir: str, export: str | None
     ``total_revenue`` is the sum of unit prices alone, not quantity times
     price: the summary export has always defined it that way.
     """
-    summary = product_sales(_tx(spark, data_dir))
+    summary = checkpoint(product_sales(_tx(spark, data_dir)))
     target = export or f"{job_folder(spark, 'product_sales_summary')}/product_sales_summary.csv"
     files.write_csv(summary, target)
     return summary
@@ -232,7 +229,7 @@ def orphan_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines whose product is null or missing from the product dimension, per product id."""
     per_product = (_tx(spark, data_dir).groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("line_count"), revenue_sum().alias("total_revenue")))
-    known = distinct_keys(tables.products(spark, data_dir), "product_id")
+    known = tables.products(spark, data_dir).select("product_id")
     return per_product.join(known, "product_id", "left_anti")
 
 
@@ -244,23 +241,9 @@ def product_dim_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("row_count") >= 2))
 
 
-def duplicate_fact_rows(spark: SparkSession, data_dir: str, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Sale rows stored more than once (all eight columns equal, nulls equal), with copy counts.
-
-    Grouping the fact table by all its columns would shuffle every row whole.
-    Instead a 64-bit hash of each row is counted first (a narrow shuffle),
-    then only rows whose hash occurs twice or more are grouped exactly, so a
-    hash collision can never merge different rows. The candidate hashes are
-    broadcast only when their count is within ``broadcast_rows``.
-    """
-    tx = _tx(spark, data_dir)
-    row_hash = F.xxhash64(*[F.col(c) for c in tables.TRANSACTION_COLUMNS]).alias("__hash")
-    candidates = (tx.select(row_hash).groupBy("__hash").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= 2).select("__hash"))
-    candidates = checkpoint(candidates)
-    side = F.broadcast(candidates) if candidates.count() <= broadcast_rows else candidates
-    repeated = tx.select("*", row_hash).join(side, "__hash", "left_semi")
-    return (repeated.groupBy(*tables.TRANSACTION_COLUMNS)
+def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows stored more than once (all eight columns equal, nulls equal), with copy counts."""
+    return (_tx(spark, data_dir).groupBy(*tables.TRANSACTION_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
@@ -449,7 +432,8 @@ def latest_transactions_summary(spark: SparkSession, data_dir: str, as_of=REPORT
     tx = _tx(spark, data_dir)
     latest = (tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.max("transaction_date").alias("transaction_date")))
-    result = latest.withColumn("days_ago", elapsed_whole_days(F.col("transaction_date"), as_of_timestamp(as_of)))
+    result = checkpoint(
+        latest.withColumn("days_ago", elapsed_whole_days(F.col("transaction_date"), as_of_timestamp(as_of))))
     target = export_dir or job_folder(spark, "latest_transactions_summary")
     files.write_csv(result, f"{target}/latest_transactions_summary.csv")
     files.write_csv(product_sales(tx), f"{target}/product_sales_summary.csv")

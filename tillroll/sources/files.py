@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.joins import join_dimension
 from tillroll.session import checkpoint
 
 
@@ -101,9 +100,7 @@ def number_landed_lines(tagged: DataFrame, columns: list[str]) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("__offset", F.coalesce(before, F.lit(0))).select(
         "__path", "__block", "__first", "__offset")
-    # One small row per split: materialise it, then ship it to every task so
-    # the landed lines themselves are never shuffled for the numbering.
-    lined = join_dimension(tagged, checkpoint(splits), ["__path", "__block"])
+    lined = tagged.join(splits, ["__path", "__block"])
     line_no = (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("bigint")
     return lined.select("source_file", line_no.alias("line_no"), "landed_at", *columns)
 

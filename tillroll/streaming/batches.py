@@ -111,11 +111,9 @@ def compact(spark: SparkSession, out_dir: str, name: str, combine: Callable[[Dat
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, handler: Handler) -> None:
     spark = batch.sparkSession
     done = ledger(spark, out_dir)
-    lines = batch.dropDuplicates(["source_file", "line_no"])
     if done is not None:
-        seen = done.where(F.col("batch_id") < batch_id).select("source_file").distinct()
-        lines = lines.join(seen, "source_file", "left_anti")
-    lines = lines.persist()
+        batch = batch.join(done.where(F.col("batch_id") < batch_id), "source_file", "left_anti")
+    lines = batch.dropDuplicates(["source_file", "line_no"]).persist()
     try:
         if lines.limit(1).count() == 0:
             return

@@ -220,6 +220,17 @@ def test_daily_load_of_landed_folders(spark, scratch_dir):
     assert loaded.transactions.count() == 8 and loaded.date_dim.count() == 4
 
 
+def test_daily_load_run_twice_appends_or_replaces(spark, scratch_dir):
+    from tillroll.plans import daily
+
+    landed = {"customers_path": _land(f"{scratch_dir}/c", "customers_20240301_000.csv", CUSTOMERS_CSV),
+              "products_path": _land(f"{scratch_dir}/p", "products_20240301.csv", PRODUCTS_CSV),
+              "transactions_path": _land(f"{scratch_dir}/t", "tx_20240302_000.csv", TRANSACTIONS_CSV)}
+    for mode, expected in [("append", [3, 3, 8, 4]), ("append", [6, 6, 16, 8]), ("overwrite", [3, 3, 8, 4])]:
+        loaded = daily.load_landed_day(spark, f"{scratch_dir}/out", **landed, mode=mode)
+        assert [t.count() for t in (loaded.customers, loaded.products, loaded.transactions, loaded.date_dim)] == expected
+
+
 def test_daily_load_gates_before_the_fact_load(spark, scratch_dir):
     from tillroll.plans import daily
 

@@ -4,6 +4,8 @@ Each job takes ``(spark, data_dir)`` and reads the feed tables of landed
 lines from ``data_dir``. Jobs that load also stage CSV and append to tables;
 their targets default to a fresh folder of the run under the session's
 warehouse and can be passed explicitly. All gates run before the first write.
+Loads append by default, so loading a batch again repeats its rows; with
+``mode="overwrite"`` the batch replaces the table.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def transactions_etl(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                   _folder(spark, "transactions_etl", out_dir))
 
 
-def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str, mode: str = "append") -> DataFrame:
     """Clean landed transaction lines, stage them as header CSV and append to ``<folder>/transactions``.
 
     No line is dropped. Logs how many lines have an unreadable date. The
@@ -90,12 +92,12 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str) ->
         log.info("transactions batch: %d lines, %d with an unreadable date",
                  counts["lines"], counts["unreadable_dates"])
         loaded = batch
-        if files.table_exists(spark, target):
+        if mode == "append" and files.table_exists(spark, target):
             existing = tables.merged_parquet(spark, target).schema
             known = [F.col(f"`{f.name}`").cast(f.dataType) if f.name in batch.columns
                      else F.lit(None).cast(f.dataType).alias(f.name) for f in existing.fields]
             loaded = batch.select(*known, *[f"`{c}`" for c in batch.columns if c not in existing.names])
-        files.append_table(loaded, target)
+        files.load_table(loaded, target, mode)
     return tables.merged_parquet(spark, target)
 
 
@@ -115,7 +117,7 @@ def date_dim_build(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                _folder(spark, "date_dim_build", out_dir))
 
 
-def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str, mode: str = "append") -> DataFrame:
     """Build the date dimension from a batch of landed lines; stage as CSV and append to ``date_dim``.
 
     Fails, writing nothing, when the date column is absent or no line has a
@@ -130,7 +132,7 @@ def load_date_dimension(spark: SparkSession, feed: DataFrame, folder: str) -> Da
         produced = Observation("date dimension")
         files.write_csv(typed.observe(produced, F.count(F.lit(1)).alias("dates")), f"{folder}/staged/date_dim")
         log.info("date dimension: %d dates", produced.get["dates"])
-        files.append_table(typed, f"{folder}/date_dim")
+        files.load_table(typed, f"{folder}/date_dim", mode)
     return spark.read.parquet(f"{folder}/date_dim")
 
 
@@ -205,7 +207,8 @@ def customers_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None
                                  _folder(spark, "customers_etl", out_dir))
 
 
-def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_missing: str = "fail") -> DataFrame:
+def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_missing: str = "fail",
+                          mode: str = "append") -> DataFrame:
     """Validate, de-duplicate and load customer batches (one per landed file).
 
     Required fields are checked before de-duplication, emails after; a failing
@@ -223,7 +226,7 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_
         with cached(kept.select("source_file", "customer_id", "name", "email")) as rows:
             typed = files.load_typed(rows, schema)
             _stage_batches(typed, f"{folder}/staged/customers")
-            files.append_table(typed, f"{folder}/customers")
+            files.load_table(typed, f"{folder}/customers", mode)
     return spark.read.parquet(f"{folder}/customers")
 
 
@@ -258,7 +261,7 @@ def products_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                                 _folder(spark, "products_etl", out_dir))
 
 
-def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str, mode: str = "append") -> DataFrame:
     """Clean product batches, reject those with a repeated id, stage and append the rest to ``products``."""
     lines = cleaning.product_lines(feed)
     kept, report = quality.product_batches(lines)
@@ -267,7 +270,7 @@ def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str) -> D
     with cached(kept.select("source_file", "product_id", "product_name", "category")) as rows:
         typed = files.load_typed(rows, schema)
         _stage_batches(typed, f"{folder}/staged/products")
-        files.append_table(typed, f"{folder}/products")
+        files.load_table(typed, f"{folder}/products", mode)
     return spark.read.parquet(f"{folder}/products")
 
 
@@ -275,3 +278,24 @@ def product_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed products file: usable lines and the failed check (null when the file passes)."""
     _, report = quality.product_batches(cleaning.product_lines(tables.product_feed(spark, data_dir)))
     return report.select("source_file", "lines", "failed_check")
+
+
+def product_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose category text differs between one products file and the last one before it.
+
+    Covers the archived files and the current feed in landing order. In each file the last line of
+    a product with a category counts. ``spelling_only`` marks changes of case and spaces alone.
+    The window holds one row per file of a product.
+    """
+    columns = ["source_file", "line_no", "landed_at", "product_id", "category"]
+    lines = tables.read_table(spark, data_dir, tables.PRODUCT_ARCHIVE).select(*columns) \
+        .unionByName(tables.product_feed(spark, data_dir).select(*columns))
+    per_file = (lines.withColumn("product_id", parse_key(F.col("product_id")))
+                .where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+                .groupBy("product_id", "source_file")
+                .agg(F.min("landed_at").alias("landed_at"), F.max_by("category", "line_no").alias("new_category")))
+    earlier = F.lag("new_category").over(Window.partitionBy("product_id").orderBy("landed_at", "source_file"))
+    letters = {c: F.lower(F.replace(F.col(c), F.lit(" "), F.lit(""))) for c in ("old_category", "new_category")}
+    return (per_file.withColumn("old_category", earlier).where(F.col("old_category") != F.col("new_category"))
+            .select("product_id", "source_file", "old_category", "new_category",
+                    (letters["old_category"] == letters["new_category"]).alias("spelling_only")))

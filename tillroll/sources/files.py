@@ -118,7 +118,14 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def append_table(df: DataFrame, path: str) -> str:
     """Add ``df`` to the Parquet table at ``path``; rows already there are not checked."""
-    df.write.mode("append").parquet(path)
+    return load_table(df, path, "append")
+
+
+def load_table(df: DataFrame, path: str, mode: str) -> str:
+    """Add ``df`` to the Parquet table at ``path`` (mode "append") or replace its rows ("overwrite")."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
+    df.write.mode(mode).parquet(path)
     return path
 
 

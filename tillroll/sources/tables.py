@@ -16,6 +16,7 @@ TRANSACTIONS = "txn_history"
 PRODUCTS = "product_dim"
 CUSTOMER_FEED = "customer_feed"
 PRODUCT_FEED = "product_feed"
+PRODUCT_ARCHIVE = "product_archive"
 TRANSACTION_FEED = "txn_feed"
 
 TRANSACTION_COLUMNS = ["customer_id", "product_id", "quantity", "price", "transaction_date",

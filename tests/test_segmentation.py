@@ -84,14 +84,14 @@ def test_kmeans_fit_laws(spark, request, folder):
         assert np.allclose(x[own == k].mean(axis=0), centres[k], rtol=1e-6)
 
 
-def test_segmentation_is_repeatable_and_predict_agrees(spark, sf001):
-    first = {r[0]: r[1] for r in segmentation.rfm_segmentation(spark, sf001).select("customer_id", "rfm_cluster")
-             .collect()}
+def test_segmentation_is_repeatable_and_predict_agrees(spark, sf001, scratch_dir):
+    first = {r[0]: r[1] for r in segmentation.rfm_segmentation(spark, sf001, out_dir=scratch_dir)
+             .select("customer_id", "rfm_cluster").collect()}
     second = {r[0]: r[1] for r in segmentation.rfm_segmentation(spark, sf001).select("customer_id", "rfm_cluster")
               .collect()}
     assert first == second
     assert set(first.values()) == {1, 2, 3, 4}
-    predicted = {r[0]: r[1] for r in segmentation.kmeans_predict(spark, sf001)
+    predicted = {r[0]: r[1] for r in segmentation.kmeans_predict(spark, sf001, models_dir=f"{scratch_dir}/models")
                  .select("customer_id", "rfm_cluster").collect()}
     assert predicted == first
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (as_of_date, as_of_timestamp, calendar_days_between,
-                                      elapsed_whole_days, first_of_month, year_of, year_range_filter)
+                                      elapsed_whole_days, first_of_month, parse_timestamp_strict, year_of,
+                                      year_range_filter)
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum, share
 from tillroll.operators import ranking, sales
+from tillroll.plans import feeds
 from tillroll.session import checkpoint, job_folder
 from tillroll.sources import files, tables
 
@@ -26,6 +28,8 @@ from tillroll.sources import files, tables
 REPORT_DATE = _dt.date(2025, 1, 1)
 # The reporting moment for elapsed-time reports (noon of the reporting date).
 REPORT_MOMENT = _dt.datetime(2025, 1, 1, 12, 0, 0)
+# The reporting moment for summaries of the staged sales, which reach into January 2025.
+STAGED_MOMENT = _dt.datetime(2025, 2, 1, 12, 0, 0)
 # The calendar year of the year-scoped reports.
 REPORT_YEAR = 2024
 
@@ -430,11 +434,53 @@ def latest_transactions_summary(spark: SparkSession, data_dir: str, as_of=REPORT
     Exports this summary and the per-product sales summary as header CSV.
     """
     tx = _tx(spark, data_dir)
-    latest = (tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.max("transaction_date").alias("transaction_date")))
-    result = checkpoint(
-        latest.withColumn("days_ago", elapsed_whole_days(F.col("transaction_date"), as_of_timestamp(as_of))))
+    result = checkpoint(latest_sales(tx, as_of))
     target = export_dir or job_folder(spark, "latest_transactions_summary")
     files.write_csv(result, f"{target}/latest_transactions_summary.csv")
     files.write_csv(product_sales(tx), f"{target}/product_sales_summary.csv")
     return result
+
+
+def latest_sales(tx: DataFrame, as_of) -> DataFrame:
+    """Latest sale time per named customer and the whole elapsed days from it to ``as_of``."""
+    return (tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+            .agg(F.max("transaction_date").alias("transaction_date"))
+            .withColumn("days_ago", elapsed_whole_days(F.col("transaction_date"), as_of_timestamp(as_of))))
+
+
+def staged_sales_summaries(spark: SparkSession, data_dir: str, as_of=STAGED_MOMENT, out_dir: str | None = None,
+                           n: int = 5) -> DataFrame:
+    """Export both sales summaries from the staged file of cleaned sales; return the first rows of each.
+
+    The cleaned lines of the landed feed are staged as header CSV, and everything else works from
+    that file. Date text in it that is not a timestamp fails the job.
+    """
+    folder = out_dir or job_folder(spark, "staged_sales_summaries")
+    lines = feeds.clean_transactions(spark, data_dir)
+    staged = files.write_csv(lines.withColumn("transaction_date", F.col("transaction_date").cast("string")),
+                             f"{folder}/staged/transactions")
+    tx = checkpoint(read_staged_sales(spark, staged))
+    summaries = {"product_sales": ("product_id", checkpoint(product_sales(tx))),
+                 "latest_transactions": ("customer_id", checkpoint(latest_sales(tx, as_of)))}
+    heads = []
+    for name, (key, summary) in summaries.items():
+        files.write_csv(summary, f"{folder}/{name}.csv")
+        heads.append(head_by_key(summary, key, n).select(
+            F.lit(name).alias("summary"), F.row_number().over(Window.orderBy(key)).alias("position"),
+            F.col(key).alias("id"), *[c for c in summary.columns if c != key]))
+    return heads[0].unionByName(heads[1], allowMissingColumns=True)
+
+
+def read_staged_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Staged sale lines with column types found from the file's content.
+
+    Fractions are read as exact decimals, and dates as text that must hold timestamps. Text may
+    hold line breaks, so each part of the file is read by one task.
+    """
+    found = files.read_csv(spark, path, multiline=True, infer_types=True).schema
+    exact = {"double": "decimal(18,2)"}
+    kinds = {f.name: "string" if f.name == "transaction_date" else exact.get(f.dataType.simpleString(), f.dataType.simpleString())
+             for f in found}
+    rows = files.read_csv(spark, path, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()), multiline=True)
+    return rows.select(*[F.col(c).cast("bigint") for c in ("customer_id", "product_id", "quantity")],
+                       F.col("price").cast("decimal(18,2)"), parse_timestamp_strict(F.col("transaction_date")).alias("transaction_date"))

@@ -38,11 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "tillroll",
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's warehouse folder, where managed output lives."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path.rstrip("/")
+    """The session's warehouse folder, where managed output lives, with its file system if it names one."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -19,10 +19,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (no text or no letter); label the unlabelled ones."""
-    found = docs.select(*COLUMNS, language.identify(spark, language.fit(docs), "text").alias("found"))
-    return found.where(F.col("found.lang") != language.UNDETERMINED) \
-        .withColumn("lang", F.coalesce("lang", "found.lang")).select(*COLUMNS)
+    """Drop documents without text or without a letter; label the unlabelled ones.
+
+    Their ``lang`` stays null if no document has a label to learn from.
+    """
+    found = docs.where(F.col("text").rlike(r"\p{L}")) \
+        .select(*COLUMNS, language.identify(spark, language.fit(docs), "text").alias("found"))
+    known = F.when(F.col("found.lang") != language.UNDETERMINED, F.col("found.lang"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -171,3 +171,9 @@ def test_pipeline(spark, odd):
     masked = corpus_pipeline.mask_secrets(spark, kept, odd)
     assert masked.count() == kept.count() and masked.where("text like '%[SECRET]%'").count()
     assert corpus_pipeline.run(spark, odd).where("n_tokens > 2").count()
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "plain words", None, "s", 11), (2, "12 !", None, "s", 4), (3, None, None, "s", None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [(1, None)]

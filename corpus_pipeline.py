@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import jaccard, language, mixing, pieces, secret_scan
+from tillroll.llm.shared import stored
 from tillroll.session import job_folder, table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,11 +30,22 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", known)).select(*COLUMNS)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, stored so that it never changes: ids may be repeated or null."""
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = jaccard.jaccard_components(docs, words=5, percent=80)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    linked = jaccard.jaccard_components(keyed, words=5, percent=80, id_col="row_key") \
+        .where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    linked = stored(linked)
+    members = linked.union(linked.select("group", "group").distinct())
+    kept = members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("group") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    dropped = members.select("row_key").join(kept, "row_key", "left_anti")
+    return keyed.join(dropped, "row_key", "left_anti").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +56,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of all words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.expr("explode(sequence(1, int(copies)))").alias("copy"))
-    return docs.join(copies, "doc_id").select(*COLUMNS)
+    keyed = _keyed(docs)
+    copies = mixing.mix(keyed, id_col="row_key").where("copies > 0") \
+        .select(F.col("doc_id").alias("row_key"), F.expr("explode(sequence(1, int(copies)))").alias("copy"))
+    return keyed.join(copies, "row_key").select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

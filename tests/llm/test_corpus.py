@@ -177,3 +177,13 @@ def test_documents_without_any_language_label_are_kept(spark):
     docs = spark.createDataFrame([(1, "plain words", None, "s", 11), (2, "12 !", None, "s", 4), (3, None, None, "s", None)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [(1, None)]
+
+
+def test_stages_treat_rows_with_repeated_or_null_ids_as_documents(spark):
+    texts = [(7, "a b c d e f"), (7, "g h i j k l"), (None, "m n o p q r"), (None, "A b c d e f"), (3, "a b C d e f")]
+    docs = spark.createDataFrame([(k, t, "en", "s", 11) for k, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(r.text for r in mixed) == sorted(t for _, t in texts)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "m n o p q r"), (3, "a b C d e f"), (7, "g h i j k l")]

@@ -9,7 +9,7 @@ template, compared word by word, cover enough of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared import stored
@@ -44,10 +44,15 @@ NOTICES = [
 ]
 
 
+def words_of(text: Column | str) -> Column:
+    """The words of the whole text: digits, lowered letters and characters beyond ASCII."""
+    lowered = F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), LETTERS, LETTERS.lower())
+    return F.filter(F.split(lowered, NOT_A_WORD), lambda w: w != "")
+
+
 def with_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and the ``words`` of the whole text: digits, lowered letters and characters beyond ASCII."""
-    lowered = F.translate(F.coalesce(F.col(text_col), F.lit("")), LETTERS, LETTERS.lower())
-    return docs.select(F.col(id_col).alias("doc_id"), F.filter(F.split(lowered, NOT_A_WORD), lambda w: w != "").alias("words"))
+    """``doc_id`` and the ``words`` of the whole text."""
+    return docs.select(F.col(id_col).alias("doc_id"), words_of(text_col).alias("words"))
 
 
 def runs(worded: DataFrame) -> DataFrame:
@@ -77,22 +82,23 @@ def license_spans(docs: DataFrame, coverage: float = 0.6, drift: int = 3, id_col
     ``start`` and ``stop`` are the first and last word of the span, counted from 0. Phrases must
     match completely (``exact``, score 1). Of a notice, the share ``coverage`` of its runs must be
     found, on diagonals at most ``drift`` words apart from one to the next; the share is the score.
-    Null, empty and short texts have no spans; repeated passages give a span each. Each span is one
+    Rows with equal or null ids are documents of their own. Null, empty and short texts have no spans; repeated passages give a span each. Each span is one
     row, so a document may have several, also of one label. Other columns are ignored.
     """
-    hits = runs(with_words(docs, id_col, text_col)).join(F.broadcast(template_runs(docs.sparkSession)), "hash") \
+    worded = with_words(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    hits = runs(worded).join(F.broadcast(template_runs(docs.sparkSession)), "hash") \
         .where(F.col("run") == F.col("template_run"))
     votes = stored(hits.withColumn("diagonal", F.col("pos") - F.col("template_pos")) \
-        .groupBy("doc_id", "template", "label", "exact", "length", "diagonal") \
+        .groupBy("row", "doc_id", "template", "label", "exact", "length", "diagonal") \
         .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop")))
     whole = votes.where("exact and votes = length").select(
         "doc_id", "label", "exact", "start", (F.col("stop") + RUN - 1).alias("stop"), F.lit(1.0).alias("score"))
 
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
     merged = votes.where("not exact") \
         .withColumn("gap", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > drift, F.lit(True))) \
         .withColumn("band", F.sum(F.col("gap").cast("int")).over(along)) \
-        .groupBy("doc_id", "template", "label", "exact", "length", "band") \
+        .groupBy("row", "doc_id", "template", "label", "exact", "length", "band") \
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
     near = merged.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("length"))) \
         .where(F.col("score") >= coverage) \

@@ -41,15 +41,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, the places of license phrases, and the licenses found."""
-    docs = _read(spark, data_dir, "documents")
-    found = licenses.license_spans(docs).groupBy("doc_id").agg(
+    # Ids may be repeated or null, so a row is known by its place in its file.
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", F.struct(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("row"))
+    found = licenses.license_spans(docs, id_col="row").withColumnRenamed("doc_id", "row").groupBy("row").agg(
         F.count_if("exact").alias("n_base"), F.min(F.when(F.col("exact"), F.col("start"))).alias("first_word"),
         F.max(F.when(F.col("exact"), F.col("start"))).alias("last_word"),
         F.collect_set(F.when(F.col("exact"), F.col("label"))).alias("base"), F.collect_set("label").alias("labels"),
         F.max("score").alias("score"))
-    sizes = licenses.with_words(docs, "doc_id", "text").select("doc_id", F.size("words").cast("long").alias("n_words"))
+    sizes = docs.select("row", "doc_id", F.size(licenses.words_of("text")).cast("long").alias("n_words"))
     joined = lambda labels: F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
-    return sizes.join(found, "doc_id", "left").select(
+    return sizes.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long"), F.col("last_word").cast("long"), joined("base").alias("base_labels"),
         joined("labels").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -158,6 +158,15 @@ def test_mix_reaches_its_targets(spark, request, folder):
     assert {(r.doc_id, r.copies) for r in queries.source_mix(spark, folder).collect()} == {(r.doc_id, r.copies) for r in found}
 
 
+def test_mix_takes_its_share_of_few_long_documents(spark):
+    texts = [("a", "x " * 3000)] * 8 + [("a", "x")] * 7992 + [("b", "x " * 96)] * 100
+    docs = spark.createDataFrame([(k, t, s) for k, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    found = [r for r in mixing.mix(docs).collect() if r.source_size == 8 * 3000 + 7992]
+    assert len(found) == 8000
+    assert sum(r.size * r.copies for r in found) == pytest.approx(found[0].target, rel=0.01)
+    assert 0 < sum(r.copies for r in found if r.size == 3000) < 8
+
+
 def test_mix_of_empty_and_blank_tables(spark):
     docs = spark.createDataFrame([(1, None, None, 0), (2, "", "a", 0)], "doc_id long, text string, source string, size int")
     assert {(r.doc_id, r.size, r.target) for r in mixing.mix(docs).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}

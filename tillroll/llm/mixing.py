@@ -80,7 +80,13 @@ def whole_copies(sizes: np.ndarray, rates: np.ndarray) -> np.ndarray:
 def _round_bucket(table: pa.Table) -> pa.Table:
     table = table.sort_by("doc_id")
     copies = whole_copies(table["size"].to_numpy().astype(float), table["rate"].to_numpy())
-    return table.select(["doc_id", "size", "source_size", "target"]).append_column("copies", pa.array(copies))
+    return table.select(["source", "doc_id", "size", "source_size", "target"]).append_column("copies", pa.array(copies))
+
+
+def _rounded(rated: DataFrame) -> DataFrame:
+    return rated.select("source", "class", "bucket", "doc_id", "size", "source_size", "target", "rate") \
+        .groupBy("source", "class", "bucket").applyInArrow(
+            _round_bucket, "source string, doc_id long, size long, source_size long, target double, copies long")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -88,19 +94,35 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     ``size`` is the number of words in the whole text (null: 0); documents without words are taken
     as their source's rate says but add nothing. A null source is a source of its own. Copies are
-    rounded in buckets of about a thousand documents of one source, so a source of any size is
-    spread over many tasks, and each bucket misses its share by a few words at most. Ids should be
+    rounded in buckets of about a thousand documents of one source and of similar size, so a source
+    of any size is spread over many tasks, and the documents of a bucket can make up for each other.
+    Sizes that are rare in a source, such as its longest texts, are rounded first and together; what
+    they take too much or too little is spread over its other documents. Ids should be
     unique; equal ones are mixed as separate documents. Reruns give the same copies. An empty table
     gives no rows. Other columns are ignored.
     """
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    rates = balanced_rates(source_targets(stored(sources))) \
-        .join(sources.select(F.col("source").alias("s"), "documents"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    rated = sized.join(rates.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    sized = sized.withColumn("class", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0))
+    classes = stored(sized.groupBy("source", "class").agg(F.sum("size").alias("words"), F.count("*").alias("documents")))
+    common = F.col("documents") >= BUCKET
+    sources = classes.groupBy("source").agg(F.sum("words").alias("source_size"),
+                                            F.sum(F.when(common, F.col("words")).otherwise(0)).alias("common_words"))
+    rates = stored(balanced_rates(source_targets(stored(sources.select("source", "source_size")))).join(
+        sources.select(F.col("source").alias("s"), "common_words"), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
+    groups = classes.select(F.col("source").alias("s"), F.col("class").alias("c"), "documents")
+    dealt = sized.join(groups, F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c"))).drop("s", "c")
+
+    rated = lambda docs, by: docs.join(by.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    rare = stored(_rounded(rated(dealt.where(~common).withColumns({"class": F.lit(-1), "bucket": F.lit(0)}), rates)))
+    taken = rare.groupBy(F.col("source").alias("t")).agg(
+        F.sum("size").alias("rare_words"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    owed = F.coalesce(F.col("rate") * F.col("rare_words") - F.col("taken"), F.lit(0.0))
+    moved = F.when(F.col("common_words") > 0, F.col("rate") + owed / F.col("common_words")).otherwise(F.col("rate"))
+    rest = rates.join(taken, F.col("source").eqNullSafe(F.col("t")), "left").withColumn(
+        "rate", F.greatest(F.floor("rate").cast("double"), F.least(F.ceil("rate").cast("double"), moved))) \
+        .select("source", "source_size", "target", "rate")
     bucket = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("documents") / BUCKET))
-    return rated.withColumn("bucket", bucket).select("source", "bucket", "doc_id", "size", "source_size", "target", "rate") \
-        .groupBy("source", "bucket").applyInArrow(
-            _round_bucket, "doc_id long, size long, source_size long, target double, copies long")
+    others = _rounded(rated(dealt.where(common).withColumn("bucket", bucket), rest))
+    return rare.unionByName(others).drop("source")

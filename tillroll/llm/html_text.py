@@ -23,7 +23,10 @@ _BLANKS = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template noscript iframe noembed noframes title datalist object video audio "
-                   "canvas svg math select".split())
+                   "canvas".split())
+#: Drawings and formulas, and what is not drawn of them.
+FOREIGN = frozenset(["svg", "math"])
+UNDRAWN = frozenset("desc defs metadata symbol clippath mask marker pattern annotation annotation-xml".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset("html body div section article aside header footer nav main address details summary "
                                 "form li dt dd figcaption hr legend caption tr center menu dir".split())
@@ -38,16 +41,17 @@ CLOSES = {
     **{tag: (frozenset("thead tbody tfoot caption".split()), _TABLE) for tag in ("thead", "tbody", "tfoot")},
     "body": (frozenset(["head"]), frozenset()),
 }
-_P = frozenset(["p"]), frozenset("table td th caption button object li div".split())
+_P = frozenset(["p"]), frozenset("table td th caption button object li div foreignobject".split())
 
 
 class Element:
     """A tag with its attributes and children: elements and strings."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "foreign")
 
-    def __init__(self, tag: str, attributes: str = ""):
+    def __init__(self, tag: str, attributes: str = "", foreign: bool = False):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.foreign = tag in FOREIGN or foreign and tag != "foreignobject"
 
     def attribute(self, name: str) -> str | None:
         for key, value in _ATTRIBUTE.findall(self.attributes):
@@ -56,7 +60,7 @@ class Element:
         return None
 
     def visible(self) -> bool:
-        if self.tag in UNSEEN:
+        if self.tag in UNSEEN or self.foreign and self.tag in UNDRAWN:
             return False
         if not self.attributes:
             return True
@@ -64,6 +68,24 @@ class Element:
         return not ("hidden" in low and self.attribute("hidden") is not None
                     or "style" in low and _UNSEEN_STYLE.search(self.attribute("style") or ""))
 
+    def shown(self) -> list[Element | str]:
+        """The children that can be seen: of a select, the chosen option, or all options of a list box."""
+        if self.tag != "select":
+            return self.children
+        options, todo = [], self.children[::-1]
+        while todo:
+            node = todo.pop()
+            if isinstance(node, Element):
+                if node.tag == "option":
+                    options.append(node)
+                else:
+                    todo += node.children[::-1]
+        size = self.attribute("size") or ""
+        if self.attribute("multiple") is not None or size.isdecimal() and int(size) > 1:
+            return [x for option in options for x in (" ", option)][1:]
+        chosen = [o for o in options if o.attribute("selected") is not None]
+        return chosen[-1:] or [o for o in options if o.attribute("disabled") is None][:1]
+
 
 def parse(html: str) -> Element:
     """The tree of a page, with implied end tags; unclosed elements end with their parent."""
@@ -88,8 +110,10 @@ def parse(html: str) -> Element:
             _close(stack, *_P)
         if tag in CLOSES:
             _close(stack, *CLOSES[tag])
-        element = Element(tag, found[3])
+        element = Element(tag, found[3], stack[-1].foreign)
         stack[-1].children.append(element)
+        if element.foreign and found[3].endswith("/"):
+            continue
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
             element.children.append(html[at:close.start() if close else end])
@@ -165,6 +189,8 @@ def render(html: str | None) -> str | None:
         if not leaving:
             if not node.visible():
                 continue
+            if tag == "text" and node.foreign:
+                page.end_line()
             if tag == "br":
                 page.end_line(forced=True)
             if tag in BLOCKS:
@@ -186,7 +212,7 @@ def render(html: str | None) -> str | None:
                 pages.append(_Page())
             preformatted += tag == "pre"
             todo.append((node, True))
-            todo += [(child, False) for child in reversed(node.children)]
+            todo += [(child, False) for child in reversed(node.shown())]
             continue
         preformatted -= tag == "pre"
         if tag in ("td", "th") and tables:
@@ -195,7 +221,10 @@ def render(html: str | None) -> str | None:
                 tables[-1].append([])
             tables[-1][-1].append(cell)
             continue
+        if tag == "text" and node.foreign:
+            page.end_line()
         if tag == "table":
+            page.end_line()
             for line in _aligned(tables.pop()):
                 page.line = line
                 page.end_line(forced=True)

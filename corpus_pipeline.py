@@ -50,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
-    return docs.withColumn("text", secret_scan.mask_secrets("text")) \
+    return docs.withColumn("text", secret_scan.mask_secrets(spark, secret_scan.word_ranks(docs), "text")) \
         .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -11,10 +11,12 @@ import re
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tillroll.llm.shared import loaded, share, stored
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "value")
 _ASSIGN = re.compile(
@@ -34,14 +36,34 @@ COMMON_WORDS = (
     "none", "null", "true", "false", "required", "optional", "string", "value", "your", "here", "the", "and",
 )
 _RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+_LONGEST = 24
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {pair for row in _ROWS for way in (row, row[::-1]) for pair in zip(way, way[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame, text_col: str = "text", most: int = 100_000) -> dict[str, int]:
+    """Ranks of the words of all documents by how often they occur, and of ``COMMON_WORDS``.
+
+    At most ``most`` words are ranked, rarer ones left out. Values in a credential context don't
+    count, so that a secret does not become a word by being there.
+    """
+    prose = F.lower(F.regexp_replace(text_col, _CONTEXT.pattern.replace("(?ai)", "(?i)"), " "))
+    counts = stored(docs.select(F.explode(F.regexp_extract_all(prose, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+                    .where(F.length("word") <= _LONGEST).groupBy("word").count())
+    least, total = None, 0
+    for count, words in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        total += words
+        if total > most:
+            break
+        least = count
+    found = counts.where(F.col("count") >= least).collect() if least else []
+    ranks = {row["word"]: rank for rank, row in enumerate(sorted(found, key=lambda r: (-r["count"], r["word"])), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANK.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = _RANK) -> float:
     """The decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
     low = value.lower()
     n = len(low)
@@ -55,7 +77,7 @@ def guess_cost(value: str) -> float:
 
         best[i + 1] = min(best[i + 1], best[i] + 1)
         for size in range(3, min(_LONGEST, n - i) + 1):
-            if rank := _RANK.get(low[i:i + size]):
+            if rank := ranks.get(low[i:i + size]):
                 reach(i + size, log10(rank + 1) + log10(2) * (value[i:i + size] != low[i:i + size]))
         if low[i].isdigit() and (date := _DATE.match(low, i)):
             reach(date.end(), log10(100 if date.end() - i == 4 else 36_525))
@@ -74,21 +96,21 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def secret_spans(text: str | None, min_cost: float = 12.0) -> list[tuple[int, int, str]]:
+def secret_spans(text: str | None, ranks: dict[str, int] = _RANK, min_cost: float = 8.0) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of a text in code points, end exclusive, by start and then kind."""
     if not text:
         return []
     found = [(*m.span(), 0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(*m.span(), 1) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
-    found += [(*m.span(1), 3) for m in _CONTEXT.finditer(text) if guess_cost(m[1]) >= min_cost]
+    found += [(*m.span(1), 3) for m in _CONTEXT.finditer(text) if guess_cost(m[1], ranks) >= min_cost]
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
-def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
+def masked(text: str | None, ranks: dict[str, int] = _RANK, mask: str = "[SECRET]") -> str | None:
     """The text with every secret replaced; overlapping spans become one mask."""
     parts, done = [], 0
-    for start, end, _ in secret_spans(text):
+    for start, end, _ in secret_spans(text, ranks):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
@@ -98,26 +120,33 @@ def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
 
-@F.arrow_udf(ArrayType(StructType().add("start", "integer").add("end", "integer").add("kind", "string")))
-def _find(text: pa.Array) -> pa.Array:
-    return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(x.as_py())] for x in text], _SPANS)
-
-
-@F.arrow_udf(StringType())
-def _mask(text: pa.Array) -> pa.Array:
-    return pa.array([masked(x.as_py()) for x in text], pa.string())
+_KIND = ArrayType(StructType().add("start", "integer").add("end", "integer").add("kind", "string"))
 
 
-def find_secrets(text: Column | str) -> Column:
+def find_secrets(spark: SparkSession, ranks: dict[str, int], text: Column | str) -> Column:
     """All secrets of each whole text, by start and then kind; none for a null or empty text.
 
     Kinds: ``assign``, a keyword with a value of 6 characters or more; ``access``, an access key id;
     ``hex``, 24 or more hexadecimal digits; ``value``, a value in a credential context that takes
-    10^12 guesses or more. Spans of different kinds may overlap; a repeated secret is listed each time.
+    10^8 guesses or more, by the ``ranks`` of words. Spans of different kinds may overlap; a repeated
+    secret is listed each time.
     """
-    return _find(text)
+    shared = share(spark, ranks)
 
+    @F.arrow_udf(_KIND)
+    def find(text: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("start", "end", "kind"), s)) for s in secret_spans(x.as_py(), loaded(shared))]
+                         for x in text], _SPANS)
 
-def mask_secrets(text: Column | str) -> Column:
+    return find(text)
+
+
+def mask_secrets(spark: SparkSession, ranks: dict[str, int], text: Column | str) -> Column:
     """Each whole text with its secrets replaced by a mask; null stays null."""
-    return _mask(text)
+    shared = share(spark, ranks)
+
+    @F.arrow_udf(StringType())
+    def mask(text: pa.Array) -> pa.Array:
+        return pa.array([masked(x.as_py(), loaded(shared)) for x in text], pa.string())
+
+    return mask(text)

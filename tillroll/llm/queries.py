@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, secret_scan, topk
+from tillroll.llm import (chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, repeats, secret_scan,
+                          topk)
 from tillroll.session import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -98,3 +99,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector the twenty others with the highest integer inner product."""
     return topk.top_scores(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands earlier in the corpus, and a digest of the rest."""
+    return repeats.remove_repeats(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,11 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, repeats, secret_scan,
-                          topk)
+from tillroll.llm import (alignment, chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, repeats,
+                          secret_scan, topk)
+from tillroll.llm.shared import stored
 from tillroll.session import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -107,3 +109,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens and pieces cover each other, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = alignment.align(_read(spark, data_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER),
+                            os.path.join(folder, PIECE_MODEL))
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "*", digest.alias("groups_sha256"))
+                   .drop("groups"))
+    return alignment.with_counts(found, stored(alignment.link_counts(found))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (alignment, chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, repeats,
-                          secret_scan, topk)
+from tillroll.llm import (alignment, chat, html_text, jaccard, language, licenses, mixing, neighbours, pieces, ranked,
+                          repeats, secret_scan, topk)
 from tillroll.llm.shared import stored
 from tillroll.session import table_path
 
@@ -103,6 +103,11 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_scores(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked.best_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands earlier in the corpus, and a digest of the rest."""
     return repeats.remove_repeats(_read(spark, data_dir, "documents")).select(

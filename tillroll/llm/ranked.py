@@ -4,9 +4,10 @@ A document is a sparse vector that says for each term how much one mention of it
 add; an item is the vector of its terms' weights, and a score is their inner product in whole
 numbers. Documents are searched in shards of bounded size. Halving a shard again and again gives a
 tree of balls, each with a centre and a radius. No document of a ball can score more than its centre
-does, plus the item's length times the radius, always rounded up. For every item, balls are visited
-from the highest bound down until none can reach the scores already found; documents in the last
-balls are scored exactly.
+does, plus the item's length times the radius, always rounded up. Sparse vectors are far from each
+other in some direction, mostly not the item's, so each ball also knows how far it reaches along every
+term. For every item, balls are visited from the highest bound down until none can reach the scores
+already found; documents in the last balls are scored exactly.
 
 Bounds are closer when both vectors carry the root of a term's weight, which leaves the inner
 product as it is: terms that stand everywhere then lengthen neither of them much.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import stored
 
 SHARD_ROWS = 8192
-LEAF_ROWS = 64
+LEAF_ROWS = 32
 BLOCK_ITEMS = 500
 UNIT = 1_000_000_000
 #: Far above the relative error of sums of doubles, far below what decides between documents.
@@ -104,7 +105,7 @@ class SparseRows:
 
 
 class BallTree:
-    """Balls of halves of halves of the rows: ``order`` of the rows, and per ball its part of it, centre, radius and halves."""
+    """Halves of halves of the rows: their ``order``, and per ball its part of it, its halves, centre, radius and reach."""
 
     def __init__(self, rows: SparseRows, width: int):
         self.order = np.arange(len(rows))
@@ -112,6 +113,7 @@ class BallTree:
         self.halves: list[tuple[int, int] | None] = []
         centres: list[np.ndarray] = []
         radii: list[float] = []
+        reaches: list[np.ndarray] = []
         left = [(0, len(rows), rows)]
         while left:
             start, stop, some = left.pop()
@@ -120,6 +122,9 @@ class BallTree:
             far = squares + centre @ centre - 2 * some.dot(centre)
             centres.append(centre)
             radii.append(math.sqrt(max(far.max(), 0) + SLACK * (squares.max() + centre @ centre)))
+            reach = np.zeros(width)
+            np.maximum.at(reach, some.terms, some.values)
+            reaches.append(reach)
             self.parts.append((start, stop))
             self.halves.append(None)
             if len(some) <= LEAF_ROWS:
@@ -130,11 +135,11 @@ class BallTree:
             side = np.argsort(some.dot(other) - to_one, kind="stable")
             self.order[start:stop] = self.order[start:stop][side]
             middle = len(some) // 2
-            # The second half is taken from the stack first, so its ball comes next.
             left.append((start, start + middle, some.only(side[:middle])))
             left.append((start + middle, stop, some.only(side[middle:])))
         self._link()
-        self.centres, self.radii = np.array(centres).T.copy(), np.array(radii)
+        self.centres, self.reaches = (np.array(c).T.copy() for c in (centres, reaches))
+        self.radii = np.array(radii)
 
     def _link(self) -> None:
         place = {part: k for k, part in enumerate(self.parts)}
@@ -145,7 +150,8 @@ class BallTree:
 
     def bounds(self, terms: np.ndarray, values: np.ndarray) -> list[float]:
         """What no row of each ball can exceed."""
-        highest = values @ self.centres[terms] + math.sqrt(values @ values) * self.radii
+        highest = np.minimum(values @ self.centres[terms] + math.sqrt(values @ values) * self.radii,
+                             values @ self.reaches[terms])
         return (highest * (1 + SLACK) + 1).tolist()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillroll.llm.shared import loaded, share, stored
+from tillroll.llm.shared import loaded, portions, share, stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -52,8 +52,9 @@ class LanguageModel:
             self.seen = WordRows(self)
         total, letters = np.zeros(len(self.languages)), False
         for start in range(0, len(text or ""), _PIECE):
-            words = _WORD.findall(text[start:start + _PIECE].lower())
-            letters = letters or any(map(str.isalpha, words))
+            part = text[start:start + _PIECE]
+            words = _WORD.findall(part.lower())
+            letters = letters or any(map(str.isalpha, part))
             total += self.seen.total(words)
         if not letters or not self.languages:
             return UNDETERMINED, 0.0
@@ -150,7 +151,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [loaded(shared).predict(x.as_py()) for x in batch]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])

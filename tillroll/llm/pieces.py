@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import loaded, share
+from tillroll.llm.shared import loaded, portions, share
 
 SPACE = "▁"
 
@@ -203,13 +203,26 @@ def decode(spark: SparkSession, model_file: str, ids: Column | str) -> Column:
     return _column(spark, model_file, ids, "string", PieceCodec.decode)
 
 
-def _column(spark: SparkSession, model_file: str, column: Column | str, kind: str, method) -> Column:
+def encode_and_decode(spark: SparkSession, model_file: str, text: Column | str) -> Column:
+    """Each text's packed ids (``ids``) and the text that they give back (``decoded``), in one step."""
+    def both(codec: PieceCodec, text: str | None) -> dict[str, bytes | str]:
+        ids = codec.encode(text)
+        return {"ids": ids, "decoded": codec.decode(ids)}
+
+    return _column(spark, model_file, text, "struct<ids: binary, decoded: string>", both)
+
+
+_ARROW = {"binary": pa.binary(), "string": pa.string(),
+          "struct<ids: binary, decoded: string>": pa.struct([("ids", pa.binary()), ("decoded", pa.string())])}
+
+
+def _column(spark: SparkSession, model_file: str, column: Column | str, kind: str, method: Callable) -> Column:
     shared = share(spark, PieceCodec(model_file))
+    arrow_kind = _ARROW[kind]
 
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([method(loaded(shared), x.as_py()) for x in batch],
-                           pa.binary() if kind == "binary" else pa.string())
+        for batch in portions(batches):
+            yield pa.array([method(loaded(shared), x.as_py()) for x in batch], arrow_kind)
 
     return apply(column)

@@ -35,11 +35,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document encoded to piece ids and decoded again, as counts and digests."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = _read(spark, data_dir, "documents").select("doc_id", pieces.encode(spark, model_file, "text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", pieces.decode(spark, model_file, "ids").alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    both = pieces.encode_and_decode(spark, model_file, "text").alias("both")
+    return _read(spark, data_dir, "documents").select("doc_id", both).select(
+        "doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ walk along the keyboard little more than their start, and whatever is left ten g
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tillroll.llm.shared import loaded, share, stored
+from tillroll.llm.shared import loaded, portions, share, stored
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "value")
@@ -24,7 +25,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?ai)(?:pwd|pass(?:word|wd|code|phrase)?|credentials?|secret|token|bearer|auth|(?:api|access|private)[_ -]?key)"""
+    r"""(?ai)(?<![a-z])(?:pwd|pass(?:word|wd|code|phrase)?|credentials?|secret|token|bearer|auth|(?:api|access|private)[_ -]?key)"""
     r"""["']?\x20*(?:[:=]|\bis\b)\x20*["']?([^\s"'<>,;]{6,})""")
 
 #: Words common in passwords, the most common first.
@@ -146,7 +147,8 @@ def mask_secrets(spark: SparkSession, ranks: dict[str, int], text: Column | str)
     shared = share(spark, ranks)
 
     @F.arrow_udf(StringType())
-    def mask(text: pa.Array) -> pa.Array:
-        return pa.array([masked(x.as_py(), loaded(shared)) for x in text], pa.string())
+    def mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in portions(batches):
+            yield pa.array([masked(x.as_py(), loaded(shared)) for x in text], pa.string())
 
     return mask(text)

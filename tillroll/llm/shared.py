@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pickle
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,10 @@ def stored(df: DataFrame) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
+
+
+def portions(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in small batches, so that a task holds the results of few long texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start:start + rows]

@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared import stored
@@ -168,13 +168,15 @@ REPEATED, BORDER, MIXED = 1, 2, 3
 def _settled(ranges: DataFrame, length: int, single: bool) -> DataFrame:
     """Compare all ranges, and what stands at their borders across them: ``token``, ``doc``, ``place``, ``state``."""
     found = stored(ranges.mapInArrow(_compared(length, single), f"{_SUFFIXES}, state byte"))
-    border = found.where(F.col("state") == BORDER)
-    first = border.groupBy("token", "whole").agg(F.min(F.struct("doc", "place")).alias("first"))
-    kinds = border.groupBy("token").agg((F.min("whole") < F.max("whole")).alias("several"))
-    across = border.join(first, ["token", "whole"]).join(kinds, "token").select(
-        "token", "doc", "place", F.when(F.struct("doc", "place") != F.col("first"), REPEATED)
-        .when(F.col("several"), MIXED).cast("byte").alias("state"))
-    return found.where(F.col("state") != BORDER).select("token", "doc", "place", "state").union(across)
+    # Each range has at most one row of a kind here, so a window holds no more rows than there are ranges.
+    first = F.min(F.struct("doc", "place")).over(Window.partitionBy("token", "whole"))
+    border = found.where(F.col("state") == BORDER).withColumn("again", F.struct("doc", "place") != first)
+    state = F.when(F.col("again"), REPEATED)
+    if not single:
+        several = border.groupBy("token").agg((F.min("whole") < F.max("whole")).alias("several")).where("several")
+        border, state = border.join(several, "token", "left"), state.when(F.col("several"), MIXED)
+    return found.where(F.col("state") != BORDER).select("token", "doc", "place", "state").union(
+        border.select("token", "doc", "place", state.cast("byte")))
 
 
 def _by_document(places: DataFrame, *columns: str) -> DataFrame:

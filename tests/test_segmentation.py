@@ -118,7 +118,7 @@ def _separated_groups(spark):
 
 def test_kmeans_recovers_separated_groups(spark, scratch_dir):
     features, truth = _separated_groups(spark)
-    model, segmenter = kmeans.train_segmenter(features, 4, 42)
+    segmenter = kmeans.train_segmenter(features, 4, 42)
     labels = {r["customer_id"]: r["rfm_cluster"] for r in segmenter.assign(features).collect()}
     groups = {}
     for cid, label in labels.items():
@@ -170,3 +170,29 @@ def test_training_that_cannot_settle_fails(spark, sf001):
     features = segmentation.features_table(spark, sf001)
     with pytest.raises(ValueError, match="rounds"):
         kmeans.train_segmenter(features, 4, 42, max_rounds=1)
+
+
+def test_training_does_not_depend_on_the_layout(spark, sf001):
+    features = segmentation.features_table(spark, sf001)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    labels = []
+    try:
+        for parts in (2, 7, 32):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            laid_out = features.repartition(parts, "recency")
+            segments = kmeans.train_segmenter(laid_out).assign(laid_out)
+            labels.append(sorted(map(tuple, segments.select("customer_id", kmeans.CLUSTER).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert labels[0] == labels[1] == labels[2]
+
+
+def test_starts_are_distinct_points_and_differ_by_seed(spark):
+    features, _ = _separated_groups(spark)
+    points = features.selectExpr("xxhash64(customer_id) draw", "double(recency) z_recency", "double(frequency) z_frequency")
+    z = ["z_recency", "z_frequency"]
+    sets = kmeans.drawn_starts(points, z, 4, 2, 42)
+    there = set(map(tuple, points.select(*z).collect()))
+    assert all(len(set(centres)) == 4 and set(centres) <= there for centres in sets)
+    assert sets[0] != sets[1] and sets != kmeans.drawn_starts(points, z, 4, 2, 43)
+    assert sets == kmeans.drawn_starts(points.repartition(13), z, 4, 2, 42)

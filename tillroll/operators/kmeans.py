@@ -1,10 +1,11 @@
 """Customer segmentation by k-means on recency, frequency and monetary value.
 
 Features are mean-imputed and standardised (zero mean, unit sample standard
-deviation) so that money does not dominate the distance. Training uses MLlib
-(k-means|| start, Lloyd iterations run on the executors with the centres
-broadcast); assignment to given centres is a native expression over a handful
-of literal coordinates, so scoring stays in whole-stage code generation.
+deviation) so that money does not dominate the distance. Training draws several
+sets of start centres by a hash of the feature values, refines all of them in
+the same passes and goes on with the one of least squared error, so a model does
+not depend on how rows are laid out. Assignment to centres is a native expression over a handful
+of literal coordinates, so training and scoring stay in whole-stage code generation.
 
 Only small, bounded things reach the driver: per-feature means and deviations
 (three numbers each) and centres (k rows).
@@ -15,14 +16,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import cached
+
 FEATURES = ["recency", "frequency", "monetary"]
 CLUSTER = "rfm_cluster"
+TRIAL_ROUNDS = 8
 
 # Default segment centres in original units (recency days, purchase days, revenue), numbered 1..4.
 DEFAULT_CENTROIDS = [(30.0, 60.0, 50000.0), (120.0, 20.0, 10000.0), (400.0, 6.0, 2000.0), (800.0, 2.0, 300.0)]
@@ -65,13 +69,18 @@ def standardized(features: DataFrame, scaling: Scaling, columns: list[str] = FEA
     return out
 
 
-def nearest(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
-    """1-based number of the nearest centre (squared Euclidean), ties to the smaller number."""
+def _nearest_centre(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
+    """Squared Euclidean distance ``d`` and 1-based number ``k`` of the nearest centre, ties to the smaller number."""
     candidates = []
     for k, centre in enumerate(centroids_z, start=1):
         dist = sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(z_columns, centre)), F.lit(0.0))
         candidates.append(F.struct(dist.alias("d"), F.lit(k).alias("k")))
-    return F.array_min(F.array(*candidates))["k"].cast("int")
+    return F.array_min(F.array(*candidates))
+
+
+def nearest(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
+    """1-based number of the nearest centre, ties to the smaller number."""
+    return _nearest_centre(z_columns, centroids_z)["k"].cast("int")
 
 
 def centroid_label(features: DataFrame, centroids: list[tuple[float, ...]], columns: list[str],
@@ -95,46 +104,66 @@ def assign_to_centroids(features: DataFrame, centroids: list[tuple[float, ...]],
     return features.select("*", *z_exprs).withColumn(CLUSTER, label).drop(*z_cols)
 
 
-def lloyd(features: DataFrame, initial: list[tuple[float, ...]], max_rounds: int = 100,
-          columns: list[str] = FEATURES) -> tuple[list[tuple[float, ...]], list[int], int, Scaling]:
-    """Refine ``initial`` centres (original units) by assign-and-average rounds until no label changes.
+@dataclass
+class Refined:
+    """Centres (standardised) that assign-and-average rounds led to, with their members and squared error."""
+    centres: list[tuple[float, ...]]
+    sizes: list[int]
+    error: float = math.inf
+    rounds: int = 0
+    settled: bool = False
 
-    Each round is one pass over the standardised features: it labels rows by
+
+def refine(points: DataFrame, z_columns: list[str], starts: list[list[tuple[float, ...]]], max_rounds: int) -> list[Refined]:
+    """Refine sets of centres by assign-and-average rounds until no label changes.
+
+    Each round is one pass over ``points`` for all sets that still move: it labels rows by
     the current and the previous centres, counts changed labels and sums
     members per new label. Centres are literals, so the plan does not grow
-    from round to round. An empty cluster keeps its centre. Returns centres in
-    original units, sizes, rounds performed and the scaling used.
+    from round to round. An empty cluster keeps its centre.
+    """
+    found = [Refined(list(centres), [0] * len(centres)) for centres in starts]
+    previous: list[list[tuple[float, ...]] | None] = [None] * len(found)
+    for _ in range(max_rounds):
+        moving = [s for s, one in enumerate(found) if not one.settled]
+        if not moving:
+            break
+        labels = []
+        for s in moving:
+            best = _nearest_centre(z_columns, found[s].centres)
+            old = nearest(z_columns, previous[s]) if previous[s] is not None else F.lit(-1)
+            labels.append(F.struct(F.lit(s).alias("s"), best["k"].alias("k"), best["d"].alias("d"), (best["k"] != old).alias("changed")))
+        rows = (points.select(F.explode(F.array(*labels)).alias("label"), *z_columns)
+                .groupBy("label.s", "label.k")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if("label.changed").alias("changed"), F.sum("label.d").alias("error"),
+                     *[F.avg(z).alias(z) for z in z_columns])
+                .collect())
+        for s in moving:
+            by_k = {r["k"]: r for r in rows if r["s"] == s}
+            one = found[s]
+            previous[s] = one.centres
+            one.centres = [tuple(by_k[k][z] for z in z_columns) if k in by_k else centre
+                           for k, centre in enumerate(one.centres, start=1)]
+            one.sizes = [by_k[k]["n"] if k in by_k else 0 for k in range(1, len(one.centres) + 1)]
+            one.error = sum(r["error"] for r in by_k.values())
+            one.rounds += 1
+            one.settled = not any(r["changed"] for r in by_k.values())
+    return found
+
+
+def lloyd(features: DataFrame, initial: list[tuple[float, ...]], max_rounds: int = 100,
+          columns: list[str] = FEATURES) -> tuple[list[tuple[float, ...]], list[int], int, Scaling]:
+    """Refine ``initial`` centres (original units) until no label changes.
+
+    Returns centres in original units, sizes, rounds performed and the scaling used.
     """
     scaling = fit_scaling(features, columns)
     used = scaling.used
-    z_cols = [f"z_{columns[i]}" for i in used]
-    # Every round reads the points; keep them cached (a lost block is
-    # recomputed from the stored feature table).
-    points = features.select(*standardized(features, scaling, columns)).persist()
-    current = [tuple(scaling.standardize_point(c)[i] for i in used) for c in initial]
-    previous: list[tuple[float, ...]] | None = None
-    sizes = [0] * len(current)
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        label = nearest(z_cols, current)
-        old = nearest(z_cols, previous) if previous is not None else F.lit(-1)
-        rows = (points.select(label.alias("k"), (label != old).alias("changed"), *z_cols)
-                .groupBy("k")
-                .agg(F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("changed"),
-                     *[F.avg(z).alias(z) for z in z_cols])
-                .collect())
-        by_k = {r["k"]: r for r in rows}
-        changed = sum(r["changed"] for r in rows)
-        sizes = [by_k[k]["n"] if k in by_k else 0 for k in range(1, len(current) + 1)]
-        moved = [tuple(by_k[k][z] for z in z_cols) if k in by_k else current[k - 1]
-                 for k in range(1, len(current) + 1)]
-        previous, current = current, moved
-        if changed == 0:
-            break
-    points.unpersist()
-    centres = [_to_original(c, scaling, used) for c in current]
-    return centres, sizes, rounds, scaling
+    start = [tuple(scaling.standardize_point(c)[i] for i in used) for c in initial]
+    # Every round reads the points; a lost cached block is recomputed from the stored feature table.
+    with cached(features.select(*standardized(features, scaling, columns))) as points:
+        found, = refine(points, [f"z_{columns[i]}" for i in used], [start], max_rounds)
+    return [_to_original(c, scaling, used) for c in found.centres], found.sizes, found.rounds, scaling
 
 
 def _to_original(z_point, scaling: Scaling, used: list[int]) -> tuple[float, ...]:
@@ -144,7 +173,7 @@ def _to_original(z_point, scaling: Scaling, used: list[int]) -> tuple[float, ...
     return scaling.original_point(full)
 
 
-# --------------------------------------------------------------------------- MLlib training
+# --------------------------------------------------------------------------- one MLlib model for each k
 
 def kmeans_pipeline(k: int = 4, seed: int = 42, max_iter: int = 100) -> Pipeline:
     """Impute means, assemble, standardise with sample deviation, k-means (Euclidean)."""
@@ -174,10 +203,7 @@ def require_distinct_points(features: DataFrame, k: int) -> None:
         raise ValueError(f"k-means needs at least {k} distinct feature points, found {distinct}")
 
 
-def fit_kmeans(features: DataFrame, k: int = 4, seed: int = 42) -> PipelineModel:
-    require_distinct_points(features, k)
-    return kmeans_pipeline(k, seed).fit(training_input(features))
-
+# --------------------------------------------------------------------------- training
 
 @dataclass(frozen=True)
 class Segmenter:
@@ -189,37 +215,56 @@ class Segmenter:
         return assign_to_centroids(features, self.centres, self.scaling)
 
 
-def segmenter_from_model(model: PipelineModel) -> Segmenter:
-    """Read imputation means, scaler and centres from a pipeline model; number clusters by monetary."""
-    _, _, scaler, km = model.stages
-    # Mean imputation leaves each column's mean unchanged, so the scaler's
-    # means are also the values imputed for nulls.
-    scaler_means = tuple(float(v) for v in scaler.mean.toArray())
-    stds = tuple(float(v) for v in scaler.std.toArray())
-    scaling = Scaling(scaler_means, stds)
-    centres_z = [tuple(float(v) for v in c) for c in km.clusterCenters()]
-    centres = [scaling.original_point(c) for c in centres_z]
-    ordered = sorted(centres, key=lambda c: (c[2], c[0], c[1]))
-    return Segmenter(scaling, ordered)
-
+def drawn_starts(points: DataFrame, z_columns: list[str], k: int, starts: int, seed: int) -> list[list[tuple[float, ...]]]:
+    """``starts`` sets of ``k`` start centres, each centre one of the distinct ``points``.
 
-def train_segmenter(features: DataFrame, k: int = 4, seed: int = 42, max_rounds: int = 1000) -> tuple[PipelineModel, Segmenter]:
-    """Train with MLlib, then finish Lloyd rounds from its centres until no label changes.
-
-    The finishing rounds make every centre exactly the mean of its members
-    and every member nearest to its own centre, whatever MLlib's stopping
-    point was. Clusters are numbered 1..k by ascending centre monetary value.
+    A point is drawn with a chance that grows with its squared distance to the
+    centres drawn before it. Chance is a hash of the point's ``draw`` column, so the same
+    points give the same centres however they are laid out. Takes ``k`` passes for all sets together.
+    """
+    found: list[list[tuple[float, ...]]] = [[] for _ in range(starts)]
+    for turn in range(k):
+        first = []
+        for s, centres in enumerate(found):
+            number = F.pmod(F.xxhash64("draw", F.lit(seed), F.lit(s), F.lit(turn)), F.lit(1 << 52))
+            # The least of such waiting times belongs to each point with a chance in proportion to its weight.
+            wait = -F.log((number + 1) / F.lit(float(1 << 52)))
+            weight = _nearest_centre(z_columns, centres)["d"] if centres else F.lit(1.0)
+            first.append(F.min(F.when(weight > 0, F.struct((wait / weight).alias("wait"), "draw", *z_columns))).alias(f"s{s}"))
+        row = points.agg(*first).first()
+        for s, centres in enumerate(found):
+            if row[f"s{s}"] is None:
+                raise ValueError(f"k-means needs at least {k} distinct feature points, found {turn}")
+            centres.append(tuple(row[f"s{s}"][z] for z in z_columns))
+    return found
+
+
+def train_segmenter(features: DataFrame, k: int = 4, seed: int = 42, max_rounds: int = 1000, starts: int = 4) -> Segmenter:
+    """A k-means model from the best of several sets of start centres, refined until no label changes.
+
+    After ``TRIAL_ROUNDS`` rounds the set with the least squared error goes on alone.
+    Every centre is exactly the mean of its members
+    and every member nearest to its own centre. Clusters are numbered 1..k by ascending centre monetary value.
+    The same rows give the same model in any layout and partition count.
     Fails rather than return a model with an empty cluster or one that still moves.
     """
-    model = fit_kmeans(features, k, seed)
-    start = segmenter_from_model(model)
-    centres, sizes, rounds, scaling = lloyd(features, start.centres, max_rounds)
-    if rounds >= max_rounds:
-        raise ValueError(f"k-means still changes labels after {rounds} rounds")
-    if len(centres) != k or 0 in sizes:
-        raise ValueError(f"k-means found {sum(n > 0 for n in sizes)} non-empty clusters instead of {k}")
-    ordered = sorted(centres, key=lambda c: (c[2], c[0], c[1]))
-    return model, Segmenter(scaling, ordered)
+    scaling = fit_scaling(features)
+    z_columns = [f"z_{FEATURES[i]}" for i in scaling.used]
+    if not z_columns:
+        raise ValueError(f"k-means needs at least {k} distinct feature points")
+    # Feature values, not customers, take part in the draw; money is exact as text.
+    draw = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FEATURES]).alias("draw")
+    with cached(features.select(draw, *standardized(features, scaling, FEATURES))) as points:
+        tried = refine(points, z_columns, drawn_starts(points, z_columns, k, starts, seed), min(TRIAL_ROUNDS, max_rounds))
+        # Runs that end in the same clusters may differ in the last digits of their error.
+        chosen = min(tried, key=lambda one: (0 in one.sizes, float(f"{one.error:.9e}")))
+        best, = refine(points, z_columns, [chosen.centres], max_rounds)
+    if not best.settled:
+        raise ValueError(f"k-means still changes labels after {max_rounds} rounds")
+    if 0 in best.sizes:
+        raise ValueError(f"k-means found {sum(n > 0 for n in best.sizes)} non-empty clusters instead of {k}")
+    centres = [_to_original(c, scaling, scaling.used) for c in best.centres]
+    return Segmenter(scaling, sorted(centres, key=lambda c: (c[2], c[0], c[1])))
 
 
 def save_segmenter(segmenter: Segmenter, path: str, spark) -> str:

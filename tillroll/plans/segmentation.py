@@ -98,7 +98,7 @@ def kmeans_lloyd_fixed_init(spark: SparkSession, data_dir: str, centroids=DEFAUL
 def train(spark: SparkSession, features: DataFrame, name: str = MODEL_NAME, k: int = 4,
           models_dir: str | None = None) -> kmeans.Segmenter:
     """Train the segmentation model and store it by name, replacing any earlier model."""
-    _, segmenter = kmeans.train_segmenter(features, k, SEED)
+    segmenter = kmeans.train_segmenter(features, k, SEED)
     kmeans.save_segmenter(segmenter, model_path(spark, name, models_dir), spark)
     return segmenter
 
@@ -141,7 +141,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     folder = models_dir or f"{run}/models"
     features_path = f"{run}/rfm_features"
     features = features_table(spark, data_dir, as_of, features_path)
-    _, segmenter = kmeans.train_segmenter(features, 4, SEED)
+    segmenter = kmeans.train_segmenter(features, 4, SEED)
     path = model_path(spark, MODEL_NAME, folder)
     kmeans.save_segmenter(segmenter, path, spark)
     kmeans.save_segmenter(segmenter, path, spark)

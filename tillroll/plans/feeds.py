@@ -101,6 +101,17 @@ def load_transaction_batch(spark: SparkSession, feed: DataFrame, folder: str, mo
     return tables.merged_parquet(spark, target)
 
 
+def load_changing_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Load landed transaction files whose columns differ into ``<folder>/transactions``, keeping every column.
+
+    Files with the same header load together, headers in the order of their first landing. A column
+    that the table lacks is added to it, null for earlier lines. Returns the table.
+    """
+    for feed in files.read_changing_csv(spark, path):
+        load_transaction_batch(spark, feed, folder)
+    return tables.merged_parquet(spark, f"{folder}/transactions")
+
+
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed transaction file: lines read, distinct lines and each cleaning action."""
     feed = tables.transaction_feed(spark, data_dir)
@@ -280,20 +291,27 @@ def product_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("source_file", "lines", "failed_check")
 
 
-def product_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose category text differs between one products file and the last one before it.
+def product_file_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that each products file, archived or current, gives each product.
 
-    Covers the archived files and the current feed in landing order. In each file the last line of
-    a product with a category counts. ``spelling_only`` marks changes of case and spaces alone.
-    The window holds one row per file of a product.
+    In each file the last line of a product with a category counts.
     """
     columns = ["source_file", "line_no", "landed_at", "product_id", "category"]
     lines = tables.read_table(spark, data_dir, tables.PRODUCT_ARCHIVE).select(*columns) \
         .unionByName(tables.product_feed(spark, data_dir).select(*columns))
-    per_file = (lines.withColumn("product_id", parse_key(F.col("product_id")))
-                .where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
-                .groupBy("product_id", "source_file")
-                .agg(F.min("landed_at").alias("landed_at"), F.max_by("category", "line_no").alias("new_category")))
+    return (lines.withColumn("product_id", parse_key(F.col("product_id")))
+            .where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+            .groupBy("product_id", "source_file")
+            .agg(F.min("landed_at").alias("landed_at"), F.max_by("category", "line_no").alias("new_category")))
+
+
+def product_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose category text differs between one products file and the last one before it.
+
+    Covers the archived files and the current feed in landing order. ``spelling_only`` marks changes
+    of case and spaces alone. The window holds one row per file of a product.
+    """
+    per_file = product_file_categories(spark, data_dir)
     earlier = F.lag("new_category").over(Window.partitionBy("product_id").orderBy("landed_at", "source_file"))
     letters = {c: F.lower(F.replace(F.col(c), F.lit(" "), F.lit(""))) for c in ("old_category", "new_category")}
     return (per_file.withColumn("old_category", earlier).where(F.col("old_category") != F.col("new_category"))

@@ -18,7 +18,7 @@ from tillroll.functions.dates import (as_of_date, as_of_timestamp, calendar_days
                                       elapsed_whole_days, first_of_month, parse_timestamp_strict, year_of,
                                       year_range_filter)
 from tillroll.functions.money import REVENUE_TYPE, line_revenue, revenue_sum, share
-from tillroll.operators import ranking, sales
+from tillroll.operators import active, copurchase, ranking, sales
 from tillroll.plans import feeds
 from tillroll.session import checkpoint, job_folder
 from tillroll.sources import files, tables
@@ -32,6 +32,8 @@ REPORT_MOMENT = _dt.datetime(2025, 1, 1, 12, 0, 0)
 STAGED_MOMENT = _dt.datetime(2025, 2, 1, 12, 0, 0)
 # The calendar year of the year-scoped reports.
 REPORT_YEAR = 2024
+# The account that the tills book cash sales on; not one person.
+CASH_SALE_ACCOUNT = 7_100_000_000
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,6 +290,46 @@ def approx_daily_distinct_customers(spark: SparkSession, data_dir: str, rsd: flo
             .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers")))
 
 
+def active_customers_rolling(spark: SparkSession, data_dir: str, window_days: tuple[int, ...] = (7, 30, 90, 365),
+                             summaries: str | None = None) -> DataFrame:
+    """About how many customers were active in the days up to each day, for several lengths of time.
+
+    One summary for each day is stored in ``summaries`` and answers every period; the sales are read once.
+    """
+    target = summaries or f"{job_folder(spark, 'active_customers_rolling')}/daily_customers"
+    files.replace_table(active.daily_customers(_tx(spark, data_dir)), target)
+    return active.active_customers(spark.read.parquet(target), window_days)
+
+
+def also_bought_products(spark: SparkSession, data_dir: str, k: int = 5,
+                         left_out: tuple[int, ...] = (CASH_SALE_ACCOUNT,)) -> DataFrame:
+    """For each product the ``k`` other products that most of its buyers also bought."""
+    return copurchase.also_bought(_tx(spark, data_dir), k, left_out)
+
+
+def category_revenue_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by each product's category on the day of sale and by its latest category.
+
+    A product's categories over time, one for each file that lists it, travel with it as one small
+    array. So every sale meets its product once, and finds the category of its day in the array.
+    """
+    name = F.lower(F.trim(F.regexp_replace("new_category", " +", " "))).alias("category")
+    history = feeds.product_file_categories(spark, data_dir).groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("landed_at", "source_file", name))).alias("versions"))
+    sold = _tx(spark, data_dir).where(F.col("transaction_date").isNotNull()).join(history, "product_id", "left")
+    known = F.filter("versions", lambda v: v["landed_at"] <= F.col("transaction_date"))
+    views = sold.select(first_of_month("transaction_date").alias("month"), line_revenue().alias("revenue"),
+                        F.coalesce(F.get(known, F.size(known) - 1), F.get("versions", F.lit(0)))["category"].alias("then"),
+                        F.get("versions", F.size("versions") - 1)["category"].alias("now")) \
+        .groupBy("month", "then", "now").agg(F.sum("revenue").alias("revenue"))
+    both = views.select("month", F.explode(F.array(
+        F.struct(F.col("then").alias("category"), F.col("revenue").alias("at_sale"), F.lit(None).cast(REVENUE_TYPE).alias("latest")),
+        F.struct(F.col("now").alias("category"), F.lit(None).cast(REVENUE_TYPE).alias("at_sale"), F.col("revenue").alias("latest"))))
+        .alias("view")).select("month", "view.*")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE_TYPE)
+    return both.groupBy("month", "category").agg(total("at_sale").alias("revenue_at_sale"), total("latest").alias("revenue_latest"))
+
+
 def approx_store_line_value_median(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median sale-line value per store, with the exact line count."""
     return (_tx(spark, data_dir).where(F.col("quantity").isNotNull())

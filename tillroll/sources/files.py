@@ -2,6 +2,7 @@
 
 * ``read_csv``          -- header CSV, every column as text or under a given schema
 * ``read_landed_csv``   -- landed CSV files with file name, landing time and line number
+* ``read_changing_csv`` -- the same for files whose columns differ, each bound by its own header
 * ``write_csv``         -- header CSV export, replacing the target
 * ``append_table``      -- add a batch to a Parquet table
 * ``create_table``      -- materialise a result, failing if the table exists
@@ -11,6 +12,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +70,45 @@ def read_landed_csv(spark: SparkSession, path: str, columns: list[str] | None =
     return number_landed_lines(with_file_columns(raw), wanted)
 
 
+def read_changing_csv(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Landed header CSV files whose columns differ in order and number, as feed lines.
+
+    Gives one DataFrame for each distinct header, in the order in which the headers first landed:
+    ``source_file``, ``line_no``, ``landed_at`` and the header's columns as text, each value under the column
+    that its own file's header names. Empty text becomes null, other text stays as it is. A line
+    with more or fewer fields than its header fails the read.
+
+    Files may be split anywhere between lines for reading. A ``source_file`` folder for each file
+    (``source_file=<name>/``) gives its name, else the file's own name does; likewise a column
+    ``line_no`` numbers the lines, else their place does. Quoted line breaks are not supported.
+    """
+    text = spark.read.text(path).where(F.trim("value") != "")
+    tagged = with_file_columns(text) if "source_file" not in text.columns else \
+        with_file_columns(text.withColumnRenamed("source_file", "__name")).drop("source_file") \
+        .withColumnRenamed("__name", "source_file")
+    # Numbering stores the lines once; headers, one small row for each file, come from that copy.
+    lines = number_landed_lines(tagged, ["__path", "value"])
+    headers = lines.where(F.col("line_no") == 1).select("__path", F.col("value").alias("header"))
+    first = lines.where(F.col("line_no") == 1).groupBy("value") \
+        .agg(F.min(F.struct("landed_at", "source_file")).alias("first")).orderBy("first").collect()
+    data = lines.where(F.col("line_no") > 1).join(headers, "__path")
+    return [_bound(data, row["value"]) for row in first]
+
+
+def _bound(data: DataFrame, header: str) -> DataFrame:
+    """The lines under one header, with its columns."""
+    names = next(csv.reader([header]))
+    if len(set(names)) < len(names):
+        raise ValueError(f"landed files name a column twice: {header}")
+    fields = F.from_csv("value", ", ".join(f"`{n.replace('`', '``')}` string" for n in names),
+                        {"escape": '"', "mode": "FAILFAST"})
+    own = lambda name: F.nullif(F.col("f").getField(name), F.lit(""))
+    number = own("line_no").cast("bigint") if "line_no" in names else F.col("line_no") - 1
+    return data.where(F.col("header") == header).select("source_file", "line_no", "landed_at", fields.alias("f")).select(
+        "source_file", number.alias("line_no"), "landed_at",
+        *[own(n).alias(n) for n in names if n not in ("source_file", "line_no", "landed_at")])
+
+
 def with_file_columns(raw: DataFrame) -> DataFrame:
     """Add the landed file's name, landing time and split offset to rows read from files."""
     return raw.select(

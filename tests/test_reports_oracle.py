@@ -17,7 +17,7 @@ EXACT = [
     "monthly_revenue", "store_daily_revenue", "channel_revenue_share", "customer_lifetime_summary",
     "inter_purchase_gaps", "cohort_retention_monthly", "repeat_customer_rate_by_month",
     "new_vs_returning_revenue_by_month", "customer_revenue_by_year", "dormant_customers",
-    "latest_transactions_summary",
+    "latest_transactions_summary", "also_bought_products", "category_revenue_restated",
 ]
 
 ORDERED = ["top_percent_customers", "latest_transaction_per_customer"]

@@ -88,6 +88,23 @@ def test_customer_batch_failing_a_gate_loads_nothing(spark, scratch_dir, text):
     assert [(r["source_file"], r["customer_id"]) for r in table.collect()] == [("good.csv", 7)]
 
 
+def test_every_rejected_file_and_all_duplicates_are_logged(spark, scratch_dir, caplog):
+    caplog.set_level("INFO")
+    landing = _land(f"{scratch_dir}/in", "a.csv", "customer_id,name,email\n1,Ann,ann@example\n")
+    _land(landing, "b.csv", "customer_id,name,email\n2,Bo,bo@example\n")
+    _land(landing, "c.csv", "customer_id,name,email\n3,Cy,cy@example.com\n3,Cy,cy@example.com\n4,Di,di@example.com\n")
+    columns = ["customer_id", "name", "email"]
+    feeds.load_customer_batches(spark, files.read_landed_csv(spark, landing, columns), f"{scratch_dir}/out")
+    assert {"customers batch a.csv rejected: email format", "customers batch b.csv rejected: email format",
+            "customers batch c.csv loaded: 2 lines, 1 duplicates removed"} <= set(caplog.messages)
+
+    landing = _land(f"{scratch_dir}/products", "p1.csv", "product_id,product_name,category\n5,A,X\n5.0,A,X\n")
+    _land(landing, "p2.csv", "product_id,product_name,category\n6,A,X\n6,A,X\n")
+    columns = ["product_id", "product_name", "category"]
+    feeds.load_product_batches(spark, files.read_landed_csv(spark, landing, columns), f"{scratch_dir}/out")
+    assert {f"products batch {name} rejected: repeated product id" for name in ("p1.csv", "p2.csv")} <= set(caplog.messages)
+
+
 def test_product_load_fills_defaults_and_rejects_repeated_ids(spark, scratch_dir):
     landing = _land(f"{scratch_dir}/in", "p1.csv", PRODUCTS_CSV)
     _land(landing, "p2.csv", "product_id,product_name,category\n5,A,X\n5.0,A,X\n")

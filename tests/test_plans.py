@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.plans import feeds, merges, reports
+from tillroll.plans import feeds, mart, merges, reports
+from tillroll.plans.sql import statement
+
+from oracle import assert_same
 
 
 def _plan(df) -> str:
@@ -52,3 +55,13 @@ def test_cleaning_runs_in_generated_code(spark, sf001):
     df.collect()
     executed = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in executed or "*(" in executed
+
+
+def test_reports_take_a_database_and_buckets_save_the_shuffle(spark, sf001):
+    database = mart.name_tables(spark, sf001, buckets=8)
+    revenue = reports.customer_revenue(spark, database)
+    assert "Exchange" not in _plan(revenue)
+    assert_same(revenue, sf001, statement("customer_revenue"))
+    assert_same(reports.category_revenue_by_year(spark, database), sf001, statement("category_revenue_by_year"))
+    mart.name_tables(spark, sf001, database, buckets=4)  # replaces the tables
+    assert_same(reports.customer_revenue(spark, database), sf001, statement("customer_revenue"))

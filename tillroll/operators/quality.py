@@ -127,16 +127,20 @@ def product_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.join(passing, "source_file", "left_semi"), report
 
 
-def log_rejections(report: DataFrame, kind: str) -> dict[str, int]:
-    """Log how many batches each check rejected, with the first one's name; returns the counts.
+def log_batches(report: DataFrame, kind: str) -> None:
+    """Log every batch by its file: the failed check of a rejected one, the lines of a loaded one.
 
-    The report itself names every rejected file.
+    ``report`` has a row for each landed file; they pass through the driver a few at a time.
     """
-    rejected = (report.where(F.col("failed_check").isNotNull()).groupBy("failed_check")
-                .agg(F.count(F.lit(1)).alias("files"), F.min("source_file").alias("first")).collect())
-    for row in rejected:
-        log.warning("%d %s batches rejected, from %s on: %s", row["files"], kind, row["first"], row["failed_check"])
-    return {row["failed_check"]: row["files"] for row in rejected}
+    counts = [F.col(c) if c in report.columns else F.lit(None).alias(c) for c in ("lines", "duplicates_removed")]
+    for row in report.select("source_file", "failed_check", *counts).orderBy("source_file").toLocalIterator():
+        if row["failed_check"] is not None:
+            log.warning("%s batch %s rejected: %s", kind, row["source_file"], row["failed_check"])
+        elif row["duplicates_removed"] is not None:
+            log.info("%s batch %s loaded: %d lines, %d duplicates removed",
+                     kind, row["source_file"], row["lines"] - row["duplicates_removed"], row["duplicates_removed"])
+        else:
+            log.info("%s batch %s loaded: %d lines", kind, row["source_file"], row["lines"])
 
 
 def require_populated(df: DataFrame, column: str) -> None:

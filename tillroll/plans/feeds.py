@@ -223,16 +223,14 @@ def load_customer_batches(spark: SparkSession, feed: DataFrame, folder: str, on_
     """Validate, de-duplicate and load customer batches (one per landed file).
 
     Required fields are checked before de-duplication, emails after; a failing
-    batch is rejected whole and logged with its file and check. How many
-    duplicate lines were removed is logged (``customer_load_log`` has them by file). Each passing batch is staged as
+    batch is rejected whole and logged with its file and check; of the others, the
+    duplicate lines removed are logged (``customer_load_log`` gives the same as a table). Each passing batch is staged as
     header CSV (replacing its earlier staging) and appended to
     ``<folder>/customers``, where customer_id is required. Returns the table.
     """
     kept, report = quality.customer_batches(feed, on_missing)
     with cached(report) as report:
-        quality.log_rejections(report, "customers")
-        loaded = report.where(F.col("failed_check").isNull()).agg(F.count("*"), F.sum("duplicates_removed")).first()
-        log.info("customers: %d files pass, %d duplicate lines removed", loaded[0], loaded[1] or 0)
+        quality.log_batches(report, "customers")
         schema = T.StructType([T.StructField("source_file", T.StringType(), False), *CUSTOMERS_SCHEMA.fields])
         with cached(kept.select("source_file", "customer_id", "name", "email")) as rows:
             typed = files.load_typed(rows, schema)
@@ -276,7 +274,7 @@ def load_product_batches(spark: SparkSession, feed: DataFrame, folder: str, mode
     """Clean product batches, reject those with a repeated id, stage and append the rest to ``products``."""
     lines = cleaning.product_lines(feed)
     kept, report = quality.product_batches(lines)
-    quality.log_rejections(report, "products")
+    quality.log_batches(report, "products")
     schema = T.StructType([T.StructField("source_file", T.StringType(), False), *PRODUCTS_SCHEMA.fields])
     with cached(kept.select("source_file", "product_id", "product_name", "category")) as rows:
         typed = files.load_typed(rows, schema)

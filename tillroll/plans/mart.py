@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue
 from tillroll.operators import datedim, quality
-from tillroll.plans import feeds, merges
+from tillroll.plans import feeds, merges, reports
 from tillroll.session import checkpoint
 from tillroll.sources import tables
 
@@ -42,6 +42,24 @@ def sales_mart_build(spark: SparkSession, data_dir: str, database: str | None =
     return spark.table(f"`{database}`.sales")
 
 
+def name_tables(spark: SparkSession, data_dir: str, database: str | None = None, buckets: int = 64) -> str:
+    """Store the sales and products of ``data_dir`` as tables of ``database``, sales bucketed by customer.
+
+    Every report then takes the database's name in the place of a folder. Returns the name; without one, a new
+    database is made.
+    """
+    database = database or f"retail_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    tables.save_table(tables.transactions(spark, data_dir), database, tables.TRANSACTIONS, "customer_id", buckets)
+    tables.save_table(tables.products(spark, data_dir), database, tables.PRODUCTS)
+    return database
+
+
+def customer_revenue_by_bucket(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Revenue per customer from the named sales table, bucket by bucket, without a shuffle."""
+    return reports.customer_revenue(spark, name_tables(spark, data_dir, database))
+
+
 def sales_with_details(lines: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Each sale line once, with its customer, product, date key and revenue.
 

@@ -31,7 +31,7 @@ def apply_batches(spark: SparkSession, feed: DataFrame, folder: str, handler) ->
 def _report(spark: SparkSession, folder: str, kind: str, rejected) -> None:
     rows = rejected(spark, folder)
     if rows is not None:
-        quality.log_rejections(rows, kind)
+        quality.log_batches(rows, kind)
 
 
 def apply_customer_files(spark: SparkSession, data_dir: str, folder: str) -> str:

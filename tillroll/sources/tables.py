@@ -24,9 +24,26 @@ TRANSACTION_COLUMNS = ["customer_id", "product_id", "quantity", "price", "transa
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table by name; ``data_dir`` is a folder of Parquet tables or a database of the session's catalog."""
+    if "/" not in data_dir and spark.catalog.databaseExists(data_dir):
+        return spark.table(f"`{data_dir}`.`{name}`")
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def save_table(df: DataFrame, database: str, name: str, bucket_by: str | None = None, buckets: int = 64) -> None:
+    """Create or replace a named table of the session's catalog.
+
+    With ``bucket_by``, rows are stored in ``buckets`` by that column, and grouping or joining by it
+    then needs no shuffle. Large buckets are written by several tasks, but Spark reads each in one:
+    choose so many that the column's most frequent value still fits a task, or don't bucket by it.
+    """
+    if bucket_by:
+        df.hint("rebalance", bucket_by).write.mode("overwrite").bucketBy(buckets, bucket_by) \
+            .saveAsTable(f"`{database}`.`{name}`")
+    else:
+        df.write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: one row per stored sale line, repeats included."""
     df = read_table(spark, data_dir, TRANSACTIONS)

@@ -18,6 +18,7 @@ CUSTOMER_FEED = "customer_feed"
 PRODUCT_FEED = "product_feed"
 PRODUCT_ARCHIVE = "product_archive"
 TRANSACTION_FEED = "txn_feed"
+MEMBER_FORMS = "member_forms"
 
 TRANSACTION_COLUMNS = ["customer_id", "product_id", "quantity", "price", "transaction_date",
                        "store_code", "channel", "receipt_no"]

@@ -196,3 +196,11 @@ def test_stages_treat_rows_with_repeated_or_null_ids_as_documents(spark):
     assert sorted(r.text for r in mixed) == sorted(t for _, t in texts)
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "m n o p q r"), (3, "a b C d e f"), (7, "g h i j k l")]
+
+
+def test_the_mix_does_not_depend_on_how_documents_are_stored(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").drop("extra")
+    docs = docs.union(docs.limit(20))
+    mixes = [sorted((r.doc_id, r.n) for r in corpus_pipeline.mix_sources(spark, docs.repartition(n, "n_chars"), "")
+                    .groupBy("doc_id").agg(F.count("*").alias("n")).collect()) for n in (2, 7)]
+    assert mixes[0] == mixes[1]

@@ -89,6 +89,13 @@ def _rounded(rated: DataFrame) -> DataFrame:
             _round_bucket, "source string, doc_id long, size long, source_size long, target double, copies long")
 
 
+def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``doc_id``, ``source`` and ``size``, the words of the whole text, of each document; stored."""
+    return stored(docs.select(
+        F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often to take each document: ``doc_id, size, source_size, target, copies``.
 
@@ -101,9 +108,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     unique; equal ones are mixed as separate documents. Reruns give the same copies. An empty table
     gives no rows. Other columns are ignored.
     """
-    sized = stored(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    return mix_counted(word_counts(docs, id_col, text_col, source_col))
+
+
+def mix_counted(sized: DataFrame) -> DataFrame:
+    """The same for a stored table of ``word_counts``."""
     sized = sized.withColumn("class", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0))
     classes = stored(sized.groupBy("source", "class").agg(F.sum("size").alias("words"), F.count("*").alias("documents")))
     common = F.col("documents") >= BUCKET

@@ -61,8 +61,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of secrets of each fixed format, their digest, and all spans."""
-    docs = _read(spark, data_dir, "documents")
-    docs = docs.select("doc_id", secret_scan.find_secrets(spark, secret_scan.word_ranks(docs), "text").alias("found"))
+    docs = secret_scan.find_secrets(_read(spark, data_dir, "documents"), keep=["doc_id"]).withColumnRenamed("secrets", "found")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import jaccard, language, mixing, pieces, secret_scan
 from tillroll.llm.shared import stored
+from tillroll.operators.ranking import running_totals
 from tillroll.session import job_folder, table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -31,8 +32,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` of their own, stored so that it never changes: ids may be repeated or null."""
-    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")))
+    """The documents with a ``row_key`` of their own, stored so that it never changes: ids may be repeated or null.
+
+    The key depends on how the rows lie in files; ``content``, a hash of the row, does not, and decides wherever order matters.
+    """
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key"), F.xxhash64(*COLUMNS).alias("content")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,23 +46,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         .where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
     linked = stored(linked)
     members = linked.union(linked.select("group", "group").distinct())
-    kept = members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("group") \
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    kept = members.join(keyed.select("row_key", "doc_id", "content"), "row_key").groupBy("group") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content", "row_key")).alias("first")).select("first.row_key")
     dropped = members.select("row_key").join(kept, "row_key", "left_anti")
     return keyed.join(dropped, "row_key", "left_anti").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
-    return docs.withColumn("text", secret_scan.mask_secrets(spark, secret_scan.word_ranks(docs), "text")) \
-        .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return secret_scan.mask_secrets(docs, COLUMNS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of all words."""
+    """Repeat or leave out documents so that each source has its share of all words.
+
+    Documents are numbered in the order of their content, so that the same ones give the same mix however they are stored.
+    """
     keyed = _keyed(docs)
-    copies = mixing.mix(keyed, id_col="row_key").where("copies > 0") \
-        .select(F.col("doc_id").alias("row_key"), F.expr("explode(sequence(1, int(copies)))").alias("copy"))
+    counted = mixing.word_counts(keyed, id_col="row_key").withColumnRenamed("doc_id", "row_key")
+    numbered = running_totals(counted.join(keyed.select("row_key", "content"), "row_key"), [F.col("content"), F.col("row_key")])[0]
+    numbered = stored(numbered.select("row_key", F.col("position").alias("doc_id"), "source", "size"))
+    copies = mixing.mix_counted(numbered.drop("row_key")).where("copies > 0") \
+        .select("doc_id", F.expr("explode(sequence(1, int(copies)))").alias("copy")) \
+        .join(numbered.select("doc_id", "row_key"), "doc_id").select("row_key", "copy")
     return keyed.join(copies, "row_key").select(*COLUMNS)
 
 

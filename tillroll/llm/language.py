@@ -63,16 +63,20 @@ class LanguageModel:
 
 
 class WordRows(dict):
-    """Rows of a table of word scores, filled as words turn up and emptied when full."""
+    """Rows of a table of word scores, filled as words turn up and emptied when full.
 
-    def __init__(self, model: LanguageModel, capacity: int = 400_000):
+    It is full with ``capacity`` words or ``letters`` characters in them: without spaces, a line is one word.
+    """
+
+    def __init__(self, model: LanguageModel, capacity: int = 100_000, letters: int = 4_000_000):
         super().__init__()
-        self.model = model
+        self.model, self.letters, self.held = model, letters, 0
         self.table = np.zeros((capacity, max(1, len(model.languages))), np.float32)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
         self.table[row] = self.model.score(word)
+        self.held += len(word)
         return row
 
     def total(self, words: list[str]) -> np.ndarray:
@@ -80,8 +84,9 @@ class WordRows(dict):
         step = len(self.table) // 4
         for start in range(0, len(words) if self.model.languages else 0, step):
             part = words[start:start + step]
-            if len(self) + len(part) > len(self.table):
+            if len(self) + len(part) > len(self.table) or self.held > self.letters:
                 self.clear()
+                self.held = 0
             rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
             out += self.table[rows].sum(axis=0, dtype=np.float64)
         return out

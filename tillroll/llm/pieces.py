@@ -63,8 +63,8 @@ class PieceCodec:
         self.surface = [surface[i] for i in range(size)]
         self.controls = {i for i in special if model.is_control(i)}
         self.byte_ids = byte_ids
-        self.words = _Cache(self._word, 300_000)
-        self.pairs = _Cache(self._compatible, 400_000)
+        self.words = _Cache(self._word, 150_000)
+        self.pairs = _Cache(self._compatible, 200_000)
         self.shorter = _Cache(self._shorter, size)
 
     # encoding
@@ -166,13 +166,18 @@ _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 class _Cache(dict):
-    """Remembers a function's results, and starts afresh when it holds ``size`` of them."""
+    """Remembers a function's results, and starts afresh when it holds ``size`` of them.
+
+    Keys of over 64 characters, such as lines without spaces, are not remembered, so its memory is bounded.
+    """
 
     def __init__(self, function, size: int):
         super().__init__()
         self.function, self.size = function, size
 
     def __missing__(self, key):
+        if len(key) > 64:
+            return self.function(key)
         if len(self) >= self.size:
             self.clear()
         value = self[key] = self.function(key)

@@ -168,7 +168,7 @@ _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 class _Cache(dict):
     """Remembers a function's results, and starts afresh when it holds ``size`` of them.
 
-    Keys of over 64 characters, such as lines without spaces, are not remembered, so its memory is bounded.
+    Texts of over 64 characters, such as lines without spaces, are not remembered, so its memory is bounded.
     """
 
     def __init__(self, function, size: int):
@@ -176,7 +176,7 @@ class _Cache(dict):
         self.function, self.size = function, size
 
     def __missing__(self, key):
-        if len(key) > 64:
+        if isinstance(key, str) and len(key) > 64:
             return self.function(key)
         if len(self) >= self.size:
             self.clear()

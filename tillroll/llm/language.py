@@ -93,8 +93,9 @@ class WordRows(dict):
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def _words(text: pa.Array) -> pa.Array:
-    return pa.array([_WORD.findall(x.lower()) if x else [] for x in text.to_pylist()], pa.list_(pa.string()))
+def _words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in portions(batches):
+        yield pa.array([_WORD.findall(x.as_py().lower()) if x.is_valid else [] for x in batch], pa.list_(pa.string()))
 
 
 def fit(docs: DataFrame, max_documents: int = 2000, max_words: int = 20_000, max_grams: int = 5_000,
@@ -160,5 +161,6 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
             found = [loaded(shared).predict(x.as_py()) for x in batch]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
+        loaded(shared).seen = None
 
     return predict(text)

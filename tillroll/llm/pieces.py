@@ -67,6 +67,11 @@ class PieceCodec:
         self.pairs = _Cache(self._compatible, 200_000)
         self.shorter = _Cache(self._shorter, size)
 
+    def forget(self) -> None:
+        """Empty the caches, so that an idle process holds little memory."""
+        for cache in (self.words, self.pairs, self.shorter):
+            cache.clear()
+
     # encoding
 
     def encode(self, text: str | None) -> bytes:
@@ -229,5 +234,6 @@ def _column(spark: SparkSession, model_file: str, column: Column | str, kind: st
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in portions(batches):
             yield pa.array([method(loaded(shared), x.as_py()) for x in batch], arrow_kind)
+        loaded(shared).forget()
 
     return apply(column)

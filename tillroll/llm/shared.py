@@ -41,7 +41,11 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def portions(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
-    """The same rows in small batches, so that a task holds the results of few long texts at a time."""
+    """The same rows in small batches, so that a task holds the results of few long texts at a time.
+
+    After the last one, memory that Arrow keeps for later use goes back to the system: the process may idle for long.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch[start:start + rows]
+    pa.default_memory_pool().release_unused()

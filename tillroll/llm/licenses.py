@@ -119,7 +119,8 @@ def license_spans(docs: DataFrame, coverage: float = 0.6, drift: int = 3, id_col
 
     ``start`` and ``stop`` are the first and last word of the span, counted from 0. Phrases must
     match completely (``exact``, score 1). Of a notice, the share ``coverage`` of its runs must be
-    found, on diagonals at most ``drift`` words apart from one to the next; the share is the score.
+    found, on diagonals at most ``drift`` words apart from one to the next; the share is the score. A run
+    that is repeated counts once, and the span may be at most twice as long as the notice.
     Notices that differ by a word, such as "NonCommercial", are told apart by it.
     Rows with equal or null ids are documents of their own. Null, empty and short texts have no spans; repeated passages give a span each. Each span is one
     row, so a document may have several, also of one label. Other columns are ignored.
@@ -130,7 +131,8 @@ def license_spans(docs: DataFrame, coverage: float = 0.6, drift: int = 3, id_col
         .where(F.col("run") == F.col("template_run"))
     votes = stored(hits.withColumn("diagonal", F.col("pos") - F.col("template_pos")) \
         .groupBy("row", "doc_id", "telling", "template", "label", "exact", "length", "diagonal") \
-        .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop")))
+        .agg(F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop"),
+             F.array_sort(F.collect_set("template_pos")).alias("places")))
     whole = votes.where("exact and votes = length").select(
         "doc_id", "label", "exact", "start", (F.col("stop") + RUN - 1).alias("stop"), F.lit(1.0).alias("score"))
 
@@ -139,9 +141,9 @@ def license_spans(docs: DataFrame, coverage: float = 0.6, drift: int = 3, id_col
         .withColumn("gap", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > drift, F.lit(True))) \
         .withColumn("band", F.sum(F.col("gap").cast("int")).over(along)) \
         .groupBy("row", "doc_id", "telling", "template", "label", "exact", "length", "band") \
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"),
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"),
              F.min("diagonal").alias("first"), (F.max("diagonal") + F.col("length") + RUN - 2).alias("last"))
-    near = merged.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("length"))) \
-        .where(F.col("score") >= coverage).where(_told_apart()) \
+    near = merged.withColumn("score", F.col("votes") / F.col("length")) \
+        .where(F.col("score") >= coverage).where(F.col("stop") - F.col("start") < 2 * F.col("length")).where(_told_apart()) \
         .select("doc_id", "label", "exact", "start", (F.col("stop") + RUN - 1).alias("stop"), "score")
     return whole.unionByName(near)

@@ -15,11 +15,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+# Nothing in it is read twice: an unclosed tag reaches to the end of the page, an unclosed quote is a character.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+                  re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
+#: A table cell: its text, and how many columns and rows it spans.
+Cell = tuple[str, int, int]
+WIDEST = 40
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template noscript iframe noembed noframes title datalist object video audio "
@@ -97,6 +103,9 @@ def parse(html: str) -> Element:
         if not found:
             stack[-1].children.append(html[at:])
             break
+        if found[4] == "":
+            stack[-1].children.append(html[at:])
+            break
         if found.start() > at:
             stack[-1].children.append(html[at:found.start()])
         at = found.end()
@@ -115,7 +124,7 @@ def parse(html: str) -> Element:
         if element.foreign and found[3].endswith("/"):
             continue
         if tag in RAW:
-            close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+            close = re.compile(f"</{tag}[^>]*+(?:>|\\Z)", re.I).search(html, at)
             element.children.append(html[at:close.start() if close else end])
             at = close.end() if close else end
         elif tag not in VOID:
@@ -176,7 +185,7 @@ def render(html: str | None) -> str | None:
         return None
     pages = [_Page()]
     lists: list[list] = []
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[Cell]]] = []
     preformatted = 0
     todo: list[tuple[Element | str, bool]] = [(parse(html), False)]
     while todo:
@@ -219,7 +228,7 @@ def render(html: str | None) -> str | None:
             cell = pages.pop().result()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((cell, _span(node, "colspan", 1000), _span(node, "rowspan", 65534)))
             continue
         if tag == "text" and node.foreign:
             page.end_line()
@@ -237,17 +246,58 @@ def render(html: str | None) -> str | None:
     return pages[0].result()
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines, cells of one column starting at the same place."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
-    widths = [max(len(line) for row in cells if k < len(row) for line in row[k])
-              for k in range(max(map(len, cells), default=0))]
-    lines = []
-    for row in cells:
-        for k in range(max(map(len, row))):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(width)
-                                   for cell, width in zip(row, widths)).rstrip())
-    return lines
+def _span(cell: Element, name: str, most: int) -> int:
+    value = cell.attribute(name) or "1"
+    return min(max(int(value[:9]), 1), most) if value.isdecimal() else 1
+
+
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, list[str], bool]]]:
+    """Per row its cells' first column, lines, and whether they span one column; cells from rows above keep their place."""
+    placed, above = [], []
+    for number, row in enumerate(rows):
+        above = sorted(span for span in above if span[2] > number)
+        column, k, line, spans = 0, 0, [], []
+        for text, across, down in row:
+            while k < len(above) and above[k][0] <= column:
+                column = max(column, above[k][1])
+                k += 1
+            line.append((column, text.split("\n"), across == 1))
+            if down > 1:
+                spans.append((column, column + across, number + down))
+            column += across
+        above += spans
+        placed.append(line)
+    return placed
+
+
+def _aligned(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells as lines, cells of one column starting at the same place.
+
+    Cells longer than ``WIDEST`` don't widen their column, so that one of them does not fill all rows with blanks.
+    """
+    placed = _placed(rows)
+    widths: dict[int, int] = {}
+    for row in placed:
+        for column, lines, single in row:
+            widest = max(map(len, lines))
+            widths[column] = max(widths.get(column, 0), widest if single and widest <= WIDEST else 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = at
+        at += widths[column] + 2
+    out = []
+    for row in placed:
+        if not any(any(lines) for _, lines, _ in row):
+            continue
+        for k in range(max(len(lines) for _, lines, _ in row)):
+            parts, length = [], 0
+            for column, lines, _ in row:
+                text = lines[k] if k < len(lines) else ""
+                blanks = min(max(starts[column] - length, 2 if length and text else 0), 2 * WIDEST)
+                parts += [" " * blanks, text]
+                length += blanks + len(text)
+            out.append("".join(parts).rstrip())
+    return out
 
 
 @F.arrow_udf(StringType())

@@ -60,6 +60,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bound_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let Spark hand rows to Python in batches of at most ``size``, unless the session sets a limit itself.
+
+    Spark's own limit is a number of rows, which long texts turn into hundreds of megabytes on both sides.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, size)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while a block uses it several times (memory, spilling to disk).

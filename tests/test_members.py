@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 
 import pyarrow.parquet as pq
@@ -58,3 +59,19 @@ def test_a_long_chain_is_one_group(spark):
     links = spark.createDataFrame([((k * 37) % 101, ((k + 1) * 37) % 101) for k in range(100)] + [(500, 501)], "a long, b long")
     found = dict(map(tuple, linking.groups(links).collect()))
     assert found == {k: 0 for k in range(101)} | {500: 500, 501: 500}
+
+
+def test_every_pair_of_short_names_within_two_edits_is_found(spark):
+    names = ["".join(letters) for size in range(7) for letters in itertools.product("ab", repeat=size)] + ["abcdefghij", "cdefghij", "abcdefghijkl", "bcdxefghij"]
+    rows = spark.createDataFrame([(k, name, "one key") for k, name in enumerate(names)], "id long, name string, key string")
+    found = {tuple(sorted(pair)) for pair in linking.similar_names(rows).collect()}
+    assert found == {(i, k) for k in range(len(names)) for i in range(k) if _edits(names[i], names[k]) <= 2}
+
+
+def test_parts_of_names_are_not_broadcast(spark, scratch_dir, capsys):
+    """Size estimates miss how many rows the parts of names make, which must not all meet in one process."""
+    rows = spark.createDataFrame([(k, f"name {k}", "one key") for k in range(50)], "id long, name string, key string")
+    rows.write.parquet(f"{scratch_dir}/names")
+    linking.similar_names(spark.read.parquet(f"{scratch_dir}/names")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "slot" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]

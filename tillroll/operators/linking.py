@@ -8,28 +8,42 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint
 
 
-def _without_one(text: Column) -> Column:
-    """The text and all texts that deleting one of its characters gives."""
-    shorter = F.transform(F.sequence(F.lit(1), F.length(text)),
-                          lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
-    return F.when(F.length(text) > 0, F.concat(F.array(text), shorter)).otherwise(F.array(text))
+def _third(size: Column, number: int) -> Column:
+    """Where the given third of a text of ``size`` characters starts, from 0."""
+    return F.floor(size * number / 3).cast("int")
+
+
+def _slots(shorter: int, shifts: range) -> list[Column]:
+    """A hash of each third of a ``name`` that is ``shorter`` by some characters, as found here at each of the shifts."""
+    size = F.length("name") - shorter
+    found = []
+    for number in range(3):
+        start, end = _third(size, number), _third(size, number + 1)
+        for shift in shifts:
+            inside = (size >= 0) & (start + shift >= 0) & (end + shift <= F.length("name"))
+            found.append(F.when(inside, F.xxhash64("key", size, F.lit(number), F.substring("name", start + shift + 1, end - start))))
+    return found
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of ``id`` whose ``name`` is at most two edits apart and whose ``key`` is equal.
 
-    Two such names have a text in common that each gives after at most two deletions. All these
-    texts are the index, together with the key; only names that meet there are compared. Equal
+    Two edits leave one third of a name as it was. The other name, if it isn't the shorter one, has that
+    third at the same place or so near that both sides of it need no more than two edits. Only
+    names that meet by a third, together with the key, are compared. Equal
     names under one key count as one, so many copies of a record make one link each.
     """
     named = names.where(F.col("key").isNotNull() & F.col("name").isNotNull())
     kinds = checkpoint(named.groupBy("key", "name").agg(F.min("id").alias("kind")))
-    index = kinds.select("key", "name", "kind", F.explode(_without_one(F.col("name"))).alias("once")) \
-        .select("key", "name", "kind", F.explode(_without_one(F.col("once"))).alias("variant")) \
-        .select("key", "name", "kind", F.xxhash64("key", "variant").alias("slot")).distinct()
-    side = lambda s: index.select("slot", F.col("key").alias(f"key_{s}"), F.col("name").alias(f"name_{s}"), F.col("kind").alias(s))
-    near = side("a").join(side("b"), "slot").where(
-        (F.col("key_a") == F.col("key_b")) & (F.col("name_a") < F.col("name_b"))
+
+    def side(s: str, slots: list[Column]) -> DataFrame:
+        return kinds.select(F.explode(F.array_compact(F.array(*slots))).alias("slot"), F.col("key").alias(f"key_{s}"),
+                            F.col("name").alias(f"name_{s}"), F.col("kind").alias(s))
+
+    longer = side("b", _slots(0, range(-1, 2)) + _slots(1, range(2)) + _slots(2, range(3)))
+    # Size estimates leave out what exploding adds, so Spark might broadcast a side that is too large for it.
+    near = side("a", _slots(0, range(1))).hint("merge").join(longer, "slot").where(
+        (F.col("key_a") == F.col("key_b")) & (F.col("name_a") != F.col("name_b"))
         & (F.levenshtein("name_a", "name_b") <= 2)).select("a", "b")
     copies = named.join(kinds, ["key", "name"]).where("id <> kind").select(F.col("kind").alias("a"), F.col("id").alias("b"))
     return near.union(copies).distinct()

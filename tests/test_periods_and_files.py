@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tillroll.operators import active, copurchase
 from tillroll.plans import feeds
@@ -70,3 +73,35 @@ def test_a_line_that_does_not_fit_its_header_fails(spark, scratch_dir):
     _land(scratch_dir, "a.csv", "x,y\n1,2\n3\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         files.read_changing_csv(spark, scratch_dir)[0].collect()
+
+
+def test_pairs_of_products_are_not_shuffled(spark, monkeypatch):
+    """A basket goes to the tasks that count its pairs as few parts, not as all pairs of its products."""
+    grouped, parts = GroupedData.applyInArrow, []
+
+    def seen(self, func, schema):
+        parts.append(self._df)
+        return grouped(self, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", seen)
+    tx = spark.range(10).selectExpr("id as customer_id", "explode(sequence(1L, 60L)) as product_id")
+    found = copurchase.also_bought(tx, k=2, leaders=4)
+    assert parts[0].count() == 10 * 4
+    assert found.where("common_buyers = 10").count() == 60 * 2
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 10_000])
+def test_pairs_counted_in_portions(monkeypatch, at_once):
+    monkeypatch.setattr(copurchase, "PAIRS", at_once)
+    pick = random.Random(5)
+    baskets = [sorted(pick.sample(range(30), pick.randint(2, 12))) for _ in range(80)]
+    part = pa.table({"block": pa.array([1] * 80, pa.int64()), "basket": pa.array(baskets, pa.list_(pa.int64()))})
+    common = Counter((one, other) for basket in baskets for one in basket for other in basket if one % 3 == 1 and other < one)
+    wanted = []
+    for swap in (False, True):
+        best: dict[int, list] = {}
+        for (one, other), n in common.items():
+            best.setdefault(other if swap else one, []).append((-n, one if swap else other))
+        wanted += [(one, other, -n) for one, rows in best.items() for n, other in sorted(rows)[:4]]
+    found = copurchase._best_of_block(part, 3, 4).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == sorted(wanted)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import jaccard, language, mixing, pieces, secret_scan
 from tillroll.llm.shared import stored
 from tillroll.operators.ranking import running_totals
-from tillroll.session import bound_batches, job_folder, table_path
+from tillroll.session import bound_batches, drop_shuffles, job_folder, table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -26,6 +26,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Their ``lang`` stays null if no document has a label to learn from.
     """
     bound_batches(spark)
+    drop_shuffles(spark)
     found = docs.where(F.col("text").rlike(r"\p{L}")) \
         .select(*COLUMNS, language.identify(spark, language.fit(docs), "text").alias("found"))
     known = F.when(F.col("found.lang") != language.UNDETERMINED, F.col("found.lang"))
@@ -43,10 +44,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     bound_batches(spark)
+    drop_shuffles(spark)
     keyed = _keyed(docs)
     linked = jaccard.jaccard_components(keyed, words=5, percent=80, id_col="row_key") \
         .where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
-    linked = stored(linked)
     members = linked.union(linked.select("group", "group").distinct())
     kept = members.join(keyed.select("row_key", "doc_id", "content"), "row_key").groupBy("group") \
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content", "row_key")).alias("first")).select("first.row_key")
@@ -57,6 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
     bound_batches(spark)
+    drop_shuffles(spark)
     return secret_scan.mask_secrets(docs, COLUMNS).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -65,6 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents are numbered in the order of their content, so that the same ones give the same mix however they are stored.
     """
+    drop_shuffles(spark)
     keyed = _keyed(docs)
     counted = mixing.word_counts(keyed, id_col="row_key").withColumnRenamed("doc_id", "row_key")
     numbered = running_totals(counted.join(keyed.select("row_key", "content"), "row_key"), [F.col("content"), F.col("row_key")])[0]
@@ -78,6 +81,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each document, packed in 32 bits each."""
     bound_batches(spark)
+    drop_shuffles(spark)
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return docs.select("doc_id", "source", pieces.encode(spark, model_file, "text").alias("ids")) \
         .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

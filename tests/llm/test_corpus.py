@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillroll.llm import jaccard, mixing, neighbours, queries, topk
 from tillroll.llm.graph import connected_components
+from tillroll.session import checkpoint_dir
 
 
 def _groups(texts: dict[int, str | None], words: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -204,3 +207,12 @@ def test_the_mix_does_not_depend_on_how_documents_are_stored(spark, sf001):
     mixes = [sorted((r.doc_id, r.n) for r in corpus_pipeline.mix_sources(spark, docs.repartition(n, "n_chars"), "")
                     .groupBy("doc_id").agg(F.count("*").alias("n")).collect()) for n in (2, 7)]
     assert mixes[0] == mixes[1]
+
+
+def test_near_copies_leave_only_their_result_stored(spark):
+    stored_steps = lambda: set(os.listdir(urlparse(checkpoint_dir(spark)).path))
+    docs = spark.createDataFrame([(k, f"one two three four five {k // 2}") for k in range(8)], "doc_id long, text string")
+    before = stored_steps()
+    found = jaccard.jaccard_components(docs, words=3, percent=80)
+    assert len({name for name in stored_steps() - before if name.startswith("step-")}) == 1
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(k, k // 2 * 2) for k in range(8)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import stored
+from tillroll.llm.shared import only_result_stored, stored
 
 
 def _hang_on_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -25,6 +25,7 @@ def _hang_on_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("u <> v").distinct()
 
 
+@only_result_stored
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Nodes that have an edge, each with the smallest node of its component: ``node``, ``component``.
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillroll.llm.graph import connected_components
-from tillroll.llm.shared import stored
+from tillroll.llm.shared import only_result_stored, stored
 
 COUNTERS = 1 << 18
 SLICE = 4096
@@ -282,6 +282,7 @@ def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+@only_result_stored
 def _verified(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) of vertices that link, as pairs of their documents."""
     side = lambda s: vertices.select(F.col("vertex").alias(s), F.col("doc_id").alias(f"doc_{s}"),
@@ -316,6 +317,7 @@ def _only(docs: DataFrame, needed: DataFrame) -> DataFrame:
     return docs.where(marked(slot)).join(needed, "doc_id", "left_semi").select("doc_id", "text")
 
 
+@only_result_stored
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Each document's shingle count and component under "similarity is ``percent`` % or more".
@@ -342,8 +344,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
                                         F.max("vertex").alias("last")) \
         .where("least < last").select("key", F.col("head.vertex").alias("head"))
     shared = stored(postings.select("key", "vertex").join(heads.hint("shuffle_hash"), "key").distinct())
-    first = stored(_verified(shared.where("vertex <> head").select(F.col("head").alias("a"), F.col("vertex").alias("b"))
-                                 .distinct(), vertices, docs, words, percent))
+    first = _verified(shared.where("vertex <> head").select(F.col("head").alias("a"), F.col("vertex").alias("b")).distinct(),
+                      vertices, docs, words, percent)
 
     grouped = connected_components(first, "doc_a", "doc_b")
     label = stored(vertices.select("vertex", "doc_id", "n_shingles", "coarse")

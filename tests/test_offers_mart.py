@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import sales
 from tillroll.plans import mart, offers, reports
 from tillroll.plans.sql import statement
+from tillroll.session import bounded_tasks
 from tillroll.sources import files, tables
 
 from oracle import assert_same
@@ -76,3 +77,13 @@ def test_staged_text_that_is_no_timestamp_fails(spark, scratch_dir):
     staged = files.write_csv(rows, f"{scratch_dir}/staged")
     with pytest.raises(Exception, match="soon"):
         reports.read_staged_sales(spark, staged).collect()
+
+
+def test_tasks_grow_in_number_with_the_table_only_within_the_block(spark):
+    partitions = lambda: spark.conf.get("spark.sql.shuffle.partitions")
+    rows, before = spark.range(1000), partitions()
+    with bounded_tasks(rows, each=50):
+        assert partitions() == "20"
+    with bounded_tasks(rows, each=1000):
+        assert partitions() == before
+    assert partitions() == before

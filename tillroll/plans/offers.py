@@ -13,7 +13,7 @@ from tillroll.functions.money import REVENUE_TYPE, revenue_sum, share
 from tillroll.operators import kmeans, sales
 from tillroll.operators.kmeans import CLUSTER, DEFAULT_CENTROIDS, FEATURES
 from tillroll.plans.segmentation import REPORT_DATE, rfm_assign_given_centroids
-from tillroll.session import checkpoint
+from tillroll.session import bounded_tasks, checkpoint
 from tillroll.sources import tables
 
 # Weight of the squared model weights beside the mean log loss.
@@ -27,18 +27,19 @@ def segment_category_mix(spark: SparkSession, data_dir: str, centroids=DEFAULT_C
     ``share`` is the category's part of the segment's revenue, ``lift`` that share over the
     category's share of all segments' revenue; both are null where the divisor is 0. A product
     listed several times counts each time. Sales are summed per customer and product before any
-    join, and per customer after it, so buyers are counted without a distinct count.
+    join, and per customer and category before they meet the segments, so that an account with very many
+    sales is few rows there and buyers are counted without a distinct count.
     """
     segments = (rfm_assign_given_centroids(spark, data_dir, centroids, as_of)
                 .where(F.col("customer_id").isNotNull()).select("customer_id", CLUSTER))
-    bought = (tables.transactions(spark, data_dir).groupBy("customer_id", "product_id")
-              .agg(revenue_sum().alias("revenue")))
+    lines = tables.transactions(spark, data_dir).where(F.col("customer_id").isNotNull())
+    bought = lines.groupBy("customer_id", "product_id").agg(revenue_sum().alias("revenue"))
     listed = tables.products(spark, data_dir).groupBy("product_id", "category").agg(F.count("*").alias("times"))
-    per_buyer = (bought.join(listed, "product_id").join(segments, "customer_id")
-                 .groupBy(CLUSTER, "category", "customer_id")
+    per_buyer = (bought.join(listed, "product_id").groupBy("customer_id", "category")
                  .agg(F.sum((F.col("revenue") * F.col("times").cast("decimal(10,0)")).cast(REVENUE_TYPE)).alias("revenue")))
-    mix = per_buyer.groupBy(CLUSTER, "category").agg(
-        F.count("*").alias("buyers"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"))
+    with bounded_tasks(lines):
+        mix = checkpoint(per_buyer.join(segments, "customer_id").groupBy(CLUSTER, "category").agg(
+            F.count("*").alias("buyers"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue")))
     total = lambda *keys: F.sum("revenue").over(Window.partitionBy(*keys))
     shares = mix.select("*", share(F.col("revenue"), total(CLUSTER)).alias("share"),
                         share(total("category"), total()).alias("base"))
@@ -54,7 +55,8 @@ def purchase_propensity(spark: SparkSession, data_dir: str, as_of: _dt.date = RE
     Both sets of features come from one pass over the sales. Fails when all or none have bought.
     """
     named = tables.transactions(spark, data_dir).where(F.col("customer_id").isNotNull())
-    snapshots = checkpoint(sales.rfm_snapshots(named, {"past": as_of - _dt.timedelta(days=horizon), "now": as_of}))
+    with bounded_tasks(named):
+        snapshots = checkpoint(sales.rfm_snapshots(named, {"past": as_of - _dt.timedelta(days=horizon), "now": as_of}))
     features = lambda name: [F.col(f"{name}_{c}").cast("double").alias(c) for c in FEATURES]
     past = snapshots.where("past_seen").select((F.col("now_recency") <= horizon).cast("double").alias("label"), *features("past"))
     now = snapshots.where("now_seen").select("customer_id", *features("now"))

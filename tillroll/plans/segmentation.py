@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import kmeans, ranking, sales
 from tillroll.operators.kmeans import CLUSTER, DEFAULT_CENTROIDS, FEATURES
-from tillroll.session import job_folder, warehouse_dir
+from tillroll.session import bounded_tasks, job_folder, warehouse_dir
 from tillroll.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -34,9 +34,10 @@ def model_path(spark: SparkSession, name: str, models_dir: str | None = None) ->
 
 def features_table(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, table: str | None = None) -> DataFrame:
     """Compute RFM features, replace the ``rfm_features`` table and return it as stored."""
-    features = sales.rfm_features(tables.transactions(spark, data_dir), as_of)
+    lines = tables.transactions(spark, data_dir)
     target = table or f"{job_folder(spark, 'rfm_features')}/rfm_features"
-    files.replace_table(features, target)
+    with bounded_tasks(lines):
+        files.replace_table(sales.rfm_features(lines, as_of), target)
     return spark.read.parquet(target)
 
 
@@ -70,7 +71,9 @@ def segment_migration(spark: SparkSession, data_dir: str, first=_dt.date(2024, 1
     """
     snapshots = {"start": first, "end": second}
     target = f"{job_folder(spark, 'segment_migration')}/rfm_snapshots"
-    files.replace_table(sales.rfm_snapshots(tables.transactions(spark, data_dir), snapshots), target)
+    lines = tables.transactions(spark, data_dir)
+    with bounded_tasks(lines):
+        files.replace_table(sales.rfm_snapshots(lines, snapshots), target)
     labelled = spark.read.parquet(target)
     for name, label in [("start", "cluster_from"), ("end", "cluster_to")]:
         columns = [f"{name}_{c}" for c in FEATURES]

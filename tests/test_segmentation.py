@@ -196,3 +196,17 @@ def test_starts_are_distinct_points_and_differ_by_seed(spark):
     assert all(len(set(centres)) == 4 and set(centres) <= there for centres in sets)
     assert sets[0] != sets[1] and sets != kmeans.drawn_starts(points, z, 4, 2, 43)
     assert sets == kmeans.drawn_starts(points.repartition(13), z, 4, 2, 42)
+
+
+def test_refining_several_sets_of_centres_reads_each_point_once(spark):
+    points = spark.createDataFrame([(float(x),) for x in (0, 1, 2, 10, 11, 12)], "z double")
+    passes = []
+
+    class Watched:
+        def select(self, *columns):
+            passes.append(points.select(*columns))
+            return passes[-1]
+
+    found = kmeans.refine(Watched(), ["z"], [[(0.0,), (1.0,)], [(2.0,), (12.0,)]], 20)
+    assert [(sorted(one.centres), one.sizes, one.error, one.settled) for one in found] == [([(1.0,), (11.0,)], [3, 3], 4.0, True)] * 2
+    assert {rows.count() for rows in passes} == {6}

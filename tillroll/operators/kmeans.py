@@ -69,18 +69,16 @@ def standardized(features: DataFrame, scaling: Scaling, columns: list[str] = FEA
     return out
 
 
-def _nearest_centre(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
-    """Squared Euclidean distance ``d`` and 1-based number ``k`` of the nearest centre, ties to the smaller number."""
-    candidates = []
-    for k, centre in enumerate(centroids_z, start=1):
-        dist = sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(z_columns, centre)), F.lit(0.0))
-        candidates.append(F.struct(dist.alias("d"), F.lit(k).alias("k")))
-    return F.array_min(F.array(*candidates))
+def _distances(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
+    """The squared Euclidean distances to all centres, in order."""
+    return F.array(*[sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(z_columns, centre)), F.lit(0.0))
+                     for centre in centroids_z])
 
 
 def nearest(z_columns: list[str], centroids_z: list[tuple[float, ...]]) -> Column:
     """1-based number of the nearest centre, ties to the smaller number."""
-    return _nearest_centre(z_columns, centroids_z)["k"].cast("int")
+    distances = _distances(z_columns, centroids_z)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def centroid_label(features: DataFrame, centroids: list[tuple[float, ...]], columns: list[str],
@@ -119,7 +117,8 @@ def refine(points: DataFrame, z_columns: list[str], starts: list[list[tuple[floa
 
     Each round is one pass over ``points`` for all sets that still move: it labels rows by
     the current and the previous centres, counts changed labels and sums
-    members per new label. Centres are literals, so the plan does not grow
+    members per new label. Rows are summed by their labels in all sets at once, of which there
+    are few, so no row is repeated for each set. Centres are literals, so the plan does not grow
     from round to round. An empty cluster keeps its centre.
     """
     found = [Refined(list(centres), [0] * len(centres)) for centres in starts]
@@ -128,26 +127,27 @@ def refine(points: DataFrame, z_columns: list[str], starts: list[list[tuple[floa
         moving = [s for s, one in enumerate(found) if not one.settled]
         if not moving:
             break
-        labels = []
+        labels, sums = [], []
         for s in moving:
-            best = _nearest_centre(z_columns, found[s].centres)
             old = nearest(z_columns, previous[s]) if previous[s] is not None else F.lit(-1)
-            labels.append(F.struct(F.lit(s).alias("s"), best["k"].alias("k"), best["d"].alias("d"), (best["k"] != old).alias("changed")))
-        rows = (points.select(F.explode(F.array(*labels)).alias("label"), *z_columns)
-                .groupBy("label.s", "label.k")
-                .agg(F.count(F.lit(1)).alias("n"), F.count_if("label.changed").alias("changed"), F.sum("label.d").alias("error"),
-                     *[F.avg(z).alias(z) for z in z_columns])
+            labels += [nearest(z_columns, found[s].centres).alias(f"k{s}"), old.alias(f"old{s}"),
+                       F.array_min(_distances(z_columns, found[s].centres)).alias(f"d{s}")]
+            sums += [F.count_if(F.col(f"k{s}") != F.col(f"old{s}")).alias(f"changed{s}"), F.sum(f"d{s}").alias(f"error{s}")]
+        keys = [f"k{s}" for s in moving]
+        rows = (points.select(*z_columns, *labels).groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("n"), *sums, *[F.sum(z).alias(z) for z in z_columns])
                 .collect())
+        rows.sort(key=lambda r: [r[k] for k in keys])
         for s in moving:
-            by_k = {r["k"]: r for r in rows if r["s"] == s}
             one = found[s]
             previous[s] = one.centres
-            one.centres = [tuple(by_k[k][z] for z in z_columns) if k in by_k else centre
-                           for k, centre in enumerate(one.centres, start=1)]
-            one.sizes = [by_k[k]["n"] if k in by_k else 0 for k in range(1, len(one.centres) + 1)]
-            one.error = sum(r["error"] for r in by_k.values())
+            members = [[r for r in rows if r[f"k{s}"] == k] for k in range(1, len(one.centres) + 1)]
+            one.sizes = [sum(r["n"] for r in own) for own in members]
+            one.centres = [tuple(math.fsum(r[z] for r in own) / n for z in z_columns) if n else centre
+                           for own, n, centre in zip(members, one.sizes, one.centres)]
+            one.error = math.fsum(r[f"error{s}"] for r in rows)
             one.rounds += 1
-            one.settled = not any(r["changed"] for r in by_k.values())
+            one.settled = not any(r[f"changed{s}"] for r in rows)
     return found
 
 
@@ -229,7 +229,7 @@ def drawn_starts(points: DataFrame, z_columns: list[str], k: int, starts: int, s
             number = F.pmod(F.xxhash64("draw", F.lit(seed), F.lit(s), F.lit(turn)), F.lit(1 << 52))
             # The least of such waiting times belongs to each point with a chance in proportion to its weight.
             wait = -F.log((number + 1) / F.lit(float(1 << 52)))
-            weight = _nearest_centre(z_columns, centres)["d"] if centres else F.lit(1.0)
+            weight = F.array_min(_distances(z_columns, centres)) if centres else F.lit(1.0)
             first.append(F.min(F.when(weight > 0, F.struct((wait / weight).alias("wait"), "draw", *z_columns))).alias(f"s{s}"))
         row = points.agg(*first).first()
         for s, centres in enumerate(found):

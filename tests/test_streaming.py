@@ -10,6 +10,7 @@ import os
 import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from tillroll.streaming import batches, customers, transactions
 
@@ -141,3 +142,22 @@ def test_compaction_keeps_results_and_later_batches(spark, scratch_dir):
     batches.process_batch(spark.createDataFrame(more, schema), 4, out, handler)
     got = {r["day"]: r["lines"] for r in transactions.daily_store_revenue(spark, out).collect()}
     assert got == {dt.date(2025, 1, 1): 2, dt.date(2025, 1, 2): 2}
+
+
+def test_store_revenue_cleans_each_line_of_a_batch_once(spark, scratch_dir):
+    landed = dt.datetime(2025, 1, 2)
+    rows = [_line("tx_1.csv", n, landed, "7", f"2025-01-{n:02d}") for n in range(1, 11)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    lines = spark.createDataFrame(rows, transactions.TRANSACTION_FEED_SCHEMA).withColumn("date", counted("date"))
+    ctx = batches.BatchContext(spark, f"{scratch_dir}/out", 0)
+    outputs = transactions.store_revenue_handler()(lines, ctx)
+    assert {name: df.count() for name, df in outputs.items()} == {"file_max": 1, "revenue": 10, "late": 0}
+    assert read.value == len(rows)
+    for df in ctx.kept:
+        df.unpersist()

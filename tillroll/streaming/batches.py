@@ -22,7 +22,7 @@ reading stays proportional to the state, not to the number of batches.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ class BatchContext:
     spark: SparkSession
     out_dir: str
     batch_id: int
+    kept: list[DataFrame] = field(default_factory=list)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cache a step that several outputs need; it is released when the batch is done."""
+        self.kept.append(df.persist())
+        return df
 
     def earlier(self, name: str) -> DataFrame | None:
         """Rows of output ``name`` from completed batches before this one."""
@@ -113,17 +119,19 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, handler: Handle
     done = ledger(spark, out_dir)
     if done is not None:
         batch = batch.join(done.where(F.col("batch_id") < batch_id), "source_file", "left_anti")
-    lines = batch.dropDuplicates(["source_file", "line_no"]).persist()
+    ctx = BatchContext(spark, out_dir, batch_id)
+    lines = ctx.keep(batch.dropDuplicates(["source_file", "line_no"]))
     try:
         if lines.limit(1).count() == 0:
             return
-        outputs = handler(lines, BatchContext(spark, out_dir, batch_id))
+        outputs = handler(lines, ctx)
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
         (lines.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .coalesce(1).write.mode("append").parquet(f"{out_dir}/{LEDGER}"))
     finally:
-        lines.unpersist()
+        for df in ctx.kept:
+            df.unpersist()
 
 
 def run_landing_stream(spark: SparkSession, landing: str, schema: T.StructType, out_dir: str,

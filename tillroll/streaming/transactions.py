@@ -1,6 +1,6 @@
 """Streams over landed transaction files.
 
-Each function here either is a handler (lines of one micro-batch to named
+Each function here either is a handler (lines of one micro-batch, each once, to named
 outputs) or a reader that combines the outputs of all completed batches into
 the current result. ``start_*`` wires a handler to a landing folder.
 """
@@ -37,7 +37,7 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 def clean_handler(lines: DataFrame, ctx: BatchContext) -> dict[str, DataFrame]:
     """Cleaned lines with a readable date, and the raw text of lines without one (quarantine)."""
-    cleaned = cleaning.clean_transaction_lines(lines)
+    cleaned = cleaning.typed_transaction_lines(lines)
     unreadable = cleaned.where(F.col("transaction_date").isNull()).select("source_file", "line_no")
     return {
         "lines": cleaned.where(F.col("transaction_date").isNotNull()),
@@ -67,7 +67,7 @@ _CLEAN_TYPES = [("source_file", "string"), ("line_no", "bigint"), ("customer_id"
 
 def latest_handler(lines: DataFrame, ctx: BatchContext) -> dict[str, DataFrame]:
     """Per customer of the batch: latest sale time and number of lines."""
-    cleaned = cleaning.clean_transaction_lines(lines).where(F.col("customer_id").isNotNull())
+    cleaned = cleaning.typed_transaction_lines(lines).where(F.col("customer_id").isNotNull())
     return {"latest": cleaned.groupBy("customer_id").agg(
         F.max("transaction_date").alias("latest_transaction_date"), F.count(F.lit(1)).alias("lines"))}
 
@@ -96,7 +96,7 @@ def compact_latest(spark: SparkSession, out_dir: str) -> int | None:
 
 def rfm_handler(lines: DataFrame, ctx: BatchContext) -> dict[str, DataFrame]:
     """Per customer of the batch: purchase days and revenue (combined across batches by the reader)."""
-    cleaned = cleaning.clean_transaction_lines(lines).where(F.col("customer_id").isNotNull())
+    cleaned = cleaning.typed_transaction_lines(lines).where(F.col("customer_id").isNotNull())
     return {
         "days": cleaned.where(F.col("transaction_date").isNotNull())
         .select("customer_id", F.to_date("transaction_date").alias("day")).distinct(),
@@ -128,12 +128,15 @@ def store_revenue_handler(allowance: _dt.timedelta = DEFAULT_ALLOWANCE):
     A line is late when its sale time is more than ``allowance`` before the
     greatest sale time of all files that arrived strictly earlier, whether in
     earlier batches or earlier within this batch (landing time, then name).
+    Lines are cleaned once and summed once for all outputs.
     """
     def handle(lines: DataFrame, ctx: BatchContext) -> dict[str, DataFrame]:
-        cleaned = (cleaning.clean_transaction_lines(lines).where(F.col("transaction_date").isNotNull())
-                   .join(lines.select("source_file", "landed_at").dropDuplicates(["source_file"]), "source_file"))
-        per_file = cleaned.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"),
-                                                      F.max("transaction_date").alias("file_max"))
+        # Lines without a date go after caching: before it, the filter would read every date twice.
+        cleaned = ctx.keep(cleaning.typed_transaction_lines(lines).select(
+            "source_file", "transaction_date", "store_code", "quantity", "price")).where(F.col("transaction_date").isNotNull())
+        landed = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+        per_file = ctx.keep(cleaned.groupBy("source_file").agg(F.max("transaction_date").alias("file_max"))
+                            .join(landed, "source_file"))
         previous = ctx.earlier("file_max")
         carried = previous.agg(F.max("file_max")).first()[0] if previous is not None else None
         order = Window.orderBy("landed_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -141,14 +144,14 @@ def store_revenue_handler(allowance: _dt.timedelta = DEFAULT_ALLOWANCE):
         if carried is not None:
             bounds = bounds.withColumn("before_max", F.greatest(F.col("before_max"), ntz_literal(carried)))
         limit = F.col("before_max") - F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS")
-        flagged = cleaned.join(bounds.select("source_file", "before_max"), "source_file").withColumn(
-            "late", F.coalesce(F.col("transaction_date") < limit, F.lit(False)))
-        day = F.to_date("transaction_date").alias("day")
+        late = F.coalesce(F.col("transaction_date") < limit, F.lit(False)).alias("late")
+        sums = ctx.keep(cleaned.join(bounds.select("source_file", "before_max"), "source_file")
+                        .groupBy(late, "store_code", F.to_date("transaction_date").alias("day"))
+                        .agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue")))
         return {
             "file_max": per_file.select("source_file", "file_max"),
-            "revenue": flagged.where(~F.col("late")).groupBy("store_code", day)
-            .agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue")),
-            "late": flagged.where(F.col("late")).groupBy(day).agg(F.count(F.lit(1)).alias("late_lines")),
+            "revenue": sums.where(~F.col("late")).drop("late"),
+            "late": sums.where("late").groupBy("day").agg(F.sum("lines").cast("bigint").alias("late_lines")),
         }
     return handle
 

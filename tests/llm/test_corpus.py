@@ -8,6 +8,7 @@ from collections import defaultdict
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,14 @@ def test_near_copies_equal_brute_force(spark, words, percent):
     assert found == _groups(texts, words, percent)
 
 
+def test_near_copies_of_long_texts_reach_python_in_small_batches(spark):
+    fresh = spark.newSession()
+    docs = fresh.range(0, 400, 1, 2).selectExpr("id AS doc_id", "repeat(concat('w', id, ' '), 20000) AS text")
+    assert jaccard.jaccard_components(docs).where("doc_id = component_id").count() == 400
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 8 << 20
+
+
 def test_near_copies_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_components(docs).count() == 0

@@ -37,6 +37,7 @@ from pyspark.sql.types import BooleanType
 
 from tillroll.llm.graph import connected_components
 from tillroll.llm.shared import only_result_stored, stored
+from tillroll.session import bound_batches
 
 COUNTERS = 1 << 18
 SLICE = 4096
@@ -328,6 +329,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     its whole sequence. Copies are in one component. An empty table gives no rows. Other columns
     are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     summaries = stored(docs.mapInArrow(
         _summaries(words),

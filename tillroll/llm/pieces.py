@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -51,8 +51,10 @@ class PieceCodec:
         self.piece = {i: p for p, i in self.ids.items()}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             raise ValueError("pieces that go on after a space or line end are not supported")
+        self.lengths = [len(self.piece.get(i, "")) for i in range(size)]
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.known = {p for p in self.ids if len(p) == 1}
+        self.segment = _segments(self.ids)
         self.trie = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.trie.add_word(piece, i)
@@ -63,13 +65,14 @@ class PieceCodec:
         self.surface = [surface[i] for i in range(size)]
         self.controls = {i for i in special if model.is_control(i)}
         self.byte_ids = byte_ids
-        self.words = _Cache(self._word, 150_000)
-        self.pairs = _Cache(self._compatible, 200_000)
+        self.words = _Cache(self._word, 200_000)
+        self.fitting = _Cache(self._fitting, 100_000)
         self.shorter = _Cache(self._shorter, size)
+        self.edges = _Cache(self._edges, size)
 
     def forget(self) -> None:
         """Empty the caches, so that an idle process holds little memory."""
-        for cache in (self.words, self.pairs, self.shorter):
+        for cache in (self.words, self.fitting, self.shorter, self.edges):
             cache.clear()
 
     # encoding
@@ -77,7 +80,7 @@ class PieceCodec:
     def encode(self, text: str | None) -> bytes:
         """All ids with begin and end, packed as little-endian unsigned 32-bit integers; null is empty."""
         body = (SPACE + text.replace(" ", SPACE)) if text else ""
-        parts = map(self.words.__getitem__, _SEGMENT.findall(body))
+        parts = map(self.words.__getitem__, self.segment.findall(body))
         return _packed([self.bos]) + b"".join(parts) + _packed([self.eos])
 
     def _word(self, word: str) -> bytes:
@@ -95,47 +98,85 @@ class PieceCodec:
 
     def _pieces(self, word: str) -> list[int]:
         found = [i for _, i in self.trie.iter_long(word)]
-        if all(map(self.pairs.__getitem__, zip([-1, *found], found))):
+        fitting = self.fitting
+        fits = [fitting[pair] for pair in zip([-1, *found], found)]
+        if fits == found:
             return found
+        lengths, longest, size = self.lengths, self.trie.iter_long, len(word)
         ids: list[int] = []
-        starts: list[int] = []
-        failed = 0
-        at, candidate = 0, found[0]
-        while at < len(word):
-            while candidate >= 0:
-                end = at + len(self.piece[candidate])
-                if not failed >> end & 1 and self.pairs[ids[-1] if ids else -1, candidate]:
+        at = failed = 0
+        last = -1
+        for piece, candidate in zip(fits, found):
+            if piece != candidate:
+                break
+            ids.append(piece)
+            at += lengths[piece]
+            last = piece
+        while True:
+            piece = fitting[last, candidate] if candidate >= 0 else -1
+            while piece >= 0 and failed >> at + lengths[piece] & 1:
+                candidate = self.shorter[piece]
+                piece = fitting[last, candidate] if candidate >= 0 else -1
+            if piece >= 0:
+                ids.append(piece)
+                at += lengths[piece]
+                if at == size:
+                    return ids
+                last = piece
+                for _, candidate in longest(word[at:at + 64]):
                     break
-                candidate = self.shorter[candidate]
-            if candidate >= 0:
-                ids.append(candidate)
-                starts.append(at)
-                at = end
-                candidate = next(self.trie.iter_long(word[at:at + 64]))[1] if at < len(word) else -1
             else:
                 failed |= 1 << at
-                at, candidate = starts.pop(), self.shorter[ids.pop()]
-        return ids
+                at -= lengths[last]
+                candidate = self.shorter[ids.pop()]
+                last = ids[-1] if ids else -1
+
+    def _fitting(self, pair: tuple[int, int]) -> int:
+        """The second piece if it is compatible with the first (-1: none), or else the longest shorter one that is."""
+        last, piece = pair
+        while piece >= 0 and not self._compatible(last, piece):
+            piece = self.shorter[piece]
+        return piece
 
     def _shorter(self, i: int) -> int:
         piece = self.piece[i]
         return next((self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), -1)
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        parts = [self.piece[i] for i in pair if i >= 0]
-        return self._merged("".join(parts)) == parts
-
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by its definition: merge the best pair, the first of equal ones."""
-        parts = list(text)
-        while len(parts) > 1:
-            joint = [self.scores.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
-            best = max(joint)
-            if best == float("-inf"):
-                break
+    def _compatible(self, last: int, piece: int) -> bool:
+        """Whether merging the joint text of two pieces gives them back: no merge across their border comes first."""
+        if last < 0:
+            return bool(self.edges[piece])
+        before, after = self.edges[last], self.edges[piece]
+        if not before or not after:
+            return False
+        i = j = 0
+        while True:
+            (left, _, end), (right, start, _) = before[i], after[j]
+            across = self.scores.get(end + start, _NEVER)
+            if across > left and across >= right:
+                return False
+            if left == right == _NEVER:
+                return True
+            if left >= right:
+                i += 1
+            else:
+                j += 1
+
+    def _edges(self, i: int) -> list[tuple[float, str, str]]:
+        """How a piece comes about from its characters: before each merge its score and the first and last part.
+
+        Merges by definition take the best pair, the first of equal ones. Empty if they don't end in the piece.
+        """
+        parts = list(self.piece[i])
+        found = []
+        while True:
+            joint = [self.scores.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(joint, default=_NEVER)
+            found.append((best, parts[0], parts[-1]))
+            if best == _NEVER:
+                return found if len(parts) == 1 else []
             k = joint.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts
 
     # decoding
 
@@ -167,11 +208,25 @@ class PieceCodec:
         return "".join(out)
 
 
-_SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_NEVER = float("-inf")
+
+
+def _segments(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Cuts text where no piece goes across: before spaces, and between letters and signs.
+
+    Letters that some piece joins to signs count as signs, so the cuts are right for any pieces.
+    """
+    bodies = [piece.lstrip(SPACE) for piece in pieces]
+    signs = {c for body in bodies for c in body if not c.isalpha()}
+    while joined := {c for body in bodies if not signs.isdisjoint(body) for c in body} - signs:
+        signs |= joined
+    listed = re.escape("".join(sorted(signs)))
+    runs = f"{SPACE}*[{listed}]+|" if signs else ""
+    return re.compile(f"{SPACE}*[^{SPACE}\n{listed}]+|{runs}{SPACE}+|\n")
 
 
 class _Cache(dict):
-    """Remembers a function's results, and starts afresh when it holds ``size`` of them.
+    """Remembers a function's results: the last ``size`` new ones, and those used since as many more were new.
 
     Texts of over 64 characters, such as lines without spaces, are not remembered, so its memory is bounded.
     """
@@ -179,15 +234,24 @@ class _Cache(dict):
     def __init__(self, function, size: int):
         super().__init__()
         self.function, self.size = function, size
+        self.older: dict = {}
 
     def __missing__(self, key):
         if isinstance(key, str) and len(key) > 64:
             return self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
         if len(self) >= self.size:
-            self.clear()
-        value = self[key] = self.function(key)
+            self.older = dict(self)
+            super().clear()
+        self[key] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self.older = {}
+
 
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
